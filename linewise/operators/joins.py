@@ -1,0 +1,32 @@
+"""Joins against lookup-sized inputs.
+
+A side is broadcast only when its size is known to be bounded: either by
+construction (a top-k list) or by a row count checked at run time. Beyond
+the limit the join falls back to a shuffle join, which Spark's adaptive
+execution can still split when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it only when it is small enough."""
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on, how)
+
+
+def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join with a side whose size is bounded by construction (e.g. a top-10 list)."""
+    return big.join(F.broadcast(small), on, how)
