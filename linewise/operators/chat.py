@@ -1,12 +1,14 @@
 """Chat-line operators: de-duplication, tokens, vocabulary and channel matching.
 
 A re-delivered chat row repeats whole (same ``line_id``, every column equal),
-so a line is counted once per ``line_id``. De-duplication is placed after
-the cheap narrowing steps wherever possible (after the vocabulary filter,
-after the channel filter), so the shuffle it needs moves only the rows that
-survive them. The aggregate behind ``dropDuplicates`` runs a partial
-aggregation on the map side, so even a line delivered millions of times
-reaches the shuffle at most once per task.
+so a line is counted once per ``line_id``. Because copies are equal in every
+column, anything derived from a line is equal across its copies too, and a
+plain ``distinct`` over the derived columns removes them: a hash aggregate
+with no buffers, partial on the map side, so even a line delivered millions
+of times reaches the shuffle at most once per task. De-duplication is
+placed after the cheap narrowing steps wherever possible (after the
+vocabulary filter, after the channel filter), so the shuffle moves only the
+rows that survive them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     cols = columns or tuple(lines.columns)
     if "line_id" not in cols:
         cols = ("line_id",) + tuple(cols)
-    return lines.select(*cols).dropDuplicates(["line_id"])
+    return lines.select(*cols).distinct()
 
 
 def explode_tokens(df: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -47,7 +49,7 @@ def vocabulary_tokens(lines: DataFrame, vocabulary: DataFrame, text: str = "line
     """
     tokens = explode_tokens(lines, text, keep)
     matched = lookup_join(tokens, vocabulary.select("token"), "token", "left_semi")
-    return matched.dropDuplicates(["line_id", "idx"])
+    return matched.distinct()
 
 
 def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts")) -> DataFrame:
@@ -58,7 +60,7 @@ def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts")) ->
         irc.message_channel("line").alias("channel"),
         irc.message_body("line").alias("body"),
     )
-    return parsed.dropDuplicates(["line_id"])
+    return parsed.distinct()
 
 
 def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] = ("line_id", "ts", "line"),
@@ -79,7 +81,7 @@ def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] =
         joined = bounded_join(base, chans, F.col("_parsed") == F.col("_channel"))
     else:
         raise ValueError(f"unknown match mode: {match}")
-    return joined.select(*keep, F.col("_channel").alias("channel")).dropDuplicates(["line_id", "channel"])
+    return joined.select(*keep, F.col("_channel").alias("channel")).distinct()
 
 
 def loose_authors(matched: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,15 @@ A side is broadcast only when its size is known to be bounded: either by
 construction (a top-k list) or by a row count checked at run time. Beyond
 the limit the join falls back to a shuffle join, which Spark's adaptive
 execution can still split when a key is skewed.
+
+A lookup that passes the check is kept persisted: the check already
+computed it, so the broadcast (and later jobs over the same lookup in the
+session) read it back instead of deriving it again from its documents.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +28,11 @@ def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is small enough."""
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if fits_broadcast(kept, max_rows):
+        return big.join(F.broadcast(kept), on, how)
+    kept.unpersist()
+    return big.join(small, on, how)
 
 
 def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -32,12 +32,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session's cores.
+
+    A parquet file is split by row group, so a small table written as one
+    row group is read by a single task, and all per-line work before the
+    first shuffle (tokenizing, regex parsing) would run on one core. A
+    large table already scans in many tasks, so this adds no shuffle there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def chat_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, CHAT_LINES, *(columns or ("line_id", "ts", "received_at", "line")))
+    return spread(read_table(spark, tables_dir, CHAT_LINES, *(columns or ("line_id", "ts", "received_at", "line"))))
 
 
 def frag_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FRAG_LINES, "set_id", "fragment", "pos", "line")
+    return spread(read_table(spark, tables_dir, FRAG_LINES, "set_id", "fragment", "pos", "line"))
 
 
 def emote_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
