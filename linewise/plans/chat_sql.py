@@ -15,8 +15,8 @@ MESSAGES_CTE = f"""messages AS (
     FROM lines WHERE regexp_matches(line, '{MESSAGE_RE}', 's'))"""
 
 TOKENS_CTE = """tokens AS (
-    SELECT line_id, ts, unnest(t) AS token, (generate_subscripts(t, 1) - 1)::INTEGER AS idx
-    FROM (SELECT line_id, ts, list_filter(string_split(line, ' '), lambda x: x <> '') AS t FROM lines))"""
+    SELECT line_id, ts, received_at, unnest(t) AS token, (generate_subscripts(t, 1) - 1)::INTEGER AS idx
+    FROM (SELECT line_id, ts, received_at, list_filter(string_split(line, ' '), lambda x: x <> '') AS t FROM lines))"""
 
 BODY_TOKENS_CTE = """body_tokens AS (
     SELECT line_id, ts, channel, unnest(t) AS token, (generate_subscripts(t, 1) - 1)::INTEGER AS idx
@@ -26,11 +26,11 @@ EMOTICONS_CTE = "emoticons AS (SELECT * FROM tokens WHERE token IN (SELECT token
 
 # Lines of followed channels by substring, with the lenient author rule.
 FOLLOWED_LINES_CTE = """followed_lines AS (
-    SELECT l.line_id, l.ts, l.line, f.channel,
+    SELECT l.line_id, l.ts, l.received_at, l.line, f.channel,
            strpos(l.line, ':') AS pc, strpos(l.line, '!') AS pb
     FROM lines l JOIN followed f ON contains(l.line, 'PRIVMSG #' || f.channel)),
 followed_authors AS (
-    SELECT line_id, ts, channel, substring(line, pc + 1, pb - pc - 1) AS author
+    SELECT line_id, ts, received_at, channel, substring(line, pc + 1, pb - pc - 1) AS author
     FROM followed_lines WHERE pb > 0 AND pb > pc)"""
 
 EMOTICON_CTES = ",\n".join([LINES_CTE, VOCABULARY_CTES, TOKENS_CTE, EMOTICONS_CTE])

@@ -15,10 +15,15 @@ from linewise.plans.chat_sql import (
 from linewise.plans.lookups_sql import FOLLOWED_CTES, VOCABULARY_CTES
 
 
-def _windowed(source: str, keys: str) -> str:
-    """Per-window counts (window_end_s, keys, n) of the rows of ``source`` having ts."""
+def _windowed(source: str, keys: str, on_time: bool = False) -> str:
+    """Per-window counts (window_end_s, keys, n) of the rows of ``source`` having ts.
+
+    With ``on_time``, a row counts in a window only when it arrived before
+    the window's end plus ten minutes (the streaming rule).
+    """
+    late = " AND epoch_us(received_at) < ((epoch_us(ts) // 60000000) * 60 + 60 * k + 600) * 1000000" if on_time else ""
     return f"""SELECT (epoch_us(ts) // 60000000) * 60 + 60 * k AS window_end_s, {keys}, count(*) AS n
-    FROM {source}, range(1, 6) r(k) WHERE ts IS NOT NULL GROUP BY ALL"""
+    FROM {source}, range(1, 6) r(k) WHERE ts IS NOT NULL{late} GROUP BY ALL"""
 
 
 def _ranked(scored: str, groups: str, key: str, cols: str) -> str:
