@@ -54,3 +54,7 @@ SELECT set_id, pos,
        {_date('f[6]')} AS date_1,
        {_date('f[7]')} AS date_2
 FROM kids"""
+
+REBALANCE_CONCATENATED_SQL = f"""WITH {INVENTORY_CTE},\n{REBUILT_CTE}
+SELECT r.set_id, r.pos, r.line, CASE WHEN r.pos < ceil(i.n_a / 2) THEN 0 ELSE 1 END::INTEGER AS file_no
+FROM rebuilt r JOIN inventory i ON i.set_id = r.set_id"""

@@ -143,3 +143,6 @@ SELECT to_timestamp(window_end_s) AS window_end, rnk, channel, messages FROM (
     SELECT window_end_s, channel, n AS messages,
            row_number() OVER (PARTITION BY window_end_s ORDER BY n DESC, channel) AS rnk FROM counts)
 WHERE rnk <= 10"""
+
+# The generic fold with its default step (alternating, seeded) ranks like the seeded rising board.
+KEYED_FOLD_SQL = RISING_EMOTICONS_SEEDED_SQL
