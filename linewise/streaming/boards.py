@@ -64,7 +64,9 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
     lines = stream.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)) & ~irc.loose_author_ok("line"))
     chans = followed.select(F.col("channel").alias("_channel"))
     joined = lines.join(F.broadcast(chans), irc.contains_channel(F.col("line"), F.col("_channel")))
-    return joined.select("line_id", F.col("_channel").alias("channel"), "line").dropDuplicates(["line_id", "channel"])
+    return joined.select("line_id", "received_at", F.col("_channel").alias("channel"), "line").dropDuplicatesWithinWatermark(
+        ["line_id", "channel"]
+    )
 
 
 def message_items(lines: DataFrame) -> DataFrame:
@@ -187,8 +189,14 @@ def author_board_query(stream: DataFrame, followed: DataFrame, table: str, check
     return start(scored, table, checkpoint, finish, **kw)
 
 
+MALFORMED_SCHEMA = "line_id bigint, received_at timestamp, channel string, line string"
+
+
 def malformed_lines_query(stream: DataFrame, followed: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Set aside followed-channel lines without an author (de-duplicated per line and channel)."""
+    """Set aside followed-channel lines without an author (de-duplicated per line and channel).
+
+    Runs next to :func:`author_board_query` on the same stream, with its own checkpoint.
+    """
     keyed = stream.withWatermark("received_at", "1 hour")
     rows = malformed_followed_lines(keyed, followed)
     return start(rows, table, checkpoint, **kw)
