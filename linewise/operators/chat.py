@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import irc
-from linewise.operators.joins import bounded_join, lookup_join
+from linewise.operators.joins import lookup_join, lookup_side
+
+# Longest channel list matched by substring (every line is tested against each).
+MAX_SUBSTRING_CHANNELS = 1_000
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -64,24 +67,34 @@ def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts")) ->
 
 
 def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] = ("line_id", "ts", "line"),
-                   match: str = "contains") -> DataFrame:
+                   match: str = "contains", distinct: bool = True) -> DataFrame:
     """Lines tagged with every listed channel they match, once per (line_id, channel).
 
-    ``channels`` must be a bounded list (the followed channels, at most ten):
-    it is broadcast. ``contains`` matches 'PRIVMSG #' + channel anywhere in
-    the line (so a prefix channel and quoted text match too); ``exact``
-    compares the parsed channel of a well-formed message.
+    ``contains`` matches 'PRIVMSG #' + channel anywhere in the line (so a
+    prefix channel and quoted text match too). It tests every line against
+    every channel, so it needs a short list (the followed channels, at most
+    ten), which is broadcast; a list longer than ``MAX_SUBSTRING_CHANNELS``
+    is refused. ``exact`` compares the parsed channel of a well-formed
+    message: an equi-join, broadcast when the list is small, shuffled
+    otherwise, so it suits any number of channels.
     """
     chans = channels.select(F.col("channel").alias("_channel")).distinct()
     if match == "contains":
+        side, broadcast = lookup_side(chans, MAX_SUBSTRING_CHANNELS)
+        if not broadcast:
+            raise ValueError("substring channel matching needs at most "
+                             f"{MAX_SUBSTRING_CHANNELS} channels; use match='exact' for longer lists")
         base = lines.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)))
-        joined = bounded_join(base, chans, irc.contains_channel(F.col("line"), F.col("_channel")))
+        joined = base.join(side, irc.contains_channel(F.col("line"), F.col("_channel")))
     elif match == "exact":
         base = lines.where(irc.is_message("line")).withColumn("_parsed", irc.message_channel("line"))
-        joined = bounded_join(base, chans, F.col("_parsed") == F.col("_channel"))
+        joined = lookup_join(base, chans.withColumnRenamed("_channel", "_parsed"), "_parsed").withColumn(
+            "_channel", F.col("_parsed"))
     else:
         raise ValueError(f"unknown match mode: {match}")
-    return joined.select(*keep, F.col("_channel").alias("channel")).distinct()
+    tagged = joined.select(*keep, F.col("_channel").alias("channel"))
+    # On a stream, copies are removed upstream under the watermark instead.
+    return tagged.distinct() if distinct else tagged
 
 
 def loose_authors(matched: DataFrame) -> tuple[DataFrame, DataFrame]:

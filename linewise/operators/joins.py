@@ -25,14 +25,24 @@ def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return small.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is small enough."""
+def lookup_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """The lookup side to join with, and whether it is broadcast.
+
+    Small enough: the persisted lookup with a broadcast hint. Otherwise the
+    plain lookup, for a shuffle join.
+    """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
     if fits_broadcast(kept, max_rows):
-        return big.join(F.broadcast(kept), on, how)
+        return F.broadcast(kept), True
     kept.unpersist()
-    return big.join(small, on, how)
+    return small, False
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` (a batch or a stream) with a lookup table, broadcasting it only when it is small enough."""
+    side, _ = lookup_side(small, max_rows)
+    return big.join(side, on, how)
 
 
 def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:

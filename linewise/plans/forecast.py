@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.ranking import top_overall
-from linewise.operators.windows import WINDOW_SECONDS, SLIDE_SECONDS, pane_start, shift
-from linewise.plans import chat, leaderboards
+from linewise.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, shift, sliding_counts
+from linewise.plans import chat
 from linewise.sources import tables
 
 SERIES = 20
@@ -82,7 +82,7 @@ def forecast_of(lines: DataFrame, emoticons: DataFrame, k: int = SERIES) -> Data
     """Predicted and actual n for every test window end and leading emoticon."""
     counts_all = emoticons.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     top_tokens = top_overall(counts_all, "n", ["token"], k)
-    windows = leaderboards.sliding_counts(emoticons, ["token"])
+    windows = sliding_counts(emoticons, ["token"])
     bounds = lines.where(F.col("ts").isNotNull()).agg(
         shift(pane_start(F.min("ts")), SLIDE_SECONDS).alias("first_end"),
         shift(pane_start(F.max("ts")), WINDOW_SECONDS).alias("last_end"),

@@ -81,7 +81,7 @@ def concatenate_new_sets_of(frags: DataFrame, output_root: str) -> Concatenation
     sets_path = os.path.join(output_root, SETS_FOLDER)
     done_path = os.path.join(output_root, DONE_FOLDER)
     rebuilt, rejected = align.concat_aligned(frags)
-    if _exists(spark, done_path):
+    if workdirs.path_exists(spark, done_path):
         done = spark.read.parquet(done_path).select("set_id")
         rebuilt = lookup_join(rebuilt, done, "set_id", "left_anti")
     todo = rebuilt.select("set_id").distinct()
@@ -93,13 +93,6 @@ def concatenate_new_sets_of(frags: DataFrame, output_root: str) -> Concatenation
     return Concatenation(output_root, read_sets(spark, sets_path), rejected)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def rebalance_sets(frags: DataFrame, files: int = 2) -> DataFrame:
     """Rebuilt rows with ``file_no``: each set cut into ``files`` line ranges of near-equal size."""
     rebuilt, _ = align.concat_aligned(frags)

@@ -25,7 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions import irc
 from linewise.operators import chat as C
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.operators.state import FoldFn, alternating_step, keyed_fold as fold_windows

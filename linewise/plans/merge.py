@@ -10,12 +10,10 @@ present and appends nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.plans.fragments import _exists
+from linewise.sources.workdirs import path_exists
 
 DAY = "received_day"
 
@@ -26,7 +24,7 @@ def merge_lines(batch: DataFrame, target: str) -> DataFrame:
     rows = batch.select("line_id", "ts", "received_at", "line").distinct().withColumn(
         DAY, F.to_date(F.col("received_at"))
     )
-    if _exists(spark, target):
+    if path_exists(spark, target):
         days = [r[0] for r in rows.select(DAY).distinct().collect()]
         present = spark.read.parquet(target).where(F.col(DAY).isin(days)).select(DAY, "line_id")
         rows = rows.join(present, [DAY, "line_id"], "left_anti")

@@ -1,6 +1,6 @@
 """DuckDB statement stating the rows of the chat report."""
 
-from linewise.plans.chat_sql import EMOTICON_CTES, FOLLOWED_LINES_CTE, LINES_CTE
+from linewise.plans.chat_sql import EMOTICON_CTES, FOLLOWED_LINES_CTE
 from linewise.plans.leaderboards_sql import CUMULATIVE, _alternating, _windowed
 from linewise.plans.lookups_sql import FOLLOWED_CTES
 

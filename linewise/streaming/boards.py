@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.functions import irc
+from linewise.operators.chat import match_channels
+from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
@@ -43,28 +45,23 @@ BatchFn = Callable[[DataFrame], DataFrame]
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(ts, received_at, token) for each vocabulary token of each line (stream-static semi join)."""
     toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    return toks.join(F.broadcast(vocabulary.select("token")), "token", "left_semi")
+    return lookup_join(toks, vocabulary.select("token"), "token", "left_semi")
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
     """(ts, received_at, channel, author) for each followed channel a line counts for."""
-    chans = followed.select(F.col("channel").alias("_channel"))
+    tagged = match_channels(lines, followed, ("ts", "received_at", "line"), match, distinct=False)
     if match == "contains":
-        base = lines.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)))
-        joined = base.join(F.broadcast(chans), irc.contains_channel(F.col("line"), F.col("_channel")))
-        ok = joined.where(irc.loose_author_ok("line"))
-        return ok.select("ts", "received_at", F.col("_channel").alias("channel"), irc.loose_author("line").alias("author"))
-    base = lines.where(irc.is_message("line")).withColumn("_parsed", irc.message_channel("line"))
-    joined = base.join(F.broadcast(chans), F.col("_parsed") == F.col("_channel"))
-    return joined.select("ts", "received_at", F.col("_channel").alias("channel"), irc.message_author("line").alias("author"))
+        ok = tagged.where(irc.loose_author_ok("line"))
+        return ok.select("ts", "received_at", "channel", irc.loose_author("line").alias("author"))
+    return tagged.select("ts", "received_at", "channel", irc.message_author("line").alias("author"))
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
     """Lines of followed channels (substring rule) whose author cannot be taken, with line_id."""
     lines = stream.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)) & ~irc.loose_author_ok("line"))
-    chans = followed.select(F.col("channel").alias("_channel"))
-    joined = lines.join(F.broadcast(chans), irc.contains_channel(F.col("line"), F.col("_channel")))
-    return joined.select("line_id", "received_at", F.col("_channel").alias("channel"), "line").dropDuplicatesWithinWatermark(
+    tagged = match_channels(lines, followed, ("line_id", "received_at", "line"), "contains", distinct=False)
+    return tagged.select("line_id", "received_at", "channel", "line").dropDuplicatesWithinWatermark(
         ["line_id", "channel"]
     )
 

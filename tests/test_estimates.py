@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import Window
+
 from pyspark.sql import functions as F
 
 from linewise.plans import chat, forecast, leaderboards
