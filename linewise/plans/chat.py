@@ -241,3 +241,36 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.chat_lines(spark, tables_dir, "line_id", "ts", "received_at").where(F.col("ts").isNotNull())
     late = lines.withColumn("missed", missed_windows("ts", "received_at")).where(F.col("missed") > 0)
     return C.distinct_lines(late, "line_id", "ts", "received_at", "missed")
+
+
+# Arrival delay (received_at - ts) at or above which a line counts as delayed.
+DELAYED_SECONDS = 30
+# Rank accuracy of the delay percentiles (relative rank error about 1/accuracy).
+PERCENTILE_ACCURACY = 10_000
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, how late its messages arrive: the data behind the streams' lateness allowance.
+
+    Over distinct timestamped message lines: lines, delayed lines (arrived
+    ``DELAYED_SECONDS`` or more after their ts), the (line, window) pairs a
+    stream would drop under the ten-minute rule, and the median, 99th
+    percentile and largest delay in seconds. Percentiles are approximate
+    (rank error about 1/10,000), mergeable partial aggregates with no
+    per-channel sort, so a channel holding a large share of the log is no
+    harder than any other.
+    """
+    lines = tables.chat_lines(spark, tables_dir, "line_id", "ts", "received_at", "line").where(
+        F.col("ts").isNotNull()
+    )
+    msgs = C.parse_messages(lines, ("line_id", "ts", "received_at"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    staged = msgs.select("channel", delay.alias("delay"), missed_windows("ts", "received_at").alias("missed"))
+    return staged.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("delay") >= DELAYED_SECONDS).alias("delayed_lines"),
+        F.sum("missed").cast("long").alias("missed_pairs"),
+        F.percentile_approx("delay", 0.5, PERCENTILE_ACCURACY).alias("p50_delay_s"),
+        F.percentile_approx("delay", 0.99, PERCENTILE_ACCURACY).alias("p99_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    )

@@ -40,10 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     first shuffle (tokenizing, regex parsing) would run on one core. A
     large table already scans in many tasks, so this adds no shuffle there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if scan_tasks < cores else df
 
 
 def chat_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

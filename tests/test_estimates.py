@@ -57,3 +57,27 @@ def test_forecast_uses_only_the_later_third(spark, data_root):
     lines = spark.read.parquet(os.path.join(folder, "chat_lines.parquet")).where("ts is not null")
     span = lines.agg(((F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts"))) / 60).alias("m")).first().m
     assert 0 < ends <= span / 3 + 6
+
+
+def test_late_arrival_profile(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    got = {r.channel: r for r in chat.late_arrival_profile(spark, folder).collect()}
+    msgs = chat.parse_messages(spark, folder).select("line_id", "channel")
+    lines = spark.read.parquet(os.path.join(folder, "chat_lines.parquet")).select("line_id", "ts", "received_at").distinct()
+    rows = msgs.join(lines, "line_id").where("ts is not null").select(
+        "channel", ((F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6).alias("d")).collect()
+    by_channel = {}
+    for r in rows:
+        by_channel.setdefault(r.channel, []).append(r.d)
+    assert set(got) == set(by_channel)
+    for channel, delays in by_channel.items():
+        delays.sort()
+        g = got[channel]
+        assert g.lines == len(delays)
+        assert g.delayed_lines == sum(d >= 30 for d in delays)
+        assert g.max_delay_s == delays[-1]
+        n = len(delays)
+        lo, hi = delays[max(0, int(0.5 * n) - 2)], delays[min(n - 1, int(0.5 * n) + 2)]
+        assert lo <= g.p50_delay_s <= hi
