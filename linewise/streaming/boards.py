@@ -33,7 +33,7 @@ from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report
 from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import running_scores
 
-# Micro-batch trigger of the live job (the reference cadence is two seconds).
+# Micro-batch trigger of the live job.
 LIVE_TRIGGER = "2 seconds"
 
 BatchFn = Callable[[DataFrame], DataFrame]
