@@ -158,6 +158,29 @@ def write_fragment_files(frags: DataFrame, output: str) -> None:
     text_files.write_text(ordered, output, ["set_id", "fragment"])
 
 
+# File names of a fragment set laid out flat: <set number>_<fragment>.log
+NAMED_FRAGMENT_PATTERN = r"(\d+)_([abc])\.log$"
+
+
+def read_named_fragments(spark: SparkSession, paths: str | list[str], pattern: str = NAMED_FRAGMENT_PATTERN,
+                         strip_cr: bool = True, **options: str) -> DataFrame:
+    """Read fragment files named like ``12_a.log`` as (set_id, fragment, pos, line).
+
+    Lines end at LF or CRLF (the carriage return is dropped unless
+    ``strip_cr`` is false).
+
+    Set number and fragment letter come from the file name (the two groups
+    of ``pattern``); files whose names do not match are ignored. A set whose
+    fragment file is missing simply has no lines for it, which the inventory
+    reports as ``missing_fragment``.
+    """
+    lines = text_files.read_lines(spark, paths, strip_cr=strip_cr, **options)
+    name = F.regexp_extract("file", pattern, 1)
+    return lines.where(name != "").select(
+        name.cast("long").alias("set_id"), F.regexp_extract("file", pattern, 2).alias("fragment"), "pos", "line"
+    )
+
+
 def read_fragment_files(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Read fragment files back: (set_id, fragment, pos, line), pos numbered within each file."""
     lines = text_files.read_lines(spark, root, **options)

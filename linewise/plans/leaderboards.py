@@ -29,7 +29,7 @@ from linewise.operators import chat as C
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.operators.state import FoldFn, alternating_step, keyed_fold as fold_windows
 from linewise.operators.state import running_delta, running_total, window_change
-from linewise.operators.windows import sliding_counts, pane_start, shift, panes_per_window
+from linewise.operators.windows import SLIDE_SECONDS, panes_per_window, pane_start, shift, sliding_counts
 from linewise.plans import chat, lookups
 from linewise.sources import tables
 
@@ -211,10 +211,11 @@ def _channel_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _spread(panes: DataFrame) -> DataFrame:
+    """Each pane row once per window containing the pane (``window_end`` added)."""
     k = panes_per_window()
     return panes.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_k")
-    ).withColumn("window_end", shift("_pane", F.col("_k") * 60)).drop("_k", "_pane")
+    ).withColumn("window_end", shift("_pane", F.col("_k") * SLIDE_SECONDS)).drop("_k", "_pane")
 
 
 def channel_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,14 +31,15 @@ _BOM_BYTES = 3
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str] | None = None,
-               **options: str) -> DataFrame:
+               strip_cr: bool = False, **options: str) -> DataFrame:
     """Lines of every file under ``paths``: (file, pos, line, *partition columns).
 
     ``pos`` is the 0-based line number within the file, exact at any split
     size. With ``number_by`` (partition columns), numbering instead runs on
     across all files of a partition in file-name order, so a directory
     written by several tasks reads back as one numbered input. Files must
-    not change while the job runs (they are scanned twice).
+    not change while the job runs (they are scanned twice). ``strip_cr``
+    drops one carriage return ending a line, for files with CRLF endings.
     """
     reader = spark.read.option("lineSep", "\n")
     for key, value in options.items():
@@ -77,6 +78,8 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
     line = F.when(first_of_file & (F.col("_spare") >= _BOM_BYTES - 1), F.concat(F.lit(BOM), F.col("line"))).otherwise(
         F.col("line")
     )
+    if strip_cr:
+        line = F.regexp_replace(line, "\r$", "")
     return numbered.select("file", pos.alias("pos"), line.alias("line"), *part_cols)
 
 

@@ -31,7 +31,7 @@ from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
-from linewise.streaming.state import running_scores
+from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
 LIVE_TRIGGER = "2 seconds"
@@ -219,3 +219,13 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
     counts = window_counts(emo.unionByName(auth), ["board", "channel", "key"])
     scored = running_scores(counts, ["board", "channel", "key"])
     return start(scored, table, checkpoint, report_batch_rows, **kw)
+
+
+def folded_emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table: str, checkpoint: str, fn,
+                                seeds: DataFrame | None = None, **kw) -> StreamingQuery:
+    """Top ten emoticons per window by any per-key step ``fn(key, n, state) -> (score, state)``."""
+    ensure_state_store(stream.sparkSession)
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
+    scored = keyed_fold_stream(counts, ["token"], fn, seeds)
+    finish = board_rows("score", [], "token", ["window_end", "rnk", "token", "n", "score"])
+    return start(scored, table, checkpoint, finish, **kw)

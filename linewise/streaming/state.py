@@ -69,3 +69,48 @@ def running_scores(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | No
         timeMode="None",
         initialState=initial,
     )
+
+
+class KeyedFold(StatefulProcessor):
+    """Fold window counts with a caller's step ``fn(key, n, state) -> (score, new_state)``.
+
+    The streaming counterpart of :func:`linewise.operators.state.keyed_fold`:
+    one long of state per key, seeded once from the initial state.
+    """
+
+    def __init__(self, fn, key_names: Sequence[str]):
+        self.fn = fn
+        self.key_names = list(key_names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", StructType([StructField("value", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
+        state = int(self.state.get()[0]) if self.state.exists() else 0
+        scores = []
+        for n in pdf["n"].tolist():
+            score, state = self.fn(tuple(key), int(n), state)
+            scores.append(int(score))
+        self.state.update((int(state),))
+        yield pdf.assign(score=scores)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.state.update((int(initialState["seed"].sum()),))
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_fold_stream(counts: DataFrame, keys: Sequence[str], fn, seeds: DataFrame | None = None) -> DataFrame:
+    """Streaming (window_end, *keys, n) -> adds ``score`` from the caller's per-key step."""
+    keys = list(keys)
+    fields = [StructField("window_end", TimestampType())] + [counts.schema[k] for k in keys]
+    fields += [StructField("n", LongType()), StructField("score", LongType())]
+    return counts.select("window_end", *keys, "n").groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=KeyedFold(fn, keys),
+        outputStructType=StructType(fields),
+        outputMode="Append",
+        timeMode="None",
+        initialState=seeds.groupBy(*keys) if seeds is not None else None,
+    )

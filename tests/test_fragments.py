@@ -79,3 +79,20 @@ def test_rebalance_two_ordered_ranges(spark):
         items.sort()
         files = [f for _, f in items]
         assert files == sorted(files) and set(files) == {0, 1}
+
+
+def test_read_named_fragment_files(spark, scratch):
+    root = os.path.join(scratch, "named")
+    os.makedirs(root)
+    # Made-up fragment files in the flat <set>_<fragment>.log layout, CRLF endings.
+    files = {"1_a.log": "1;x;\r\n2;y;", "1_b.log": ";0;1\r\n;2;3", "1_c.log": ";;\r\n;;", "2_a.log": "5;z;",
+             "notes.txt": "ignored"}
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    frags = fragments.read_named_fragments(spark, root)
+    got = sorted((r.set_id, r.fragment, r.pos, r.line) for r in frags.collect())
+    assert got == [(1, "a", 0, "1;x;"), (1, "a", 1, "2;y;"), (1, "b", 0, ";0;1"), (1, "b", 1, ";2;3"),
+                   (1, "c", 0, ";;"), (1, "c", 1, ";;"), (2, "a", 0, "5;z;")]
+    inv = {r.set_id: r.status for r in align.inventory(frags).collect()}
+    assert inv == {1: "ok", 2: "missing_fragment"}

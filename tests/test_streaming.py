@@ -126,3 +126,18 @@ def test_ingest_splits_and_deduplicates(spark, scratch):
     assert sorted(r.line_id for r in msgs.collect()) == sorted(want_msgs)
     assert msgs.where(F.col("channel") != "c").count() == 0
     assert quarantine.count() == len(distinct) - len(want_msgs)
+
+
+def test_generic_fold_stream_equals_alternating(spark, scratch):
+    from linewise.operators.state import alternating_step
+
+    rows = _rows()
+    vocab = spark.createDataFrame([("a",), ("b",)], "token string")
+    seeds = spark.createDataFrame([("b", 3)], "token string, seed long")
+    a = _land_and_run(spark, os.path.join(scratch, "fold"), rows,
+                      lambda s, t, c: boards.folded_emoticon_board_query(s, vocab, t, c, alternating_step, seeds))
+    b = _land_and_run(spark, os.path.join(scratch, "alt"), rows,
+                      lambda s, t, c: boards.emoticon_board_query(s, vocab, t, c, "alternating", seeds))
+    rows_a = {tuple(r) for r in boards.read_table(spark, a, boards.BOARD_SCHEMA).collect()}
+    rows_b = {tuple(r) for r in boards.read_table(spark, b, boards.BOARD_SCHEMA).collect()}
+    assert rows_a == rows_b and rows_a
