@@ -221,21 +221,20 @@ def _spread(panes: DataFrame) -> DataFrame:
 def channel_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and exact distinct authors per channel and window.
 
-    Messages are counted per pane and spread to windows; distinct authors
-    are reduced to distinct (pane, channel, author) first, then to distinct
-    (window, channel, author), so the five-fold spread only applies to
-    already de-duplicated rows.
+    One chain of aggregations, no join: messages per (pane, channel, author),
+    spread to the five windows of each pane and summed per (window, channel,
+    author), then per (window, channel) the message total and the number of
+    author rows (each author is one row there, so that is the exact distinct
+    count). Every step aggregates partially on the map side first, so a busy
+    channel or a prolific author does not concentrate raw rows in one task.
     """
-    panes = _channel_panes(spark, tables_dir)
-    messages = _spread(panes.groupBy("_pane", "channel").agg(F.count(F.lit(1)).alias("_m"))).groupBy(
-        "window_end", "channel"
-    ).agg(F.sum("_m").cast("long").alias("messages"))
-    authors = (
-        _spread(panes.select("_pane", "channel", "author").distinct())
-        .groupBy("window_end", "channel")
-        .agg(F.countDistinct("author").alias("authors"))
+    per_author = _channel_panes(spark, tables_dir).groupBy("_pane", "channel", "author").agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    windows = _spread(per_author).groupBy("window_end", "channel", "author").agg(F.sum("_m").alias("_m"))
+    return windows.groupBy("window_end", "channel").agg(
+        F.sum("_m").cast("long").alias("messages"), F.count(F.lit(1)).alias("authors")
     )
-    return messages.join(authors, ["window_end", "channel"]).select("window_end", "channel", "messages", "authors")
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
