@@ -43,17 +43,22 @@ def zip_by_position(frags: DataFrame, fragments: Sequence[str] = FRAGMENTS) -> D
     return frags.groupBy("set_id", "pos").agg(*cols)
 
 
-def concat_aligned(frags: DataFrame, fragments: Sequence[str] = FRAGMENTS) -> tuple[DataFrame, DataFrame]:
-    """Rebuilt lines of the joinable sets, and the rejected sets with their counts.
+def concat_aligned(frags: DataFrame, fragments: Sequence[str] = FRAGMENTS,
+                   skip_sets: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rebuilt lines of the joinable sets, the sets rebuilt, and the rejected sets.
 
-    Returns ``(rebuilt, rejected)``: rebuilt rows are ``(set_id, pos, line)``
-    with the fragments glued in order with no separator and nothing trimmed;
-    rejected rows are the inventory rows whose status is not ok.
+    Returns ``(rebuilt, sets, rejected)``: rebuilt rows are ``(set_id, pos,
+    line)`` with the fragments glued in order with no separator and nothing
+    trimmed; ``sets`` lists the set ids rebuilt (joinable and not in
+    ``skip_sets``); rejected rows are the inventory rows whose status is not
+    ok. Only the small per-set inventory is joined with ``skip_sets``.
     """
     inv = inventory(frags, fragments)
     good = inv.where(F.col("status") == OK).select("set_id")
+    if skip_sets is not None:
+        good = lookup_join(good, skip_sets.select("set_id"), "set_id", "left_anti")
     zipped = zip_by_position(frags, fragments)
     rebuilt = lookup_join(zipped, good, "set_id", "left_semi").select(
         "set_id", "pos", F.concat(*[F.col(f"{f}_line") for f in fragments]).alias("line")
     )
-    return rebuilt, inv.where(F.col("status") != OK)
+    return rebuilt, good, inv.where(F.col("status") != OK)

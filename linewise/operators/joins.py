@@ -5,14 +5,13 @@ construction (a top-k list) or by a row count checked at run time. Beyond
 the limit the join falls back to a shuffle join, which Spark's adaptive
 execution can still split when a key is skewed.
 
-A lookup that passes the check is kept persisted: the check already
-computed it, so the broadcast (and later jobs over the same lookup in the
-session) read it back instead of deriving it again from its documents.
+The check reads at most ``max_rows + 1`` rows of the lookup; the lookup is
+not cached, so a lookup over files that change between jobs is never
+served stale.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +27,11 @@ def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def lookup_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """The lookup side to join with, and whether it is broadcast.
 
-    Small enough: the persisted lookup with a broadcast hint. Otherwise the
-    plain lookup, for a shuffle join.
+    Small enough: the lookup with a broadcast hint. Otherwise the plain
+    lookup, for a shuffle join.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if fits_broadcast(kept, max_rows):
-        return F.broadcast(kept), True
-    kept.unpersist()
+    if fits_broadcast(small, max_rows):
+        return F.broadcast(small), True
     return small, False
 
 

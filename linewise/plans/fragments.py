@@ -56,7 +56,7 @@ def concatenate_sets(frags: DataFrame, output_root: str) -> Concatenation:
     existing output, and failing on a null line or a line break) and the
     rejected sets with their three line counts to ``<root>/rejected``.
     """
-    rebuilt, rejected = align.concat_aligned(frags)
+    rebuilt, _, rejected = align.concat_aligned(frags)
     sets_path = os.path.join(output_root, SETS_FOLDER)
     text_files.write_text(_ordered_for_write(rebuilt), sets_path, ["set_id"])
     rejected.write.mode("errorifexists").parquet(os.path.join(output_root, REJECTED_FOLDER))
@@ -80,11 +80,8 @@ def concatenate_new_sets_of(frags: DataFrame, output_root: str) -> Concatenation
     spark = frags.sparkSession
     sets_path = os.path.join(output_root, SETS_FOLDER)
     done_path = os.path.join(output_root, DONE_FOLDER)
-    rebuilt, rejected = align.concat_aligned(frags)
-    if workdirs.path_exists(spark, done_path):
-        done = spark.read.parquet(done_path).select("set_id")
-        rebuilt = lookup_join(rebuilt, done, "set_id", "left_anti")
-    todo = rebuilt.select("set_id").distinct()
+    done = spark.read.parquet(done_path).select("set_id") if workdirs.path_exists(spark, done_path) else None
+    rebuilt, todo, rejected = align.concat_aligned(frags, skip_sets=done)
     text_files.write_text(
         _ordered_for_write(rebuilt), sets_path, ["set_id"], mode="overwrite", partitionOverwriteMode="dynamic"
     )
@@ -95,7 +92,7 @@ def concatenate_new_sets_of(frags: DataFrame, output_root: str) -> Concatenation
 
 def rebalance_sets(frags: DataFrame, files: int = 2) -> DataFrame:
     """Rebuilt rows with ``file_no``: each set cut into ``files`` line ranges of near-equal size."""
-    rebuilt, _ = align.concat_aligned(frags)
+    rebuilt, _, _ = align.concat_aligned(frags)
     sizes = align.inventory(frags).where(F.col("status") == align.OK).select("set_id", F.col("n_a").alias("_n"))
     sized = lookup_join(rebuilt, sizes, "set_id")
     per_file = F.ceil(F.col("_n") / F.lit(files))
@@ -225,7 +222,7 @@ def rebalance_concatenated(spark: SparkSession, tables_dir: str, output_root: st
 
 def parse_concatenated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt lines parsed into typed records."""
-    rebuilt, _ = align.concat_aligned(tables.frag_lines(spark, tables_dir))
+    rebuilt, _, _ = align.concat_aligned(tables.frag_lines(spark, tables_dir))
     return parse_records(rebuilt)[0]
 
 
