@@ -32,15 +32,10 @@ TRAIN_SHARE = 2.0 / 3.0
 FEATURES = ("one", "leaving", "recent", "level")
 
 
-def series_of(counts: DataFrame, top_tokens: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Dense (token, window_end, n) series over every window end between the bounds.
-
-    ``top_tokens`` and ``bounds`` are bounded by construction (k tokens, one
-    row), so their product is at most k rows before the time expansion.
-    """
-    grid = top_tokens.select("token").crossJoin(F.broadcast(bounds)).select(
-        "token", F.explode(F.sequence("first_end", "last_end", F.expr(f"INTERVAL {SLIDE_SECONDS} SECONDS"))).alias("window_end")
-    )
+def series_of(counts: DataFrame, top_tokens: DataFrame, first_end, last_end) -> DataFrame:
+    """Dense (token, window_end, n) series over every window end from ``first_end`` to ``last_end``."""
+    ends = F.sequence(F.lit(first_end), F.lit(last_end), F.expr(f"INTERVAL {SLIDE_SECONDS} SECONDS"))
+    grid = top_tokens.select("token", F.explode(ends).alias("window_end"))
     return grid.join(counts.select("token", "window_end", "n"), ["token", "window_end"], "left").select(
         "token", "window_end", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
@@ -83,11 +78,12 @@ def forecast_of(lines: DataFrame, emoticons: DataFrame, k: int = SERIES) -> Data
     counts_all = emoticons.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     top_tokens = top_overall(counts_all, "n", ["token"], k)
     windows = sliding_counts(emoticons, ["token"])
-    bounds = lines.where(F.col("ts").isNotNull()).agg(
+    # The first and last window ends of the data: two scalars from one aggregate.
+    first_end, last_end = lines.where(F.col("ts").isNotNull()).agg(
         shift(pane_start(F.min("ts")), SLIDE_SECONDS).alias("first_end"),
         shift(pane_start(F.max("ts")), WINDOW_SECONDS).alias("last_end"),
-    )
-    feats = with_features(series_of(windows, top_tokens, bounds))
+    ).first()
+    feats = with_features(series_of(windows, top_tokens, first_end, last_end))
     n_ends = feats.agg(F.max("_i")).first()[0]
     cut = int((n_ends + 1) * TRAIN_SHARE)
     coef = fit(feats.where(F.col("_i") < cut))
