@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from linewise.operators.joins import lookup_join
+from linewise.sources.shipping import ship_package
 from linewise.operators.windows import SLIDE_SECONDS, shift
 
 
@@ -84,6 +85,7 @@ def keyed_fold(counts: DataFrame, keys: Sequence[str], fn: FoldFn, n: str = "n",
     number of windows, not by the raw rows.
     """
     keys = list(keys)
+    ship_package(counts.sparkSession)
     seeded = _with_seed(counts, keys, seeds)
     out_schema = StructType(list(seeded.schema.fields) + [StructField(out, LongType())])
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from linewise.sources.shipping import ship_package
+
 STATE_SCHEMA = StructType([StructField("cumulative", LongType()), StructField("alternating", LongType())])
 
 
@@ -56,6 +58,7 @@ class RunningScores(StatefulProcessor):
 def running_scores(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | None = None) -> DataFrame:
     """Streaming (window_end, *keys, n) -> adds cumulative and alternating scores per key."""
     keys = list(keys)
+    ship_package(counts.sparkSession)
     fields = [StructField("window_end", TimestampType())]
     fields += [counts.schema[k] for k in keys]
     fields += [StructField("n", LongType()), StructField("cumulative", LongType()), StructField("alternating", LongType())]
@@ -105,6 +108,7 @@ class KeyedFold(StatefulProcessor):
 def keyed_fold_stream(counts: DataFrame, keys: Sequence[str], fn, seeds: DataFrame | None = None) -> DataFrame:
     """Streaming (window_end, *keys, n) -> adds ``score`` from the caller's per-key step."""
     keys = list(keys)
+    ship_package(counts.sparkSession)
     fields = [StructField("window_end", TimestampType())] + [counts.schema[k] for k in keys]
     fields += [StructField("n", LongType()), StructField("score", LongType())]
     return counts.select("window_end", *keys, "n").groupBy(*keys).transformWithStateInPandas(
