@@ -5,9 +5,11 @@ construction (a top-k list) or by a row count checked at run time. Beyond
 the limit the join falls back to a shuffle join, which Spark's adaptive
 execution can still split when a key is skewed.
 
-The check reads at most ``max_rows + 1`` rows of the lookup; the lookup is
-not cached, so a lookup over files that change between jobs is never
-served stale.
+A lookup is computed once. The check fetches at most ``max_rows + 1`` of
+its rows; when it fits, those very rows become the broadcast side (a
+broadcast ships the small side through the driver in any case), so the
+lookup is not derived a second time and nothing is cached across jobs: a
+lookup over files that change between jobs is never served stale.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -27,11 +29,13 @@ def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def lookup_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """The lookup side to join with, and whether it is broadcast.
 
-    Small enough: the lookup with a broadcast hint. Otherwise the plain
-    lookup, for a shuffle join.
+    Small enough: the lookup's rows, as a broadcast side. Otherwise the
+    lookup itself, for a shuffle join.
     """
-    if fits_broadcast(small, max_rows):
-        return F.broadcast(small), True
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = small.sparkSession.createDataFrame(rows, small.schema)
+        return F.broadcast(local), True
     return small, False
 
 
