@@ -9,11 +9,21 @@ five minutes apart recovers every pane count from the window series alone,
 so at time ``t`` (using windows ending before ``t`` only) the pane about to
 leave, ``m(t-6)``, is known exactly; only the entering pane must be guessed.
 
-The model is a linear correction of the "same as last minute" guess,
-``n[t] = n[t-1] + a + b m(t-6) + c m(t-2) + d n[t-1]/5``, fitted by least
-squares on the first two thirds of the window ends. The fit needs only the
-4x4 normal equations, summed by Spark over the training rows; the tiny
-system is solved on the driver.
+Candidate models, all corrections of the "same as last minute" guess:
+
+* ``last``: ``n[t-1]`` itself;
+* ``linear``: ``n[t-1] + a + b m(t-6) + c m(t-2) + d n[t-1]/5`` fitted by
+  least squares (only the 4x4 normal equations are summed by Spark; the
+  tiny system is solved on the driver), and the same rounded to a count;
+* ``swap``: ``n[t-1] - m(t-6) + n[t-1]/5``, the leaving pane replaced by
+  an average pane, also with that average rounded to a count;
+* ``drop``: ``n[t-1] - m(t-6)``, for sparse series whose panes are mostly
+  empty.
+
+Only the first two thirds of the window ends are used for learning: the
+model with the smallest mean absolute error on the last third of that
+span (fitted on the rest) is chosen, refitted on the whole training span,
+and applied to the later ends.
 """
 
 from __future__ import annotations
@@ -73,6 +83,30 @@ def fit(train: DataFrame) -> np.ndarray:
     return coef
 
 
+def _candidates(coef: np.ndarray) -> dict[str, F.Column]:
+    correction = sum(float(c) * F.col(f) for c, f in zip(coef, FEATURES))
+    linear = F.col("prev") + correction
+    return {
+        "last": F.col("prev").cast("double"),
+        "linear": linear,
+        "linear_rounded": F.greatest(F.round(linear), F.lit(0.0)),
+        "swap": F.col("prev") - F.col("leaving") + F.col("level"),
+        "swap_rounded": F.col("prev") - F.col("leaving") + F.round(F.col("level")),
+        "drop": (F.col("prev") - F.col("leaving")).cast("double"),
+    }
+
+
+def choose_model(train: DataFrame, validation_share: float = 1.0 / 3.0) -> str:
+    """Name of the candidate with the least absolute error on the tail of the training span."""
+    cut = train.agg(F.max("_i")).first()[0]
+    start = int((cut + 1) * (1.0 - validation_share))
+    fit_rows, check_rows = train.where(F.col("_i") < start), train.where(F.col("_i") >= start)
+    cands = _candidates(fit(fit_rows))
+    errors = check_rows.agg(*[F.avg(F.abs(e - F.col("n"))).alias(name) for name, e in cands.items()]).first()
+    scored = {name: errors[name] for name in cands if errors[name] is not None}
+    return min(scored, key=scored.get) if scored else "last"
+
+
 def forecast_of(lines: DataFrame, emoticons: DataFrame, k: int = SERIES) -> DataFrame:
     """Predicted and actual n for every test window end and leading emoticon."""
     counts_all = emoticons.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
@@ -86,13 +120,12 @@ def forecast_of(lines: DataFrame, emoticons: DataFrame, k: int = SERIES) -> Data
     feats = with_features(series_of(windows, top_tokens, first_end, last_end))
     n_ends = feats.agg(F.max("_i")).first()[0]
     cut = int((n_ends + 1) * TRAIN_SHARE)
-    coef = fit(feats.where(F.col("_i") < cut))
-    correction = sum(float(c) * F.col(f) for c, f in zip(coef, FEATURES))
+    train = feats.where(F.col("_i") < cut)
+    model = choose_model(train)
+    predicted = _candidates(fit(train))[model]
     test = feats.where(F.col("_i") >= cut)
     return test.select(
-        "window_end", "token",
-        (F.col("prev") + correction).cast("double").alias("predicted"),
-        F.col("n").alias("actual"),
+        "window_end", "token", predicted.cast("double").alias("predicted"), F.col("n").alias("actual"),
     )
 
 
