@@ -36,8 +36,9 @@ def test_approx_distinct_authors_per_window_within_five_percent(spark, folder):
         assert abs(r.authors_est - e.authors) <= 0.05 * e.authors
 
 
-def test_forecast_beats_last_minute(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_beats_last_minute(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     rows = forecast.emoticon_count_forecast(spark, folder)
     # The same series one minute earlier, from the window counts (0 where absent).
     counts = leaderboards.emoticon_window_counts(spark, folder).select(
