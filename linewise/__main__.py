@@ -17,20 +17,24 @@ from linewise.plans import fragments, report
 from linewise.sources import tables
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="linewise")
     parser.add_argument("job", choices=["concatenate", "report"])
     parser.add_argument("tables_dir", help="folder holding the parquet tables")
     parser.add_argument("output", help="output root (must not exist)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
+    own_session = spark is None
+    if own_session:
+        spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
     if args.job == "concatenate":
         result = fragments.concatenate_sets(tables.frag_lines(spark, args.tables_dir), args.output)
         for row in result.rejected.groupBy("status").count().collect():
             print(f"rejected sets ({row['status']}): {row['count']}, listed under {args.output}/{fragments.REJECTED_FOLDER}")
     else:
         report.chat_report(spark, args.tables_dir, args.output)
-    spark.stop()
+    if own_session:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -96,3 +96,17 @@ def test_read_named_fragment_files(spark, scratch):
                    (1, "c", 0, ";;"), (1, "c", 1, ";;"), (2, "a", 0, "5;z;")]
     inv = {r.set_id: r.status for r in align.inventory(frags).collect()}
     assert inv == {1: "ok", 2: "missing_fragment"}
+
+
+def test_command_line_concatenation(spark, scratch, capsys):
+    from linewise.__main__ import main
+
+    tables_dir = os.path.join(scratch, "tables")
+    _frags(spark, SETS).write.parquet(os.path.join(tables_dir, "frag_lines.parquet"))
+    out = os.path.join(scratch, "cli_out")
+    main(["concatenate", tables_dir, out], spark=spark)
+    printed = capsys.readouterr().out
+    assert "missing_fragment" in printed and "unequal_length" in printed
+    written = fragments.read_sets(spark, os.path.join(out, fragments.SETS_FOLDER))
+    assert sorted(r.set_id for r in written.select("set_id").distinct().collect()) == [1, 4]
+    assert written.count() == 3 + 7
