@@ -34,7 +34,7 @@ from linewise.operators.chat import match_channels
 from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
-from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
+from linewise.streaming.sources import distinct_items, ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -47,18 +47,23 @@ BatchFn = Callable[[DataFrame], DataFrame]
 
 
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(ts, received_at, token) for each vocabulary token of each line (stream-static semi join)."""
+    """(line_id, ts, received_at, idx, token) for each vocabulary token, once per (line_id, idx).
+
+    The vocabulary is a stream-static semi join; copies are removed after it.
+    """
     toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    return lookup_join(toks, vocabulary.select("token"), "token", "left_semi")
+    return distinct_items(lookup_join(toks, vocabulary.select("token"), "token", "left_semi"), ["idx"])
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
-    """(ts, received_at, channel, author) for each followed channel a line counts for."""
-    tagged = match_channels(lines, followed, ("ts", "received_at", "line"), match, distinct=False)
+    """(line_id, ts, received_at, channel, author) for each followed channel a line counts for, once each."""
+    tagged = match_channels(lines, followed, ("line_id", "ts", "received_at", "line"), match, distinct=False)
     if match == "contains":
         ok = tagged.where(irc.loose_author_ok("line"))
-        return ok.select("ts", "received_at", "channel", irc.loose_author("line").alias("author"))
-    return tagged.select("ts", "received_at", "channel", irc.message_author("line").alias("author"))
+        items = ok.select("line_id", "ts", "received_at", "channel", irc.loose_author("line").alias("author"))
+    else:
+        items = tagged.select("line_id", "ts", "received_at", "channel", irc.message_author("line").alias("author"))
+    return distinct_items(items, ["channel"])
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
@@ -71,9 +76,11 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
 
 
 def message_items(lines: DataFrame) -> DataFrame:
-    """(ts, received_at, channel, author) of every well-formed message."""
+    """(line_id, ts, received_at, channel, author) of every well-formed message, once each."""
     msgs = lines.where(irc.is_message("line"))
-    return msgs.select("ts", "received_at", irc.message_channel("line").alias("channel"), irc.message_author("line").alias("author"))
+    items = msgs.select("line_id", "ts", "received_at", irc.message_channel("line").alias("channel"),
+                        irc.message_author("line").alias("author"))
+    return distinct_items(items, [])
 
 
 def window_counts(items: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -213,14 +220,19 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
     """The whole chat report (all boards, all followed channels) from one streaming query."""
     ensure_state_store(stream.sparkSession)
     lines = timestamped_lines(stream)
-    emo = emoticon_items(lines, vocabulary).select(
-        "ts", "received_at", F.lit("emoticons").alias("board"), F.lit(None).cast("string").alias("channel"),
-        F.col("token").alias("key"),
+    toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
+    emo = lookup_join(toks, vocabulary.select("token"), "token", "left_semi").select(
+        "line_id", "ts", "received_at", F.lit("emoticons").alias("board"), F.col("idx").alias("part"),
+        F.lit(None).cast("string").alias("channel"), F.col("token").alias("key"),
     )
-    auth = followed_author_items(lines, followed).select(
-        "ts", "received_at", F.lit("authors").alias("board"), "channel", F.col("author").alias("key")
+    tagged = match_channels(lines, followed, ("line_id", "ts", "received_at", "line"), "contains", distinct=False)
+    auth = tagged.where(irc.loose_author_ok("line")).select(
+        "line_id", "ts", "received_at", F.lit("authors").alias("board"), F.lit(-1).alias("part"), "channel",
+        irc.loose_author("line").alias("key"),
     )
-    counts = window_counts(emo.unionByName(auth), ["board", "channel", "key"])
+    # One de-duplication for both boards: an item is identified by its line and board-specific part.
+    items = distinct_items(emo.unionByName(auth), ["board", "part", "channel"])
+    counts = window_counts(items, ["board", "channel", "key"])
     scored = running_scores(counts, ["board", "channel", "key"])
     return start(scored, table, checkpoint, report_batch_rows, **kw)
 

@@ -18,8 +18,10 @@ final and its state can go:
   ``ts`` (hence ``received_at``) past the end plus the lateness has arrived,
   and every later row is too late for that window under the rule anyway.
 
-A re-delivered row repeats whole, so de-duplicating by ``line_id`` within the
-watermark removes copies with bounded state.
+A re-delivered row repeats whole, so everything derived from it repeats
+too: each job de-duplicates the items it counts (a token by line and
+position, an author by line and channel, ...) within the watermark, after
+narrowing, with bounded state.
 """
 
 from __future__ import annotations
@@ -43,12 +45,17 @@ def read_chat_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
 
 def timestamped_lines(stream: DataFrame) -> DataFrame:
-    """Distinct timestamped lines under the event-time watermark (null-ts lines are in no window)."""
-    return (
-        stream.where(F.col("ts").isNotNull())
-        .withWatermark("ts", WATERMARK_DELAY)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+    """Timestamped lines under the event-time watermark (null-ts lines are in no window).
+
+    Copies are still present; remove them with :func:`distinct_items` once
+    the lines are narrowed to what is counted.
+    """
+    return stream.where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
+
+
+def distinct_items(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeated items (keys identify an item within its line) within the watermark."""
+    return items.dropDuplicatesWithinWatermark(["line_id", *keys])
 
 
 def windowed(df: DataFrame) -> DataFrame:
