@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """The lookup side to join with, and whether it is broadcast.
 
@@ -44,8 +39,3 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join ``big`` (a batch or a stream) with a lookup table, broadcasting it only when it is small enough."""
     side, _ = lookup_side(small, max_rows)
     return big.join(side, on, how)
-
-
-def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with a side whose size is bounded by construction (e.g. a top-10 list)."""
-    return big.join(F.broadcast(small), on, how)
