@@ -259,3 +259,27 @@ def top_channels_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "window_end", "channel"
     ).agg(F.sum("_m").cast("long").alias("messages"))
     return rank_within(counts, ["window_end"], "messages", ["channel"]).select("window_end", "rnk", "channel", "messages")
+
+
+def top_emoticons_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every minute, the emoticons that entered or left the cumulative top ten since one minute earlier.
+
+    For each window with a leaderboard: ``entered`` rows for keys ranked now
+    but not in the window one minute earlier, ``left`` rows for keys ranked
+    then but not now. The two boards are joined on (window, token) after
+    shifting the earlier board forward by one minute; both hold at most ten
+    rows per window.
+    """
+    board = top_emoticons(spark, tables_dir).select("window_end", "token", "rnk")
+    now = board.withColumnRenamed("rnk", "rnk_now")
+    before = board.select(
+        shift("window_end", SLIDE_SECONDS).alias("window_end"), "token", F.col("rnk").alias("rnk_before")
+    )
+    windows = board.select("window_end").distinct()
+    both = now.join(before, ["window_end", "token"], "full_outer").join(windows, "window_end", "left_semi")
+    changed = both.where(F.col("rnk_now").isNull() | F.col("rnk_before").isNull())
+    return changed.select(
+        "window_end", "token",
+        F.when(F.col("rnk_now").isNotNull(), F.lit("entered")).otherwise(F.lit("left")).alias("change"),
+        F.coalesce("rnk_now", "rnk_before").alias("rnk"),
+    )

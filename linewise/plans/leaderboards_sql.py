@@ -146,3 +146,14 @@ WHERE rnk <= 10"""
 
 # The generic fold with its default step (alternating, seeded) ranks like the seeded rising board.
 KEYED_FOLD_SQL = RISING_EMOTICONS_SEEDED_SQL
+
+TOP_EMOTICONS_ENTRIES_SQL = f"""WITH {EMOTICON_CTES},\n{EMOTICON_WINDOW_COUNTS_CTE},
+scored AS (SELECT *, {CUMULATIVE.format(k='token')} AS score FROM counts),
+board AS ({_ranked('scored', 'window_end_s', 'token', 'window_end_s, token, rnk')}),
+now AS (SELECT * FROM board),
+before AS (SELECT window_end_s + 60 AS window_end_s, token, rnk FROM board)
+SELECT to_timestamp(coalesce(n.window_end_s, b.window_end_s)) AS window_end, coalesce(n.token, b.token) AS token,
+       CASE WHEN n.token IS NOT NULL THEN 'entered' ELSE 'left' END AS change, coalesce(n.rnk, b.rnk) AS rnk
+FROM now n FULL OUTER JOIN before b ON n.window_end_s = b.window_end_s AND n.token = b.token
+WHERE (n.token IS NULL OR b.token IS NULL)
+  AND coalesce(n.window_end_s, b.window_end_s) IN (SELECT window_end_s FROM board)"""
