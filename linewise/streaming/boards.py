@@ -2,9 +2,10 @@
 
 Each job is one streaming query over the landed chat stream:
 
-    stream -> distinct timestamped lines (watermark on ts)
+    stream -> timestamped lines (watermark on ts)
            -> counted items (vocabulary tokens, followed-channel authors, ...)
-           -> on-time (row, window) pairs -> windowed count, emitted once final
+           -> on-time (item, window) pairs -> distinct items per window
+           -> count per window and key, emitted once final
            -> [keyed running scores] -> foreachBatch: rank and write
 
 The vocabulary and the followed channels are static lookups, fixed when a
@@ -34,7 +35,8 @@ from linewise.operators.chat import match_channels
 from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
-from linewise.streaming.sources import distinct_items, ensure_state_store, timestamped_lines, windowed
+from linewise.operators.windows import SLIDE_SECONDS
+from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -47,23 +49,20 @@ BatchFn = Callable[[DataFrame], DataFrame]
 
 
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(line_id, ts, received_at, idx, token) for each vocabulary token, once per (line_id, idx).
-
-    The vocabulary is a stream-static semi join; copies are removed after it.
-    """
+    """(line_id, ts, received_at, idx, token) for each vocabulary token (stream-static semi join)."""
     toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    return distinct_items(lookup_join(toks, vocabulary.select("token"), "token", "left_semi"), ["idx"])
+    return lookup_join(toks, vocabulary.select("token"), "token", "left_semi")
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
-    """(line_id, ts, received_at, channel, author) for each followed channel a line counts for, once each."""
+    """(line_id, ts, received_at, channel, author) for each followed channel a line counts for."""
     tagged = match_channels(lines, followed, ("line_id", "ts", "received_at", "line"), match, distinct=False)
     if match == "contains":
         ok = tagged.where(irc.loose_author_ok("line"))
         items = ok.select("line_id", "ts", "received_at", "channel", irc.loose_author("line").alias("author"))
     else:
         items = tagged.select("line_id", "ts", "received_at", "channel", irc.message_author("line").alias("author"))
-    return distinct_items(items, ["channel"])
+    return items
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
@@ -76,21 +75,28 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
 
 
 def message_items(lines: DataFrame) -> DataFrame:
-    """(line_id, ts, received_at, channel, author) of every well-formed message, once each."""
+    """(line_id, ts, received_at, channel, author) of every well-formed message."""
     msgs = lines.where(irc.is_message("line"))
-    items = msgs.select("line_id", "ts", "received_at", irc.message_channel("line").alias("channel"),
-                        irc.message_author("line").alias("author"))
-    return distinct_items(items, [])
+    return msgs.select("line_id", "ts", "received_at", irc.message_channel("line").alias("channel"),
+                       irc.message_author("line").alias("author"))
 
 
-def window_counts(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Streaming (window_end, *keys, n) over on-time (row, window) pairs, emitted once final."""
-    return (
-        windowed(items)
-        .groupBy("window", *keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.end").alias("window_end"), *keys, "n")
-    )
+def window_counts(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
+    """Streaming (window_end, *keys, n): distinct items per window, emitted once final.
+
+    Two chained window aggregations. The first groups on-time (item, window)
+    pairs by window, keys and the item's identity (``line_id`` plus
+    ``item_keys``), so copies of a re-delivered line collapse there, with a
+    partial aggregation on the map side before any shuffle, however many
+    copies there are. The second counts those distinct items per window and
+    keys; it re-windows the first one's closed windows by their window time
+    (one slide long, so each keeps its own end).
+    """
+    per_item = windowed(items).groupBy("window", *keys, "line_id", *item_keys).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = per_item.groupBy(
+        F.window(F.window_time("window"), f"{SLIDE_SECONDS} seconds").alias("_w"), *keys
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("_w.end").alias("window_end"), *keys, "n")
 
 
 # ---- batch-side finishing ---------------------------------------------------------------
@@ -173,7 +179,7 @@ REPORT_SCHEMA = "title string, window_end timestamp, rnk bigint, text string"
 
 def emoticon_window_counts_query(stream: DataFrame, vocabulary: DataFrame, table: str, checkpoint: str,
                                  **kw) -> StreamingQuery:
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
     return start(counts, table, checkpoint, **kw)
 
 
@@ -181,7 +187,7 @@ def emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table: str, c
                          metric: str = "cumulative", seeds: DataFrame | None = None, **kw) -> StreamingQuery:
     """Top ten emoticons per window by ``metric`` ('cumulative' or 'alternating')."""
     ensure_state_store(stream.sparkSession)
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
     scored = running_scores(counts, ["token"], seeds)
     finish = board_rows(metric, [], "token", ["window_end", "rnk", "token", "n", "score"])
     return start(scored, table, checkpoint, finish, **kw)
@@ -230,9 +236,8 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
         "line_id", "ts", "received_at", F.lit("authors").alias("board"), F.lit(-1).alias("part"), "channel",
         irc.loose_author("line").alias("key"),
     )
-    # One de-duplication for both boards: an item is identified by its line and board-specific part.
-    items = distinct_items(emo.unionByName(auth), ["board", "part", "channel"])
-    counts = window_counts(items, ["board", "channel", "key"])
+    # An item is identified by its line and a board-specific part (token position, or -1 per channel).
+    counts = window_counts(emo.unionByName(auth), ["board", "channel", "key"], ["part"])
     scored = running_scores(counts, ["board", "channel", "key"])
     return start(scored, table, checkpoint, report_batch_rows, **kw)
 
@@ -241,7 +246,7 @@ def folded_emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table:
                                 seeds: DataFrame | None = None, **kw) -> StreamingQuery:
     """Top ten emoticons per window by any per-key step ``fn(key, n, state) -> (score, state)``."""
     ensure_state_store(stream.sparkSession)
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
     scored = keyed_fold_stream(counts, ["token"], fn, seeds)
     finish = board_rows("score", [], "token", ["window_end", "rnk", "token", "n", "score"])
     return start(scored, table, checkpoint, finish, **kw)

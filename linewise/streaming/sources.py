@@ -19,9 +19,10 @@ final and its state can go:
   and every later row is too late for that window under the rule anyway.
 
 A re-delivered row repeats whole, so everything derived from it repeats
-too: each job de-duplicates the items it counts (a token by line and
-position, an author by line and channel, ...) within the watermark, after
-narrowing, with bounded state.
+too: the window counts collapse copies by grouping each window's items by
+their identity (line and position, or line and channel) before counting,
+which aggregates partially on the map side and keeps state only for open
+windows.
 """
 
 from __future__ import annotations
@@ -47,17 +48,11 @@ def read_chat_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def timestamped_lines(stream: DataFrame) -> DataFrame:
     """Timestamped lines under the event-time watermark (null-ts lines are in no window).
 
-    Copies are still present; remove them with :func:`distinct_items` once
-    the lines are narrowed to what is counted.
+    Copies are still present; the window counts collapse them.
     """
     return stream.where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
 
 
-def distinct_items(items: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop repeated items (keys identify an item within its line) within the watermark."""
-    return items.dropDuplicatesWithinWatermark(["line_id", *keys])
-
-
 def windowed(df: DataFrame) -> DataFrame:
     """One row per (row, window holding it) that arrived in time for that window.
 
