@@ -8,9 +8,10 @@ registers agree throughout a band fall into one bucket.
 Buckets are never expanded to all pairs. First each bucket links its members
 to one hub, the member that shares most buckets with others. Members that
 this leaves in different components are then compared register by register,
-in blocks of bounded size, and only promising pairs leave a block. Every
-candidate is screened by the joint likelihood of its registers and confirmed
-on the full shingle sets. Documents with equal sets are one throughout.
+in blocks of bounded size that only confirmed links leave. Candidates are
+screened by how their registers agree (hub pairs by joint likelihood) and
+confirmed on the full shingle sets. Documents with equal sets are one
+throughout.
 """
 
 from __future__ import annotations
@@ -153,43 +154,94 @@ def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int)
     return staged(likely.join(full("a"), "a").join(full("b"), "b").mapInPandas(_confirmed(percent), "a bigint, b bigint"), "confirmed")
 
 
-def _compared(threshold: float):
-    """Pairs of one block whose registers agree often enough; ``left`` rows meet the others, and each other."""
+def _promising(block: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``left`` row of a block, with the rows of its bucket and another component whose registers agree often.
+
+    A pair that shares several buckets is found in the first of its bands only.
+    """
+    values, parts, bands, left = _matrix(block.registers), block.component.to_numpy(), block.band.to_numpy(), block.left.to_numpy()
+    first = np.append(np.flatnonzero(np.diff(block.bucket.to_numpy(), prepend=~block.bucket.iloc[0])), len(block))
+    for begin, end in zip(first[:-1], first[1:], strict=True):
+        for k in begin + np.flatnonzero(left[begin:end]):
+            near = begin + np.flatnonzero(parts[begin:end] != parts[k])
+            equal = values[near] == values[k]
+            enough = equal.sum(axis=1) >= _least(threshold) * REGISTERS
+            near, equal = near[enough], equal[enough]
+            near = near[equal.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == bands[k]]
+            if len(near):
+                yield k, near
+
+
+_PLACE = ["slot", "i", "j"]
+_BLOCK = "slot bigint, i bigint, j bigint, bucket bigint, band int, id bigint, component bigint, left boolean"
+
+
+def _involved(threshold: float):
+    """The rows of a block that belong to any promising pair."""
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("bucket", ignore_index=True)
+        wanted = np.zeros(len(block), bool)
+        for k, near in _promising(block, threshold):
+            wanted[k] = True
+            wanted[near] = True
+        return block.loc[wanted].drop(columns="registers")
+
+    return run
+
+
+def _linked(percent: int):
+    """One confirmed link from each ``left`` row of a block to each other component that it has a link to."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        values, ids, parts = _matrix(block.registers), block.id.to_numpy(), block.component.to_numpy()
+        block = block.sort_values("bucket", ignore_index=True)
+        ids, parts = block.id.to_numpy(), block.component.to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in block.shingles]
         found = []
-        for k in np.flatnonzero(block.left):
-            near = np.flatnonzero((parts != parts[k]) & ((values == values[k]).sum(axis=1) >= _least(threshold) * REGISTERS))
-            found.append(np.stack([np.maximum(ids[near], ids[k]), np.minimum(ids[near], ids[k])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+        for k, near in _promising(block, percent / 100):
+            own, sizes = sets[k], np.array([len(sets[i]) for i in near])
+            others = np.concatenate([sets[i] for i in near])
+            hit = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+            both = np.add.reduceat(hit.astype(np.int64), np.append(0, np.cumsum(sizes)[:-1]))
+            near = near[100 * both >= percent * (len(own) + sizes - both)]
+            _, one = np.unique(parts[near], return_index=True)
+            found += [(max(ids[k], ids[i]), min(ids[k], ids[i])) for i in near[one]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def _leftover_pairs(members: DataFrame, sketches: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
-    """Promising pairs of one bucket whose ends the hubs have left in different components.
+def _leftover_links(members: DataFrame, sketches: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links within a bucket between documents that the hubs have left in different components.
 
     All members outside a bucket's largest component are compared with all
-    others. Both sides are cut into blocks, so that each task holds two blocks
-    at most, whatever the bucket's size.
+    others. Large buckets are cut into blocks on both sides and small ones
+    share a block, so that each task holds a few thousand rows at most,
+    whatever a bucket's size. Pairs never leave a block; links do.
     """
-    now = members.select("bucket", "id").join(parts, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"))
+    now = members.select("bucket", "band", "id").join(parts, "id", "left").select(
+        "bucket", "band", "id", F.coalesce("component", "id").alias("component"))
     sizes = now.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("bucket").agg(
+    mixed_buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("parts")
     ).where("parts > 1").select("bucket", F.col("main.component").alias("main"), "total", (F.col("total") - F.col("main.n")).alias("rest"))
-    rows = now.join(main, "bucket").select(
-        "bucket", "id", "component", (F.col("component") != F.col("main")).alias("left"),
+    rows = staged(now.join(mixed_buckets, "bucket"), "mixed-buckets")
+    shared = rows.count() // BLOCK_ROWS + 1
+    rows = rows.select(
+        F.when(F.col("total") > BLOCK_ROWS, F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(shared))).alias("slot"),
+        "bucket", "band", "id", "component", (F.col("component") != F.col("main")).alias("left"),
         F.ceil(F.col("rest") / BLOCK_ROWS).alias("left_blocks"), F.ceil(F.col("total") / BLOCK_ROWS).alias("blocks"))
     at = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
-    as_left = rows.where("left").select("bucket", "id", "component", "left", at("left_blocks").alias("i"), F.explode(every("blocks")).alias("j"))
-    as_other = rows.select("bucket", "id", "component", F.lit(False).alias("left"), F.explode(every("left_blocks")).alias("i"), at("blocks").alias("j"))
-    dealt = as_left.unionByName(as_other).join(sketches.select("id", "registers"), "id")
-    return dealt.groupBy("bucket", "i", "j").applyInPandas(_compared(threshold), "a bigint, b bigint").distinct()
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    row = ["bucket", "band", "id", "component"]
+    as_left = rows.where("left").select("slot", at("left_blocks").alias("i"), every("blocks").alias("j"), *row, "left")
+    as_other = rows.select("slot", every("left_blocks").alias("i"), at("blocks").alias("j"), *row, F.lit(False).alias("left"))
+    registers_of = sketches.select("id", "registers")
+    involved = staged(
+        as_left.unionByName(as_other).join(registers_of, "id").groupBy(*_PLACE).applyInPandas(_involved(percent / 100), _BLOCK), "involved")
+    return staged(
+        involved.join(registers_of, "id").join(sets, "id").groupBy(*_PLACE).applyInPandas(_linked(percent), "a bigint, b bigint").distinct(),
+        "leftover-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         usable.withColumnRenamed("doc_id", "id").join(classes, [*same, "id"], "left_semi").dropDuplicates(["id"])
         .select("id", "n_shingles", "bands", "registers"), "classes")
 
-    buckets = sketches.select("id", F.explode("bands").alias("bucket"))
+    buckets = sketches.select("id", F.posexplode("bands").alias("band", "bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = staged(buckets.join(sizes, "bucket"), "buckets")
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
@@ -229,7 +281,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .mapInArrow(_sets(shingle_words), "id bigint, shingles binary").dropDuplicates(["id"]), "shingle-sets")
     links = _links(pairs, sketches, sets, percent)
     parts = components(links)
-    more = _links(_leftover_pairs(members, sketches, parts, percent / 100), sketches, sets, percent)
+    more = _leftover_links(members, sketches, sets, parts, percent)
     if not more.isEmpty():
         parts = components(parts.toDF("a", "b").unionByName(more))
 
