@@ -4,6 +4,8 @@ Jobs:
 
 * ``concatenate``  rebuild every joinable fragment set under ``output``
   (``sets/set_id=<id>/`` text, ``rejected/`` parquet with the line counts);
+* ``concatenate-logs``  the same from a folder of ``12_a.log``, ``12_b.log``
+  and ``12_c.log`` files in place of the tables;
 * ``report``       write the per-minute chat report table to ``output``.
 """
 
@@ -20,15 +22,16 @@ from linewise.sources import tables
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="linewise")
-    parser.add_argument("job", choices=["concatenate", "report"])
-    parser.add_argument("tables_dir", help="folder holding the parquet tables")
+    parser.add_argument("job", choices=["concatenate", "concatenate-logs", "report"])
+    parser.add_argument("tables_dir", help="folder holding the parquet tables, or the log files")
     parser.add_argument("output", help="output root (must not exist)")
     args = parser.parse_args(argv)
     own_session = spark is None
     if own_session:
         spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
-    if args.job == "concatenate":
-        result = fragments.concatenate_sets(tables.frag_lines(spark, args.tables_dir), args.output)
+    if args.job != "report":
+        read = tables.frag_lines if args.job == "concatenate" else fragments.read_named_fragments
+        result = fragments.concatenate_sets(read(spark, args.tables_dir), args.output)
         for row in result.rejected.groupBy("status").count().collect():
             print(f"rejected sets ({row['status']}): {row['count']}, listed under {args.output}/{fragments.REJECTED_FOLDER}")
     else:

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.joins import lookup_join
 
 FRAGMENTS = ("a", "b", "c")
 
@@ -56,9 +55,9 @@ def concat_aligned(frags: DataFrame, fragments: Sequence[str] = FRAGMENTS,
     inv = inventory(frags, fragments)
     good = inv.where(F.col("status") == OK).select("set_id")
     if skip_sets is not None:
-        good = lookup_join(good, skip_sets.select("set_id"), "set_id", "left_anti")
+        good = good.join(skip_sets.select("set_id"), "set_id", "left_anti")
     zipped = zip_by_position(frags, fragments)
-    rebuilt = lookup_join(zipped, good, "set_id", "left_semi").select(
+    rebuilt = zipped.join(good, "set_id", "left_semi").select(
         "set_id", "pos", F.concat(*[F.col(f"{f}_line") for f in fragments]).alias("line")
     )
     return rebuilt, good, inv.where(F.col("status") != OK)

@@ -19,10 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import irc
-from linewise.operators.joins import lookup_join, lookup_side
-
-# Longest channel list matched by substring (every line is tested against each).
-MAX_SUBSTRING_CHANNELS = 1_000
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -51,19 +47,19 @@ def vocabulary_tokens(lines: DataFrame, vocabulary: DataFrame, text: str = "line
     keeps one row per token whatever the number of equal entries.
     """
     tokens = explode_tokens(lines, text, keep)
-    matched = lookup_join(tokens, vocabulary.select("token"), "token", "left_semi")
+    matched = tokens.join(vocabulary.select("token"), "token", "left_semi")
     return matched.distinct()
 
 
-def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts")) -> DataFrame:
-    """Well-formed message lines with author, channel and body, once per line_id."""
-    parsed = lines.where(irc.is_message("line")).select(
-        *keep,
-        irc.message_author("line").alias("author"),
-        irc.message_channel("line").alias("channel"),
-        irc.message_body("line").alias("body"),
-    )
-    return parsed.distinct()
+def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts"),
+                   parts: Sequence[str] = ("author", "channel", "body")) -> DataFrame:
+    """Well-formed message lines with the wanted ``parts``, once per line_id.
+
+    Copies are removed by a shuffle of all selected columns, so ask for the
+    body only where it is needed.
+    """
+    rule = {"author": irc.message_author, "channel": irc.message_channel, "body": irc.message_body}
+    return lines.where(irc.is_message("line")).select(*keep, *(rule[p]("line").alias(p) for p in parts)).distinct()
 
 
 def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] = ("line_id", "ts", "line"),
@@ -71,25 +67,20 @@ def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] =
     """Lines tagged with every listed channel they match, once per (line_id, channel).
 
     ``contains`` matches 'PRIVMSG #' + channel anywhere in the line (so a
-    prefix channel and quoted text match too). It tests every line against
-    every channel, so it needs a short list (the followed channels, at most
-    ten), which is broadcast; a list longer than ``MAX_SUBSTRING_CHANNELS``
-    is refused. ``exact`` compares the parsed channel of a well-formed
-    message: an equi-join, broadcast when the list is small, shuffled
-    otherwise, so it suits any number of channels.
+    prefix channel and quoted text match too). The text after each marker is
+    cut to every length that a listed channel has, and the pieces are looked
+    up by equality, so any number of channels can be matched. ``exact``
+    compares the parsed channel of a well-formed message.
     """
     chans = channels.select(F.col("channel").alias("_channel")).distinct()
     if match == "contains":
-        side, broadcast = lookup_side(chans, MAX_SUBSTRING_CHANNELS)
-        if not broadcast:
-            raise ValueError("substring channel matching needs at most "
-                             f"{MAX_SUBSTRING_CHANNELS} channels; use match='exact' for longer lists")
         base = lines.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)))
-        joined = base.join(side, irc.contains_channel(F.col("line"), F.col("_channel")))
+        lengths = F.broadcast(chans.agg(F.collect_set(F.length("_channel")).alias("_lengths")))  # one row
+        after = F.slice(F.split("line", irc.CHANNEL_MARKER, -1), 2, 1 << 30)
+        names = F.flatten(F.transform(after, lambda t: F.transform("_lengths", lambda n: F.substring(t, F.lit(1), n))))
+        joined = base.crossJoin(lengths).withColumn("_channel", F.explode(F.array_distinct(names))).join(chans, "_channel")
     elif match == "exact":
-        base = lines.where(irc.is_message("line")).withColumn("_parsed", irc.message_channel("line"))
-        joined = lookup_join(base, chans.withColumnRenamed("_channel", "_parsed"), "_parsed").withColumn(
-            "_channel", F.col("_parsed"))
+        joined = lines.where(irc.is_message("line")).withColumn("_channel", irc.message_channel("line")).join(chans, "_channel")
     else:
         raise ValueError(f"unknown match mode: {match}")
     tagged = joined.select(*keep, F.col("_channel").alias("channel"))
@@ -97,14 +88,15 @@ def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] =
     return tagged.distinct() if distinct else tagged
 
 
-def loose_authors(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split channel-matched lines by the lenient author rule.
+def loose_authors(lines: DataFrame, channels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of the listed channels (substring rule) with their author by the lenient rule.
 
-    Returns ``(authored, malformed)``: the lines with their author, and the
+    Returns ``(authored, malformed)``: (line_id, ts, author, channel), and the
     matched lines whose author cannot be taken (no '!' after the first ':'),
-    kept aside with their line_id and channel instead of failing the job.
+    kept aside with their line_id and channel instead of failing the job. The
+    author is taken before copies are removed, so no line text is shuffled.
     """
     ok = irc.loose_author_ok("line")
-    authored = matched.where(ok).withColumn("author", irc.loose_author("line"))
-    malformed = matched.where(~ok).select("line_id", "channel", "line")
-    return authored, malformed
+    authored = match_channels(lines.where(ok).withColumn("author", irc.loose_author("line")), channels, ("line_id", "ts", "author"))
+    malformed = match_channels(lines.where(~ok), channels, ("line_id", "line"))
+    return authored, malformed.select("line_id", "channel", "line")

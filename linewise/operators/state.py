@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from linewise.operators.joins import lookup_join
 from linewise.sources.shipping import ship_package
 from linewise.operators.windows import SLIDE_SECONDS, shift
 
@@ -33,7 +32,7 @@ def _with_seed(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | None)
     if seeds is None:
         return counts.withColumn("_seed", F.lit(0).cast("long"))
     s = seeds.select(*keys, F.col("seed").cast("long").alias("_seed"))
-    return lookup_join(counts, s, list(keys), "left").withColumn("_seed", F.coalesce("_seed", F.lit(0).cast("long")))
+    return counts.join(s, list(keys), "left").withColumn("_seed", F.coalesce("_seed", F.lit(0).cast("long")))
 
 
 def running_total(counts: DataFrame, keys: Sequence[str], n: str = "n", order: str = "window_end",

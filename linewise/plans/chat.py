@@ -14,7 +14,7 @@ from linewise.operators import chat as C
 from linewise.operators.ranking import TOP_COUNT, rank_within, top_overall
 from linewise.operators.windows import assign_windows, missed_windows
 from linewise.plans import lookups
-from linewise.sources import tables
+from linewise.sources import tables, workdirs
 
 # Channel used by the single-channel line filters.
 DEFAULT_CHANNEL = "vantorelle"
@@ -129,11 +129,12 @@ def followed_authors(spark: SparkSession, tables_dir: str, match: str = "contain
     ``exact``: parsed channel equality and parsed author.
     """
     lines = tables.chat_lines(spark, tables_dir, "line_id", "ts", "line")
-    matched = C.match_channels(lines, _followed(spark, tables_dir), ("line_id", "ts", "line"), match)
+    followed = _followed(spark, tables_dir)
     if match == "exact":
-        authored = matched.withColumn("author", irc.message_author("line"))
-        return authored, authored.limit(0).select("line_id", "channel", "line")
-    return C.loose_authors(matched)
+        named = lines.withColumn("author", irc.message_author("line"))
+        none = spark.createDataFrame([], "line_id bigint, channel string, line string")
+        return C.match_channels(named, followed, ("line_id", "ts", "author"), match), none
+    return C.loose_authors(lines, followed)
 
 
 def author_counts_with_rejects(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -143,19 +144,25 @@ def author_counts_with_rejects(spark: SparkSession, tables_dir: str) -> tuple[Da
     return counts, malformed
 
 
-def author_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages per author in each followed channel over the whole log."""
-    return author_counts_with_rejects(spark, tables_dir)[0]
+def author_counts(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Messages per author in each followed channel over the whole log.
+
+    Matched lines without an author are written to ``rejects`` (by default a
+    new table in the checkpoint folder).
+    """
+    counts, malformed = author_counts_with_rejects(spark, tables_dir)
+    malformed.write.parquet(rejects or workdirs.fresh_dir(spark, "author_counts-rejects"))
+    return counts
 
 
 def top_authors_overall(spark: SparkSession, tables_dir: str, k: int = TOP_COUNT) -> DataFrame:
     """Per followed channel, the k authors with most messages: (channel, rnk, author, messages)."""
-    ranked = rank_within(author_counts(spark, tables_dir), ["channel"], "messages", ["author"], k)
+    ranked = rank_within(author_counts_with_rejects(spark, tables_dir)[0], ["channel"], "messages", ["author"], k)
     return ranked.select("channel", "rnk", "author", "messages")
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"))
+    return C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"))
 
 
 def distinct_authors_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +270,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.chat_lines(spark, tables_dir, "line_id", "ts", "received_at", "line").where(
         F.col("ts").isNotNull()
     )
-    msgs = C.parse_messages(lines, ("line_id", "ts", "received_at"))
+    msgs = C.parse_messages(lines, ("line_id", "ts", "received_at"), ("channel",))
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     staged = msgs.select("channel", delay.alias("delay"), missed_windows("ts", "received_at").alias("missed"))
     return staged.groupBy("channel").agg(

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import align
-from linewise.operators.joins import lookup_join
 from linewise.sources import tables, text_files, workdirs
 
 # Default number of output tasks per written job is left to Spark
@@ -86,7 +85,10 @@ def concatenate_new_sets_of(frags: DataFrame, output_root: str) -> Concatenation
         _ordered_for_write(rebuilt), sets_path, ["set_id"], mode="overwrite", partitionOverwriteMode="dynamic"
     )
     todo.write.mode("append").parquet(done_path)
-    rejected.write.mode("append").parquet(os.path.join(output_root, REJECTED_FOLDER))
+    rejected_path = os.path.join(output_root, REJECTED_FOLDER)
+    if workdirs.path_exists(spark, rejected_path):
+        rejected = rejected.join(spark.read.parquet(rejected_path).select("set_id"), "set_id", "left_anti")
+    rejected.write.mode("append").parquet(rejected_path)
     return Concatenation(output_root, read_sets(spark, sets_path), rejected)
 
 
@@ -94,7 +96,7 @@ def rebalance_sets(frags: DataFrame, files: int = 2) -> DataFrame:
     """Rebuilt rows with ``file_no``: each set cut into ``files`` line ranges of near-equal size."""
     rebuilt, _, _ = align.concat_aligned(frags)
     sizes = align.inventory(frags).where(F.col("status") == align.OK).select("set_id", F.col("n_a").alias("_n"))
-    sized = lookup_join(rebuilt, sizes, "set_id")
+    sized = rebuilt.join(sizes, "set_id")
     per_file = F.ceil(F.col("_n") / F.lit(files))
     return sized.select("set_id", "pos", "line", F.floor(F.col("pos") / per_file).cast("int").alias("file_no"))
 
@@ -133,7 +135,7 @@ def parse_records(rebuilt: DataFrame) -> tuple[DataFrame, DataFrame]:
         g = [F.regexp_extract(t, DATE_PATTERN, j).try_cast("int") for j in range(1, 7)]
         return F.when(
             t.rlike(DATE_PATTERN),
-            F.try_make_timestamp_ntz(g[2], g[1], g[0], g[3], g[4], g[5]),
+            F.try_make_timestamp_ntz(g[2], g[1], g[0], g[3], g[4], F.when(g[5] < 60, g[5])),
         )
 
     records = good.select(
@@ -209,8 +211,12 @@ def concatenate_parts(spark: SparkSession, tables_dir: str, output_root: str | N
 
 def concatenate_parts_partitioned(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """All joinable sets in one run, one folder partitioned by set_id; read back in line order."""
-    root = output_root or workdirs.fresh_dir(spark, "concatenate_parts_partitioned")
-    return concatenate_sets(tables.frag_lines(spark, tables_dir), root).rebuilt
+    return concatenate_parts(spark, tables_dir, output_root)
+
+
+def concatenate_log_files(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
+    """Rebuild every joinable set of ``folder``'s files (``12_a.log``, ``12_b.log``, ``12_c.log``) under ``output_root``."""
+    return concatenate_sets(read_named_fragments(spark, folder), output_root).rebuilt
 
 
 def rebalance_concatenated(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
@@ -220,16 +226,20 @@ def rebalance_concatenated(spark: SparkSession, tables_dir: str, output_root: st
     return rows
 
 
-def parse_concatenated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilt lines parsed into typed records."""
+def parse_concatenated_records(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Rebuilt lines parsed into typed records.
+
+    Lines without exactly seven fields are written to ``rejects`` (by default
+    a new table in the checkpoint folder).
+    """
     rebuilt, _, _ = align.concat_aligned(tables.frag_lines(spark, tables_dir))
-    return parse_records(rebuilt)[0]
+    records, bad = parse_records(rebuilt)
+    bad.write.parquet(rejects or workdirs.fresh_dir(spark, "parse_concatenated_records-rejects"))
+    return records
 
 
-def fragment_files_roundtrip(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                             max_partition_bytes: str | None = None) -> DataFrame:
+def fragment_files_roundtrip(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write every fragment file as text and read it back with true line numbers."""
     root = output_root or workdirs.fresh_dir(spark, "fragment_files")
     write_fragment_files(tables.frag_lines(spark, tables_dir), root)
-    options = {"maxPartitionBytes": max_partition_bytes} if max_partition_bytes else {}
-    return read_fragment_files(spark, root, **options)
+    return read_fragment_files(spark, root)

@@ -31,7 +31,7 @@ from linewise.operators.state import FoldFn, alternating_step, keyed_fold as fol
 from linewise.operators.state import running_delta, running_total, window_change
 from linewise.operators.windows import SLIDE_SECONDS, panes_per_window, pane_start, shift, sliding_counts
 from linewise.plans import chat, lookups
-from linewise.sources import tables
+from linewise.sources import tables, workdirs
 
 CUMULATIVE = "cumulative"
 ALTERNATING = "alternating"
@@ -175,9 +175,15 @@ def top_authors_with_rejects(spark: SparkSession, tables_dir: str, metric: str =
     return _author_board(authored, metric, seeds), malformed
 
 
-def top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every minute and followed channel, the ten authors with the highest cumulative count."""
-    return top_authors_with_rejects(spark, tables_dir)[0]
+def top_authors(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every minute and followed channel, the ten authors with the highest cumulative count.
+
+    Matched lines without an author are written to ``rejects`` (by default a
+    new table in the checkpoint folder).
+    """
+    board, malformed = top_authors_with_rejects(spark, tables_dir)
+    malformed.write.parquet(rejects or workdirs.fresh_dir(spark, "top_authors-rejects"))
+    return board
 
 
 def top_authors_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +204,7 @@ def top_authors_exact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_authors_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every minute, the ten authors with the highest cumulative count in every channel."""
-    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"))
+    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"))
     return _author_board(msgs.select("line_id", "ts", "channel", "author"), CUMULATIVE)
 
 
@@ -206,7 +212,7 @@ def top_authors_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _channel_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"))
+    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"))
     return msgs.where(F.col("ts").isNotNull()).select("channel", "author", pane_start("ts").alias("_pane"))
 
 

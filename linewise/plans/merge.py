@@ -22,7 +22,7 @@ def merge_lines(batch: DataFrame, target: str) -> DataFrame:
     """Append the rows of ``batch`` whose line_id the target lacks; return the target."""
     spark = batch.sparkSession
     rows = batch.select("line_id", "ts", "received_at", "line").distinct().withColumn(
-        DAY, F.to_date(F.col("received_at"))
+        DAY, F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     )
     if path_exists(spark, target):
         days = [r[0] for r in rows.select(DAY).distinct().collect()]

@@ -24,10 +24,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.joins import lookup_join
+from linewise.sources.workdirs import fresh_dir
 
 BOM = "﻿"
 _BOM_BYTES = 3
+# Number of the task that wrote a file; from 100,000 on, names no longer sort like numbers.
+PART_NUMBER = r"part-(\d+)[^/]*$"
+# Endings of compressed files, whose size says nothing about a byte-order mark.
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str] | None = None,
@@ -36,17 +40,20 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
 
     ``pos`` is the 0-based line number within the file, exact at any split
     size. With ``number_by`` (partition columns), numbering instead runs on
-    across all files of a partition in file-name order, so a directory
-    written by several tasks reads back as one numbered input. Files must
-    not change while the job runs (they are scanned twice). ``strip_cr``
-    drops one carriage return ending a line, for files with CRLF endings.
+    across all files of a partition in the order of their part numbers, so a
+    directory written by several tasks reads back as one numbered input; a
+    partition column that no file has is null. The files are read once, when
+    this is called: the tagged lines are stored in the checkpoint folder, so
+    numbers stay right when the cluster changes size. ``strip_cr`` drops one
+    carriage return ending a line, for files with CRLF endings.
     """
     reader = spark.read.option("lineSep", "\n")
     for key, value in options.items():
         reader = reader.option(key, value)
     raw = reader.text(paths)
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in number_by or [] if c not in raw.columns})
     part_cols = [c for c in raw.columns if c != "value"]
-    tagged = raw.select(
+    scanned = raw.select(
         F.col("value").alias("line"),
         *part_cols,
         F.col("_metadata.file_path").alias("file"),
@@ -54,6 +61,9 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_id"),
     )
+    path = fresh_dir(spark, "tagged-lines")
+    scanned.write.parquet(path)
+    tagged = spark.read.schema(scanned.schema).parquet(path)
     group = list(number_by) if number_by else ["file"]
     splits = tagged.groupBy(*dict.fromkeys(group + ["file", "_split"])).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -61,7 +71,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         F.sum(F.octet_length("line") + 1).alias("_bytes"),
         F.first("_size").alias("_size"),
     )
-    in_group = Window.partitionBy(*group).orderBy("file", "_split")
+    in_group = Window.partitionBy(*group).orderBy(F.regexp_extract("file", PART_NUMBER, 1).try_cast("long"), "file", "_split")
     whole_file = Window.partitionBy("file")
     offsets = splits.select(
         "file", "_split", "_first_id",
@@ -71,11 +81,11 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         (F.col("_size") - F.sum("_bytes").over(whole_file)).alias("_spare"),
         F.min("_split").over(whole_file).alias("_file_start"),
     )
-    numbered = lookup_join(tagged, offsets, ["file", "_split"], "inner")
+    numbered = tagged.join(offsets, ["file", "_split"], "inner")
     within_file = F.col("_id") - F.col("_first_id")
     pos = (F.col("_offset") + within_file).cast("long")
     first_of_file = (F.col("_split") == F.col("_file_start")) & (within_file == 0)
-    line = F.when(first_of_file & (F.col("_spare") >= _BOM_BYTES - 1), F.concat(F.lit(BOM), F.col("line"))).otherwise(
+    line = F.when(first_of_file & ~F.col("file").rlike(COMPRESSED) & (F.col("_spare") >= _BOM_BYTES - 1), F.concat(F.lit(BOM), F.col("line"))).otherwise(
         F.col("line")
     )
     if strip_cr:
@@ -84,14 +94,14 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
 
 
 def checked_lines(line: str | Column = "line") -> Column:
-    """The line, or a job failure when it is null or holds a line break.
+    """The line, or a job failure when it is null or holds a newline.
 
-    A text sink writes a null as a blank line and lets an embedded line break
+    A text sink writes a null as a blank line and lets an embedded newline
     split a row, so either would silently change the data.
     """
     c = F.col(line) if isinstance(line, str) else line
-    bad = c.isNull() | F.contains(c, F.lit("\n")) | F.contains(c, F.lit("\r"))
-    return F.when(bad, F.raise_error(F.lit("refusing to write a null line or one with a line break"))).otherwise(c)
+    bad = c.isNull() | F.contains(c, F.lit("\n"))
+    return F.when(bad, F.raise_error(F.lit("refusing to write a null line or one with a newline"))).otherwise(c)
 
 
 def write_text(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists",

@@ -26,16 +26,17 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.functions import irc
 from linewise.operators.chat import match_channels
-from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.operators.windows import SLIDE_SECONDS
+from linewise.streaming.ingest import not_landed
 from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
@@ -51,7 +52,7 @@ BatchFn = Callable[[DataFrame], DataFrame]
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(line_id, ts, received_at, idx, token) for each vocabulary token (stream-static semi join)."""
     toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    return lookup_join(toks, vocabulary.select("token"), "token", "left_semi")
+    return toks.join(vocabulary.select("token"), "token", "left_semi")
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
@@ -69,9 +70,7 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
     """Lines of followed channels (substring rule) whose author cannot be taken, with line_id."""
     lines = stream.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)) & ~irc.loose_author_ok("line"))
     tagged = match_channels(lines, followed, ("line_id", "received_at", "line"), "contains", distinct=False)
-    return tagged.select("line_id", "received_at", "channel", "line").dropDuplicatesWithinWatermark(
-        ["line_id", "channel"]
-    )
+    return tagged.select("line_id", "received_at", "channel", "line")
 
 
 def message_items(lines: DataFrame) -> DataFrame:
@@ -138,20 +137,29 @@ def channel_activity_rows(batch: DataFrame) -> DataFrame:
 
 
 def idempotent_writer(table: str, finish: BatchFn | None = None):
-    """foreachBatch function writing each batch's rows to ``table/batch_id=<id>`` (overwrite)."""
+    """foreachBatch function writing each batch's rows to ``table/batch_id=<id>`` (overwrite).
+
+    The batch is kept while it is written, so that its state is updated once
+    however often ``finish`` reads it. A batch without rows writes nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
-        rows.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if not kept.isEmpty():
+            rows = finish(kept) if finish else kept
+            rows.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        kept.unpersist()
 
     return write
 
 
 def start(df: DataFrame, table: str, checkpoint: str, finish: BatchFn | None = None,
-          available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start writing ``df`` to ``table`` through the idempotent per-batch writer."""
+          available_now: bool = True, name: str | None = None,
+          write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start writing ``df`` to ``table`` through ``write``, by default the idempotent per-batch writer."""
+    ensure_state_store(df.sparkSession)
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        idempotent_writer(table, finish)
+        write or idempotent_writer(table, finish)
     )
     if name:
         writer = writer.queryName(name)
@@ -211,9 +219,12 @@ def malformed_lines_query(stream: DataFrame, followed: DataFrame, table: str, ch
 
     Runs next to :func:`author_board_query` on the same stream, with its own checkpoint.
     """
-    keyed = stream.withWatermark("received_at", "1 hour")
-    rows = malformed_followed_lines(keyed, followed)
-    return start(rows, table, checkpoint, **kw)
+    put = idempotent_writer(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        put(not_landed(batch.distinct(), table, batch_id, ["line_id", "channel"]), batch_id)
+
+    return start(malformed_followed_lines(stream, followed), table, checkpoint, write=write, **kw)
 
 
 def channel_activity_query(stream: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -227,7 +238,7 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
     ensure_state_store(stream.sparkSession)
     lines = timestamped_lines(stream)
     toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    emo = lookup_join(toks, vocabulary.select("token"), "token", "left_semi").select(
+    emo = toks.join(vocabulary.select("token"), "token", "left_semi").select(
         "line_id", "ts", "received_at", F.lit("emoticons").alias("board"), F.col("idx").alias("part"),
         F.lit(None).cast("string").alias("channel"), F.col("token").alias("key"),
     )

@@ -3,9 +3,10 @@
 Each micro-batch of distinct lines is split in two: well-formed messages
 (author, channel and body parsed out) and everything else, labelled with
 its protocol command. Both are written per batch id with overwrite, so a
-replayed batch replaces its own output; de-duplication by ``line_id`` keeps
-state only within the watermark on ``received_at`` (a re-delivered row
-repeats whole, so a copy carries the same ``received_at`` as its original).
+replayed batch replaces its own output. Copies are removed within the batch
+and against what other batches have landed for the same times of arrival (a
+re-delivered row repeats whole, so a copy carries the same ``received_at``).
+A line counts however late it lands, and the query keeps no state.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from linewise.functions import irc
+from linewise.sources.workdirs import path_exists
 
 MESSAGES = "messages"
 QUARANTINE = "quarantine"
-# How long a line_id is remembered after its arrival.
-REDELIVERY_HORIZON = "1 hour"
 
 MESSAGE_SCHEMA = (
     "line_id bigint, ts timestamp, received_at timestamp, author string, channel string, body string"
@@ -44,18 +46,27 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, quarantined
 
 
+def not_landed(rows: DataFrame, table: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """``rows`` without those that another batch has already written to ``table``."""
+    spark = rows.sparkSession
+    arrived = rows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    if arrived[0] is None or not path_exists(spark, table):
+        return rows
+    landed = spark.read.schema(StructType(rows.schema.fields).add("batch_id", "long")).parquet(table).where(
+        (F.col("batch_id") != batch_id) & F.col("received_at").between(arrived[0], arrived[1]))
+    return rows.join(landed.select(*keys), keys, "left_anti")
+
+
 def ingest_query(stream: DataFrame, output_root: str, checkpoint: str, available_now: bool = True,
                  trigger: str = "2 seconds") -> StreamingQuery:
     """Start landing ``stream`` into ``<root>/messages`` and ``<root>/quarantine``."""
-    distinct = stream.withWatermark("received_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["line_id"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        messages, quarantined = split_batch(kept)
-        messages.write.mode("overwrite").parquet(os.path.join(output_root, MESSAGES, f"batch_id={batch_id}"))
-        quarantined.write.mode("overwrite").parquet(os.path.join(output_root, QUARANTINE, f"batch_id={batch_id}"))
+        kept = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        for name, rows in zip((MESSAGES, QUARANTINE), split_batch(kept), strict=True):
+            table = os.path.join(output_root, name)
+            not_landed(rows, table, batch_id, ["line_id"]).write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
         kept.unpersist()
 
-    writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

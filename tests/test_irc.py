@@ -53,8 +53,7 @@ def test_pattern_like_entries_match_literally(spark):
 
 def test_channel_match_contains_and_exact(spark):
     chans = spark.createDataFrame([("news",)], "channel string")
-    contains = C.match_channels(_lines(spark), chans, ("line_id", "line"), "contains")
-    authored, malformed = C.loose_authors(contains)
+    authored, malformed = C.loose_authors(_lines(spark), chans)
     got = {}
     for r in authored.collect():
         got[r.author] = got.get(r.author, 0) + 1

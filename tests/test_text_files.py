@@ -1,12 +1,23 @@
 """Text files read back with true line numbers, at any split size."""
 
+import gzip
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from linewise.sources import text_files
 
 
+@contextmanager
+def settings(spark, values):
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    yield
+    for key in values:
+        spark.conf.unset(key)
+
+
 def _write(path, data: bytes):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "wb") as fh:
@@ -21,9 +32,10 @@ def test_line_numbers_bom_blank_and_cr(spark, scratch, split):
     lines_b = [f"row {i} " + "y" * (i % 50) for i in range(200)]
     _write(os.path.join(scratch, "in", "k=b", "f.txt"), "\n".join(lines_b).encode("utf-8"))  # no final newline
     _write(os.path.join(scratch, "in", "k=c", "empty.txt"), b"")
-    df = text_files.read_lines(spark, os.path.join(scratch, "in"), maxPartitionBytes=split, openCostInBytes="1")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": "1"}):
+        rows = text_files.read_lines(spark, os.path.join(scratch, "in")).collect()
     got = {}
-    for r in df.collect():
+    for r in rows:
         got.setdefault(r.k, []).append((r.pos, r.line))
     assert sorted(got["a"]) == list(enumerate(lines_a))
     assert sorted(got["b"]) == list(enumerate(lines_b))
@@ -37,6 +49,28 @@ def test_numbering_across_files_of_a_partition(spark, scratch):
     assert sorted((r.pos, r.line) for r in df.collect()) == [(0, "a"), (1, "b"), (2, "c")]
 
 
+def test_no_line_is_lost_when_the_split_layout_changes_before_the_read(spark, scratch):
+    for k in range(4):
+        _write(os.path.join(scratch, "in", f"{k}.txt"), b"".join(b"%d-%d\n" % (k, i) for i in range(100)))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        df = text_files.read_lines(spark, os.path.join(scratch, "in"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "64", "spark.sql.files.openCostInBytes": "1"}):
+        assert sorted(r.line for r in df.collect()) == sorted(f"{k}-{i}" for k in range(4) for i in range(100))
+        assert all(r.line.endswith(f"-{r.pos}") for r in df.collect())
+
+
+def test_small_gzip_file_gets_no_byte_order_mark(spark, scratch):
+    _write(os.path.join(scratch, "in", "a.txt.gz"), gzip.compress(b"x\ny\n"))
+    assert sorted((r.pos, r.line) for r in text_files.read_lines(spark, os.path.join(scratch, "in")).collect()) == [(0, "x"), (1, "y")]
+
+
+def test_part_files_are_numbered_by_number(spark, scratch):
+    _write(os.path.join(scratch, "in", "s=1", "part-99999-x.txt"), b"a\n")
+    _write(os.path.join(scratch, "in", "s=1", "part-100000-x.txt"), b"b\n")
+    df = text_files.read_lines(spark, os.path.join(scratch, "in"), number_by=["s"])
+    assert sorted((r.pos, r.line) for r in df.collect()) == [(0, "a"), (1, "b")]
+
+
 def test_write_refuses_null_and_line_breaks(spark, scratch):
     bad = spark.createDataFrame([("ok",), ("two\nlines",)], "line string")
     with pytest.raises(Exception):
@@ -44,8 +78,8 @@ def test_write_refuses_null_and_line_breaks(spark, scratch):
     nulls = spark.createDataFrame([("ok",), (None,)], "line string")
     with pytest.raises(Exception):
         text_files.write_text(nulls, os.path.join(scratch, "out2"))
-    good = spark.createDataFrame([("ok",)], "line string")
+    good = spark.createDataFrame([("ok\r",)], "line string")
     text_files.write_text(good, os.path.join(scratch, "out3"))
     with pytest.raises(Exception):
         text_files.write_text(good, os.path.join(scratch, "out3"))
-    assert [r.line for r in text_files.read_lines(spark, os.path.join(scratch, "out3")).collect()] == ["ok"]
+    assert [r.line for r in text_files.read_lines(spark, os.path.join(scratch, "out3")).collect()] == ["ok\r"]
