@@ -40,7 +40,7 @@ def _codes(texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.nd
     codes = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int32)
     for k in range(ORDER):
         codes = codes * SYMBOLS + symbols[k : k + len(codes)]
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     begin = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
     own = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
     return codes[own], np.cumsum([0, *sizes])
@@ -96,7 +96,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     Returns doc_id, n_tokens, target_loss, background_loss, score.
     """
     with_package(docs)
-    wanted = target.select(F.col("doc_id").alias("target_id")).distinct()
+    # The same join at every size: targets are a share of all documents and soon too many to broadcast.
+    wanted = target.select(F.col("doc_id").alias("target_id")).distinct().hint("merge")
     flagged = docs.join(wanted, F.col("doc_id") == F.col("target_id"), "left").select("text", F.col("target_id").isNotNull().cast("int").alias("target"))
     by_byte = _counts(docs.select("text", F.lit(0).alias("target")), _LOWER, 256, 1)[0]
     symbol_of = np.zeros(256, np.uint8)

@@ -47,6 +47,7 @@ def test_documents_like_the_target_score_lower(spark):
     assert scores[500] is None and scores[501] is None
     assert {r.n_tokens for r in found if r.doc_id == 502} == {140_000}
     assert cross_entropy_difference(docs.limit(0), docs).count() == 0
+    assert cross_entropy_difference(docs, docs).count() == cross_entropy_difference(docs, docs.limit(0)).count() == len(rows)
 
 
 def test_every_participant_is_the_assistant_once(spark):
