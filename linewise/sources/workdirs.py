@@ -1,8 +1,8 @@
 """Where jobs put their outputs and checkpoints when the caller names no path.
 
 Output roots live under the folder the session names in
-``spark.checkpoint.dir`` (a shared file system on a cluster). Only when a
-session has none (a local run) is a fresh local folder created and set.
+``spark.checkpoint.dir`` (a shared file system on a cluster). Only for a local run without one is a
+fresh local folder created and set; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc is None or not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="linewise-")
         if sc is not None:
             sc.setCheckpointDir(root)
