@@ -1,8 +1,4 @@
-"""Token ids of texts under a byte-level BPE vocabulary, cached by word.
-
-No token of such a vocabulary spans a space after a printing character, so a
-text can be cut there and each piece encoded on its own.
-"""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -11,35 +7,37 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1_000_000
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
+# Long runs of what the pattern's \s stands for; it gives up on about a million such characters in a row.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+GAP_TEXT = 100_000  # only longer texts are searched for such runs
 
 
-class Encoder(dict):
-    """Maps a word to the little-endian 32-bit ids of a space and that word."""
+class Encoder:
+    """Turns texts into little-endian 32-bit ids."""
 
     def __init__(self, folder: str):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _plain(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.coding.encode_ordinary(text))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._plain(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, four bytes each."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        first, *words = _SPACE_AFTER_WORD.split(text) if _SPACE_AFTER_SPACE.search(text) or text[:1] == " " else text.split(" ")
-        return self._plain(first) + b"".join(map(self.__getitem__, words))
+        """The ids of ``text``, four bytes each.
+
+        Long gaps are encoded apart, which gives the same ids; a gap's last
+        character belongs to what follows it.
+        """
+        ids, done = [], 0
+        for gap in _LONG_GAP.finditer(text) if len(text) > GAP_TEXT else ():
+            end = gap.end() if gap.end() == len(text) else gap.end() - 1
+            ids += self.coding.encode_ordinary(text[done : gap.start()])
+            ids += self.coding._encode_single_piece(text[gap.start() : end])
+            done = end
+        ids += self.coding.encode_ordinary(text[done:])
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

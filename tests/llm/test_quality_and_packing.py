@@ -50,10 +50,11 @@ def reference():
     return found
 
 
-def test_cached_ids_equal_those_of_the_whole_text(reference):
-    texts = ["", " ", "  ", " a", "a ", "a  b", "a \n b", "a\n b", "a\n \nb", "a\t  b ", "it's  we'll", "é  ü  x", "a\x1c b\x85 c", "<|endoftext|> x", "x" * 3000]
+def test_ids_equal_those_of_the_tokenizers_library(reference):
+    texts = ["", " ", "  ", " a", "a ", "a  b", "a \n b", "a\n b", "a\n \nb", "a\t  b ", "it's  we'll", "é  ü  x", "a\x1c b\x85 c", "<|endoftext|> x", "x" * 3000,
+             "a" + "\n" * 1_000_000 + " b  c", "x " + " " * 1_500_000]
     for text in texts:
-        assert np.frombuffer(encoder(os.environ["TOKENIZER_DIR"]).encode(text), "<i4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(encoder(os.environ["TOKENIZER_DIR"]).encode(text), "<i4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text[:40])
 
 
 def test_sequences_give_back_every_document(spark, data_root, reference):
