@@ -18,9 +18,33 @@ BAD_ELEMENT = "bad_element"
 OK = "ok"
 
 
+# All up to the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parsed(json_col: str | Column) -> Column:
+    """The document as a VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops at the end of the first value. Text after it is caught by
+    parsing the document inside an object and inside an array: no such text
+    can be ignored in both. A document that repeats a key counts as malformed
+    unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    c = F.col(json_col) if isinstance(json_col, str) else json_col
+    inside = lambda start, end: F.try_parse_json(F.concat(F.lit(start), c, F.lit(end)))
+    return F.when(inside("[", "]").isNotNull(), F.try_variant_get(inside('{"doc":', "}"), "$.doc", "variant"))
+
+
+def written_values(json_col: str | Column, field: str, required: tuple[str, ...]) -> Column:
+    """For each object of the array ``field``, its nested value ``required`` as text, numbers just as written."""
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.try_parse_json(c)
+    kind = "STRING"
+    for name in reversed(required):
+        kind = f"STRUCT<{name}: {kind}>"
+    values = F.from_json(F.regexp_replace(c, _NEXT_NUMBER, '$1"$2"'), f"{field} ARRAY<{kind}>")[field]
+    for name in required:
+        values = values[name]
+    return values
 
 
 def array_field(doc: Column, field: str) -> Column:
@@ -62,8 +86,8 @@ def document_status(doc: Column, field: str, required: tuple[str, ...]) -> Colum
     )
 
 
-def value_text(v: Column) -> Column:
-    """A JSON value as text: a string's own text, a number or boolean as JSON text,
+def value_text(v: Column, written: Column) -> Column:
+    """A JSON value as text: a string's own text, a number or boolean as ``written``,
     JSON null as 'null', an object or array as ''."""
     kind = F.schema_of_variant(v)
     return (
@@ -71,7 +95,7 @@ def value_text(v: Column) -> Column:
         .when(F.is_variant_null(v), F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
+        .otherwise(written)
     )
 
 

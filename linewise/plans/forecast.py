@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from linewise.operators.ranking import top_overall
 from linewise.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, shift, sliding_counts
 from linewise.plans import chat
-from linewise.sources import tables
+from linewise.sources import tables, workdirs
 
 SERIES = 20
 TRAIN_SHARE = 2.0 / 3.0
@@ -117,7 +117,11 @@ def forecast_of(lines: DataFrame, emoticons: DataFrame, k: int = SERIES) -> Data
         shift(pane_start(F.min("ts")), SLIDE_SECONDS).alias("first_end"),
         shift(pane_start(F.max("ts")), WINDOW_SECONDS).alias("last_end"),
     ).first()
-    feats = with_features(series_of(windows, top_tokens, first_end, last_end))
+    # A few emoticons by minute: stored, so that the fits don't read the chat log again.
+    series = series_of(windows, top_tokens, first_end, last_end)
+    path = workdirs.fresh_dir(lines.sparkSession, "forecast-series")
+    series.write.parquet(path)
+    feats = with_features(lines.sparkSession.read.schema(series.schema).parquet(path))
     n_ends = feats.agg(F.max("_i")).first()[0]
     cut = int((n_ends + 1) * TRAIN_SHARE)
     train = feats.where(F.col("_i") < cut)

@@ -215,8 +215,11 @@ def concatenate_parts_partitioned(spark: SparkSession, tables_dir: str, output_r
 
 
 def concatenate_log_files(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
-    """Rebuild every joinable set of ``folder``'s files (``12_a.log``, ``12_b.log``, ``12_c.log``) under ``output_root``."""
-    return concatenate_sets(read_named_fragments(spark, folder), output_root).rebuilt
+    """Rebuild every joinable set of ``folder``'s files (``12_a.log``, ``12_b.log``, ``12_c.log``) under ``output_root``.
+
+    Lines end at a newline only; a carriage return is part of its line.
+    """
+    return concatenate_sets(read_named_fragments(spark, folder, strip_cr=False), output_root).rebuilt
 
 
 def rebalance_concatenated(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:

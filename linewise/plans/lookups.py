@@ -12,7 +12,7 @@ it is never compiled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import json_docs as J
@@ -28,9 +28,10 @@ SEED_BOARDS = ("top_emoticons", "rising_emoticons", "top_authors")
 
 
 def _judged(docs: DataFrame, field: str, requires: tuple[str, ...]) -> DataFrame:
-    parsed = docs.select("doc_id", "fetched_at", J.parsed("json").alias("_doc"))
+    parsed = docs.select(
+        "doc_id", "fetched_at", J.parsed("json").alias("_doc"), J.written_values("json", field, requires).alias("_written"))
     return parsed.select(
-        "doc_id", "fetched_at", "_doc",
+        "doc_id", "fetched_at", "_doc", "_written",
         J.document_status(F.col("_doc"), field, requires).alias("status"),
     )
 
@@ -46,12 +47,18 @@ def lookup_document_errors_of(emote_docs: DataFrame, listing_docs: DataFrame) ->
     )
 
 
+def _with_written(field: str) -> Column:
+    """The document's array elements, each beside its value as written."""
+    pair = lambda e, i: F.struct(e.alias("elem"), F.get("_written", i).alias("written"))
+    return F.transform(J.array_field(F.col("_doc"), field), pair)
+
+
 def _elements(docs: DataFrame, field: str, requires: tuple[str, ...]) -> DataFrame:
     usable = _judged(docs, field, requires).where(F.col("status") == J.OK)
     return usable.select(
         "doc_id", "fetched_at",
-        F.posexplode(J.array_field(F.col("_doc"), field)).alias("idx", "_elem"),
-    )
+        F.posexplode(_with_written(field)).alias("idx", "_pair"),
+    ).select("doc_id", "fetched_at", "idx", F.col("_pair.elem").alias("_elem"), F.col("_pair.written").alias("_written"))
 
 
 def emoticon_vocabulary_of(emote_docs: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def emoticon_vocabulary_of(emote_docs: DataFrame) -> DataFrame:
     elems = _elements(emote_docs, EMOTICON_FIELD, EMOTICON_REQUIRES)
     return elems.select(
         "doc_id", "fetched_at", F.col("idx").cast("int").alias("idx"),
-        J.value_text(F.try_variant_get("_elem", "$.regex", "variant")).alias("value"),
+        J.value_text(F.try_variant_get("_elem", "$.regex", "variant"), F.col("_written")).alias("value"),
     )
 
 
@@ -68,7 +75,7 @@ def listed_channels_of(listing_docs: DataFrame) -> DataFrame:
     elems = _elements(listing_docs, STREAMS_FIELD, STREAMS_REQUIRES)
     return elems.select(
         "doc_id", "fetched_at", F.col("idx").cast("int").alias("idx"),
-        J.value_text(F.try_variant_get("_elem", "$.channel.name", "variant")).alias("name"),
+        J.value_text(F.try_variant_get("_elem", "$.channel.name", "variant"), F.col("_written")).alias("name"),
         J.integer_value(F.try_variant_get("_elem", "$.viewers", "variant")).alias("viewers"),
     )
 
@@ -82,10 +89,10 @@ def top_channels_of(listing_docs: DataFrame, k: int = TOP_COUNT) -> DataFrame:
     """
     usable = _judged(listing_docs, STREAMS_FIELD, STREAMS_REQUIRES).where(F.col("status") == J.OK)
     streams = F.transform(
-        J.array_field(F.col("_doc"), STREAMS_FIELD),
-        lambda e: F.struct(
-            J.integer_value(F.try_variant_get(e, "$.viewers", "variant")).alias("viewers"),
-            J.value_text(F.try_variant_get(e, "$.channel.name", "variant")).alias("channel"),
+        _with_written(STREAMS_FIELD),
+        lambda p: F.struct(
+            J.integer_value(F.try_variant_get(p["elem"], "$.viewers", "variant")).alias("viewers"),
+            J.value_text(F.try_variant_get(p["elem"], "$.channel.name", "variant"), p["written"]).alias("channel"),
         ),
     )
     ranked = F.slice(

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 CHAT_LINES = "chat_lines"
+RELAY_LINES = "relay_lines"  # the same layout, landed by a second receiver with ids of its own
 FRAG_LINES = "frag_lines"
 EMOTE_SETS = "emote_sets"
 STREAM_LISTINGS = "stream_listings"

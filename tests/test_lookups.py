@@ -76,3 +76,17 @@ def test_listings_and_top_channels(spark):
     assert len(followed) == 10 and followed[0].channel == "c1"
     doc3 = lookups.top_channels_of(docs).where("doc_id = 3").orderBy("rnk").collect()
     assert [(r.channel, r.viewers) for r in doc3] == [(" Sp", 2), ("7", 1)]
+
+
+def test_only_whole_json_documents_count_and_numbers_stay_as_written(spark):
+    docs = [(1, '{"emoticons":[{"regex":2.0,"id":1},{"regex":1e3},{"regex":"-1 \\"2"},{"regex":1.50}]} \n'),
+            (2, '{"emoticons":[{"regex":"a"}]} x'), (3, '{"emoticons":[{"regex":"a"}]}]'),
+            (4, '{"emoticons":[{"regex":"a"}]}}'), (5, '{"emoticons":[{"regex":"a"}]}, {}'), (6, ""), (7, "null")]
+    status = {r.doc_id: r.status for r in lookups.document_errors(
+        _docs(spark, docs), "emote_sets", lookups.EMOTICON_FIELD, lookups.EMOTICON_REQUIRES).collect()}
+    assert status == {1: "ok", **{i: "malformed" for i in range(2, 7)}, 7: "bad_array"}
+    rows = lookups.emoticon_vocabulary_of(_docs(spark, docs)).orderBy("idx").collect()
+    assert [r.value for r in rows] == ["2.0", "1e3", '-1 "2', "1.50"]
+    listing = [(1, '{"streams":[{"viewers":12,"channel":{"name":7.0}},{"viewers":12.0,"channel":{"name":"b"}}]}')]
+    listed = lookups.listed_channels_of(_docs(spark, listing)).orderBy("idx").collect()
+    assert [r.name for r in listed] == ["7.0", "b"] and [r.viewers for r in listed] == [12, None]

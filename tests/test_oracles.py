@@ -8,12 +8,13 @@ import os
 
 import pytest
 
-from linewise.plans import chat, chat_sql, fragments, fragments_sql, leaderboards, leaderboards_sql
-from linewise.plans import lookups, lookups_sql
+from linewise.plans import behaviour, behaviour_sql, chat, chat_sql, fragments, fragments_sql
+from linewise.plans import leaderboards, leaderboards_sql, lookups, lookups_sql, report, report_sql
 from oracle import assert_same
 
 PAIRS = [
     (lookups, lookups_sql), (chat, chat_sql), (leaderboards, leaderboards_sql), (fragments, fragments_sql),
+    (behaviour, behaviour_sql), (report, report_sql),
 ]
 
 
