@@ -30,8 +30,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     if own_session:
         spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
     if args.job != "report":
-        read = tables.frag_lines if args.job == "concatenate" else fragments.read_named_fragments
-        result = fragments.concatenate_sets(read(spark, args.tables_dir), args.output)
+        if args.job == "concatenate":
+            frags = tables.frag_lines(spark, args.tables_dir)
+        else:
+            frags = fragments.read_named_fragments(spark, args.tables_dir, strip_cr=False)
+        result = fragments.concatenate_sets(frags, args.output)
         for row in result.rejected.groupBy("status").count().collect():
             print(f"rejected sets ({row['status']}): {row['count']}, listed under {args.output}/{fragments.REJECTED_FOLDER}")
     else:
