@@ -4,8 +4,8 @@ Each job is one streaming query over the landed chat stream:
 
     stream -> timestamped lines (watermark on ts)
            -> counted items (vocabulary tokens, followed-channel authors, ...)
-           -> on-time (item, window) pairs -> distinct items per window
-           -> count per window and key, emitted once final
+           -> distinct items of each minute
+           -> count per sliding window and key, emitted once final
            -> [keyed running scores] -> foreachBatch: rank and write
 
 The vocabulary and the followed channels are static lookups, fixed when a
@@ -35,9 +35,8 @@ from linewise.functions import irc
 from linewise.operators.chat import match_channels
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
-from linewise.operators.windows import SLIDE_SECONDS
 from linewise.streaming.ingest import not_landed
-from linewise.streaming.sources import ensure_state_store, timestamped_lines, windowed
+from linewise.streaming.sources import distinct_items, ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -83,19 +82,22 @@ def message_items(lines: DataFrame) -> DataFrame:
 def window_counts(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
     """Streaming (window_end, *keys, n): distinct items per window, emitted once final.
 
-    Two chained window aggregations. The first groups on-time (item, window)
-    pairs by window, keys and the item's identity (``line_id`` plus
-    ``item_keys``), so copies of a re-delivered line collapse there, with a
-    partial aggregation on the map side before any shuffle, however many
-    copies there are. The second counts those distinct items per window and
-    keys; it re-windows the first one's closed windows by their window time
-    (one slide long, so each keeps its own end).
+    Two chained aggregations: copies of an item collapse within its minute,
+    then the sliding windows count the items of closed minutes.
     """
-    per_item = windowed(items).groupBy("window", *keys, "line_id", *item_keys).agg(F.count(F.lit(1)).alias("_copies"))
-    counts = per_item.groupBy(
-        F.window(F.window_time("window"), f"{SLIDE_SECONDS} seconds").alias("_w"), *keys
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.col("_w.end").alias("window_end"), *keys, "n")
+    counted = windowed(distinct_items(items, keys, item_keys)).where("now")
+    return counted.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("window.end").alias("window_end"), *keys, "n")
+
+
+def window_changes(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
+    """Streaming (window_end, *keys, n, change): as :func:`window_counts`, with the growth of ``n`` since a minute earlier.
+
+    Both counts come from one aggregation, so no state outlives its window.
+    """
+    counted = windowed(distinct_items(items, keys, item_keys)).where("now OR before")
+    sums = counted.groupBy("window", *keys).agg(F.count_if("now").alias("n"), F.count_if("before").alias("earlier"))
+    return sums.where("n > 0").select(F.col("window.end").alias("window_end"), *keys, "n", (F.col("n") - F.col("earlier")).alias("change"))
 
 
 # ---- batch-side finishing ---------------------------------------------------------------

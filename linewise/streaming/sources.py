@@ -11,26 +11,27 @@ final and its state can go:
 
 * the watermark trails the largest ``ts`` seen by the ten minutes of
   allowed lateness plus the five-minute window, so a row that may still
-  count somewhere is never dropped as late, neither by the de-duplication
-  nor by the window aggregation;
+  count somewhere is never dropped as late;
 * a window is emitted once the watermark passes its end. Rows arrive in
   ``received_at`` order and ``ts <= received_at``, so by then a row with
   ``ts`` (hence ``received_at``) past the end plus the lateness has arrived,
   and every later row is too late for that window under the rule anyway.
 
 A re-delivered row repeats whole, so everything derived from it repeats
-too: the window counts collapse copies by grouping each window's items by
-their identity (line and position, or line and channel) before counting,
-which aggregates partially on the map side and keeps state only for open
-windows.
+too: copies collapse when the items of each minute are grouped by their
+identity (line and position, or line and channel). That aggregates partially
+on the map side and keeps each item once, for its own minute; sliding windows
+then count the items of closed minutes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS
+from linewise.operators.windows import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 from linewise.sources.tables import CHAT_LINES_SCHEMA
 
 WATERMARK_DELAY = f"{(LATENESS_SECONDS + WINDOW_SECONDS) // 60} minutes"
@@ -53,14 +54,30 @@ def timestamped_lines(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
 
 
-def windowed(df: DataFrame) -> DataFrame:
-    """One row per (row, window holding it) that arrived in time for that window.
+def distinct_items(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
+    """Each item once, when its minute is final: (at, *keys, received_at), ``at`` being a time in that minute.
+
+    An item is identified by ``line_id``, ``keys`` and ``item_keys``.
+    """
+    minutes = items.groupBy(F.window("ts", f"{SLIDE_SECONDS} seconds"), *keys, "line_id", *item_keys).agg(
+        F.min("received_at").alias("received_at"))
+    return minutes.select(F.window_time("window").alias("at"), *keys, "received_at")
+
+
+def windowed(items: DataFrame, at: str = "at") -> DataFrame:
+    """One row per item and sliding window that it matters for, with ``now`` and ``before``.
 
-    Adds ``window`` (struct of start and end) carrying the watermark.
+    ``now`` says that the item counts in the window, ``before`` that it counts
+    in the one a slide earlier; in both cases only if it arrived in time for
+    that window. Adds ``window``, whose end is that of the window counted.
     """
-    with_window = df.withColumn("window", F.window("ts", f"{WINDOW_SECONDS} seconds", "60 seconds"))
-    deadline = F.col("window.end") + F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-    return with_window.where(F.col("received_at") < deadline)
+    both = items.withColumn("window", F.window(at, f"{WINDOW_SECONDS + SLIDE_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"))
+    end = F.col("window.end")
+    seconds = lambda n: F.expr(f"INTERVAL {n} SECONDS")
+    return both.withColumns({
+        "now": (F.col(at) >= end - seconds(WINDOW_SECONDS)) & (F.col("received_at") < end + seconds(LATENESS_SECONDS)),
+        "before": (F.col(at) < end - seconds(SLIDE_SECONDS)) & (F.col("received_at") < end + seconds(LATENESS_SECONDS - SLIDE_SECONDS)),
+    })
 
 
 def ensure_state_store(spark: SparkSession) -> None:
