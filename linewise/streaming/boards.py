@@ -35,6 +35,7 @@ from linewise.functions import irc
 from linewise.operators.chat import match_channels
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
+from linewise.plans.window_boards import titled_boards
 from linewise.streaming.ingest import not_landed
 from linewise.streaming.sources import distinct_items, ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
@@ -65,6 +66,19 @@ def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "c
     return items
 
 
+def board_items(lines: DataFrame, vocabulary: DataFrame, followed: DataFrame) -> DataFrame:
+    """Emoticons and followed authors in one frame: (line_id, ts, received_at, board, part, channel, key).
+
+    ``part`` tells the items of a line apart: the token's position, or -1 for its author.
+    """
+    times = ["line_id", "ts", "received_at"]
+    emoticons = emoticon_items(lines, vocabulary).select(
+        *times, F.lit("emoticons").alias("board"), F.col("idx").alias("part"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("key"))
+    authors = followed_author_items(lines, followed).select(
+        *times, F.lit("authors").alias("board"), F.lit(-1).alias("part"), "channel", F.col("author").alias("key"))
+    return emoticons.unionByName(authors)
+
+
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
     """Lines of followed channels (substring rule) whose author cannot be taken, with line_id."""
     lines = stream.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)) & ~irc.loose_author_ok("line"))
@@ -138,18 +152,20 @@ def channel_activity_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def idempotent_writer(table: str, finish: BatchFn | None = None):
+def idempotent_writer(table: str, finish: BatchFn | None = None, beside: dict[str, BatchFn] | None = None):
     """foreachBatch function writing each batch's rows to ``table/batch_id=<id>`` (overwrite).
 
-    The batch is kept while it is written, so that its state is updated once
-    however often ``finish`` reads it. A batch without rows writes nothing.
+    ``beside`` names further tables and what of the batch goes there. The batch
+    is kept while it is written, so that its state is updated once however
+    often its rows are read. A batch without rows writes nothing.
     """
+    outputs = {table: finish or (lambda rows: rows), **(beside or {})}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         if not kept.isEmpty():
-            rows = finish(kept) if finish else kept
-            rows.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+            for path, rows_of in outputs.items():
+                rows_of(kept).write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
         kept.unpersist()
 
     return write
@@ -238,23 +254,21 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
                  **kw) -> StreamingQuery:
     """The whole chat report (all boards, all followed channels) from one streaming query."""
     ensure_state_store(stream.sparkSession)
-    lines = timestamped_lines(stream)
-    toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
-    emo = toks.join(vocabulary.select("token"), "token", "left_semi").select(
-        "line_id", "ts", "received_at", F.lit("emoticons").alias("board"), F.col("idx").alias("part"),
-        F.lit(None).cast("string").alias("channel"), F.col("token").alias("key"),
-    )
-    tagged = match_channels(lines, followed, ("line_id", "ts", "received_at", "line"), "contains", distinct=False)
-    auth = tagged.where(irc.loose_author_ok("line")).select(
-        "line_id", "ts", "received_at", F.lit("authors").alias("board"), F.lit(-1).alias("part"), "channel",
-        irc.loose_author("line").alias("key"),
-    )
-    # An item is identified by its line and a board-specific part (token position, or -1 per channel).
-    counts = window_counts(emo.unionByName(auth), ["board", "channel", "key"], ["part"])
+    counts = window_counts(board_items(timestamped_lines(stream), vocabulary, followed), ["board", "channel", "key"], ["part"])
     scored = running_scores(counts, ["board", "channel", "key"])
     return start(scored, table, checkpoint, report_batch_rows, **kw)
 
 
+def window_boards_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame, table: str, checkpoint: str,
+                        **kw) -> StreamingQuery:
+    """Boards of the last five minutes alone: top and rising emoticons, and each followed channel's authors.
+
+    Read the table with :func:`linewise.plans.window_boards.published_boards`, which knows of corrections.
+    """
+    items = board_items(timestamped_lines(stream), vocabulary, followed)
+    return start(window_changes(items, ["channel", "key"], ["part"]), table, checkpoint, titled_boards, **kw)
+
+
 def folded_emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table: str, checkpoint: str, fn,
                                 seeds: DataFrame | None = None, **kw) -> StreamingQuery:
     """Top ten emoticons per window by any per-key step ``fn(key, n, state) -> (score, state)``."""
