@@ -98,7 +98,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     with_package(docs)
     # The same join at every size: targets are a share of all documents and soon too many to broadcast.
     wanted = target.select(F.col("doc_id").alias("target_id")).distinct().hint("merge")
-    flagged = docs.join(wanted, F.col("doc_id") == F.col("target_id"), "left").select("text", F.col("target_id").isNotNull().cast("int").alias("target"))
+    flagged = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("target_id"), "left").select("text", F.col("target_id").isNotNull().cast("int").alias("target"))
     by_byte = _counts(docs.select("text", F.lit(0).alias("target")), _LOWER, 256, 1)[0]
     symbol_of = np.zeros(256, np.uint8)
     frequent = np.argsort(-by_byte, kind="stable")[: SYMBOLS - 1]

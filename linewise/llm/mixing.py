@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, volume: float
     # Stored, so that Spark knows the table's size when it chooses how to join.
     upto = staged(both.select(F.col("s.source").alias("mixed_source"), _counts(rate).alias("upto")), "repetition")
 
-    row = F.struct(*[F.col(c) for c in docs.columns if c != "copy"])
+    row = F.struct(*[F.col(c) for c in docs.columns if c.lower() != "copy"])
     chosen = docs.select(row.alias("row")).join(upto, F.col("row.source").eqNullSafe(F.col("mixed_source")))
     draw = _uniform(F.lit(seed), F.col("row.doc_id"))
     copies = F.size(F.filter("upto", lambda p: p <= draw))

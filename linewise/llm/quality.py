@@ -126,7 +126,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DO
     chosen = F.broadcast(sample[0].union(sample[1]))  # at most twice `documents` rows
     text = F.coalesce(F.col("text"), F.lit(""))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.join(chosen, "doc_id").select("doc_id", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), "quality").collect()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), "quality").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     marks = np.array([r.quality for r in rows])
     return fit([r.text.encode() for r in rows], marks) if 0 < marks.sum() < len(marks) else None
