@@ -49,9 +49,11 @@ def read_chat_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def timestamped_lines(stream: DataFrame) -> DataFrame:
     """Timestamped lines under the event-time watermark (null-ts lines are in no window).
 
-    Copies are still present; the window counts collapse them.
+    Copies are still present; the window counts collapse them. A line stamped
+    later than it arrived comes from a wrong clock. It would move the watermark
+    and close all open windows, so it is left to the boards made from the stored log.
     """
-    return stream.where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY)
+    return stream.where(F.col("ts") <= F.col("received_at")).withWatermark("ts", WATERMARK_DELAY)
 
 
 def distinct_items(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:

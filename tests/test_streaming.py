@@ -33,6 +33,7 @@ def _rows():
         body = ["a b a", ":x!x@h PRIVMSG #c :b", "c a", "b  b b"][i % 4]
         rows.append((lid, ts, ts + delay, body))
     rows.append((lid + 1, None, BASE + dt.timedelta(minutes=3), "PING :h"))
+    rows.append((lid + 2, BASE + dt.timedelta(days=400), BASE + dt.timedelta(minutes=4), "a a"))  # from a wrong clock
     rows += [r for r in rows[:30] if r[0] % 5 == 0]  # re-delivered copies
     rows.sort(key=lambda r: r[2])
     return rows
@@ -44,7 +45,7 @@ def _expected_counts(rows):
         seen[r[0]] = r
     counts = Counter()
     for _, ts, recv, line in seen.values():
-        if ts is None:
+        if ts is None or ts > recv:
             continue
         pane = ts.replace(second=0, microsecond=0)
         for k in range(1, 6):
