@@ -9,8 +9,7 @@ Each job is one streaming query over the landed chat stream:
            -> [keyed running scores] -> foreachBatch: rank and write
 
 The vocabulary and the followed channels are static lookups, fixed when a
-query starts (checked for size and broadcast into the stream-static
-joins), just as the batch jobs fix them from the earliest usable document.
+query starts (Spark chooses the stream-static joins by their size), just as the batch jobs fix them from the earliest usable document.
 
 Ranking happens inside ``foreachBatch``: in append mode all rows of a window
 are emitted in the micro-batch that closes it, so a batch ranks complete
