@@ -1,126 +1,178 @@
 """Scoring documents by cross-entropy difference.
 
-Two n-gram models of the same order and smoothing are counted over the corpus:
+Two word models of the same order and smoothing are counted over the corpus:
 one from target documents, one from all documents as background, scaled to
-the target's size. Both read text as symbols of one vocabulary, the bytes
-that are most frequent in the corpus (A-Z as lower case) and one symbol for
-all others. A document's score is its mean loss under the target model less
-that under the background model: the lower, the more it is like the target.
-
-The tables have a fixed number of cells, whatever the size of the corpus, so
-they can be sent to every task.
+the target's size. Each gives the chance of a word after the word before it,
+over one vocabulary: every word of the corpus. A document's score is its loss
+under the target model less that under the background model: the lower, the
+more it is like the target.
+
+The counts grow with the corpus and never lie in one place. Documents are dealt
+out to blocks and the words and pairs of words, by their hashes, to shares.
+Each block sends what it has counted to the shares, and each share answers with
+the counts of the whole corpus for just the words and pairs of that block. A
+frequent pair is one entry for a block, however often it occurs there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.frames import with_package
-from linewise.llm.words import blocks
+from linewise.llm.words import blocks, mixed, word_hashes
 from linewise.sources.tables import read_table
 
-SYMBOLS = 40
-ORDER = 4
-CELLS = SYMBOLS**ORDER
-PRIOR = 5.0  # weight of the next shorter context
-
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-
-
-def _codes(texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at every byte of every text, and each text's first; a text is led in by line ends."""
-    lead = b"\n" * (ORDER - 1)
-    symbols = symbol_of[np.frombuffer(b"".join(lead + t for t in texts), np.uint8)].astype(np.int32)
-    codes = np.zeros(max(len(symbols) - ORDER + 1, 0), np.int32)
-    for k in range(ORDER):
-        codes = codes * SYMBOLS + symbols[k : k + len(codes)]
-    sizes = np.array([len(t) for t in texts], np.int64)
-    begin = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
-    own = np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    return codes[own], np.cumsum([0, *sizes])
-
-
-def _counted(symbol_of: np.ndarray, cells: int, order: int):
-    """Counts over a partition of all n-grams (or bytes), and of those in target documents."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, cells), np.int64)
-        for batch in batches:
-            flags = batch.column(1).to_numpy(zero_copy_only=False)
-            for start, texts in blocks(batch.column(0)):
-                for target in (0, 1):
-                    own = [t for t, f in zip(texts, flags[start:], strict=False) if f == target]
-                    codes = _codes(own, symbol_of)[0] if order > 1 else symbol_of[np.frombuffer(b"".join(own), np.uint8)]
-                    counts[target] += np.bincount(codes, minlength=cells)
-        used = np.flatnonzero(counts.any(axis=0))
-        for at in range(0, len(used), 50_000):
-            part = used[at : at + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[:, part].sum(axis=0)), pa.array(counts[1, part])], ["code", "n", "n_target"])
+BLOCK_TEXT = 6 << 20  # bytes of text in a block, about
+LEAST_BLOCKS = 64
+WORD_PRIOR = 0.5  # added to the count of every word
+PAIR_PRIOR = 5000.0  # weight of a word's own chance beside its counts after the word before
+
+# Marks, and characters of three or four bytes: their scripts often write no spaces, so each is a word.
+_APART = re.compile(rb"[!-/:-@\[-`{-~]|[\xe0-\xef]..|[\xf0-\xf7]...", re.DOTALL)
+_END = b" \0"  # the word that ends a text, and stands before its first
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (odd) and of each with the word before it (even), the place of that word, and each text's first."""
+    hashes, first = word_hashes([_APART.sub(rb" \g<0> ", t) + _END if t else t for t in texts], lower=True)
+    before = np.arange(len(hashes)) - 1
+    filled = first[1:] > first[:-1]
+    before[first[:-1][filled]] = first[1:][filled] - 1
+    pairs = mixed(hashes[before] * np.uint64(0xD6E8FEB86659FD93) + hashes)
+    return hashes | np.uint64(1), pairs & ~np.uint64(1), before, first
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, all first bytes before all second bytes and so on: small numbers compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1, 8).transpose(0, 2, 1).tobytes()
 
-    return run
 
+def _unpacked(data: bytes, rows: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(rows, 8, len(data) // 8 // rows)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[..., 0]
 
-def _counts(flagged: DataFrame, symbol_of: np.ndarray, cells: int, order: int) -> np.ndarray:
-    rows = flagged.mapInArrow(_counted(symbol_of, cells, order), "code bigint, n bigint, n_target bigint")
-    found = rows.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()  # `cells` rows at most
-    out = np.zeros((2, cells))
-    out[:, found.code] = found[["n", "n_target"]].to_numpy().T
-    return out
+
+def _is_target(docs: pa.Table, ids: pa.ChunkedArray) -> np.ndarray:
+    return pc.is_in(docs["doc_id"], value_set=ids.drop_null(), skip_nulls=True).to_numpy()
+
+
+def _counted(shares: int):
+    """What a block has counted, for each share: steps between sorted hashes, counts, and counts in target documents."""
+    lows = np.array([k * (1 << 63) // shares * 2 for k in range(shares)], np.uint64)  # even, so that a step from one keeps words odd
+
+    def run(docs: pa.Table, others: pa.Table) -> pa.Table:
+        found, of_target = [], []
+        target = _is_target(docs, others["target_id"])
+        for start, texts in blocks(docs["text"].combine_chunks()) if len(docs) else ():
+            words, pairs, _, first = _words(texts)
+            flags = np.repeat(target[start : start + len(texts)], np.diff(first))
+            found += [words, pairs]
+            of_target += [words[flags], pairs[flags]]
+        if not found:
+            return pa.table({"share": [], "block": [], "counts": []}, _COUNTED)
+        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        own, m = np.unique(np.concatenate(of_target), return_counts=True)
+        n_target = np.zeros(len(hashes), np.uint64)
+        n_target[np.searchsorted(hashes, own)] = m
+        cuts = [*np.searchsorted(hashes, lows), len(hashes)]
+        parts = [_packed(np.stack([np.diff(hashes[a:b], prepend=low), n[a:b].astype(np.uint64), n_target[a:b]])) for a, b, low in zip(cuts, cuts[1:], lows, strict=False)]
+        return pa.table([pa.array(range(shares), pa.int32()), pa.array([docs["block"][0].as_py()] * shares, pa.int32()), pa.array(parts, pa.binary())], schema=_COUNTED)
+
+    return run
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of each n-gram's last symbol, every context smoothed by the next shorter one."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(chance.reshape(-1, SYMBOLS), (len(seen) // max(chance.size // SYMBOLS, 1), 1))
-        chance = ((seen + PRIOR * shorter) / (seen.sum(axis=1, keepdims=True) + PRIOR)).ravel()
-    return -np.log(chance).astype(np.float32)
+_COUNTED = pa.schema([("share", pa.int32()), ("block", pa.int32()), ("counts", pa.binary())])
+_ANSWER = pa.schema([*_COUNTED, ("totals", pa.list_(pa.int64()))])
+
+
+def _answered(table: pa.Table) -> pa.Table:
+    """Counts of the whole corpus for each block's hashes; all words, those of target documents, and different words of the share."""
+    sent = [_unpacked(c.as_py(), 3) for c in table["counts"]]
+    steps = [np.cumsum(s[0], dtype=np.uint64) for s in sent]
+    hashes, place = np.unique(np.concatenate(steps), return_inverse=True)
+    sums = np.stack([np.bincount(place, np.concatenate([s[k] for s in sent]), len(hashes)) for k in (1, 2)]).astype(np.uint64)
+    is_word = hashes & np.uint64(1) == 1
+    totals = [*sums[:, is_word].sum(axis=1).tolist(), int(is_word.sum())]
+    ends = np.cumsum([0, *map(len, steps)])
+    answers = [_packed(sums[:, place[a:b]]) for a, b in zip(ends, ends[1:], strict=False)]
+    return pa.table([table["share"], table["block"], pa.array(answers, pa.binary()), pa.array([totals] * len(answers), pa.list_(pa.int64()))], schema=_ANSWER)
+
+
+def _own(places: np.ndarray, row: np.ndarray, size: int) -> np.ndarray:
+    """How often each entry's word or pair occurs in its own text."""
+    _, place, n = np.unique(row * size + places, return_inverse=True, return_counts=True)
+    return n[place]
+
+
+def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Negative log probability of words from the counts of the word, the word before it and the pair, among ``total`` words."""
+    alone = (word + WORD_PRIOR) / (total + WORD_PRIOR * vocabulary)
+    return -np.log((pair + PAIR_PRIOR * alone) / (before + PAIR_PRIOR))
+
+
+def _scored(docs: pa.Table, others: pa.Table) -> pa.Table:
+    """Losses of a block's documents by the counts of all other documents."""
+    if not len(docs):
+        return _SCORED.empty_table()
+    answers = others.filter(pc.is_valid(others["share"])).sort_by("share")
+    counts = np.concatenate([_unpacked(c.as_py(), 2) for c in answers["counts"]], axis=1).astype(float)
+    *totals, vocabulary = np.sum(answers["totals"].to_pylist(), axis=0)
+    target = _is_target(docs, others["target_id"])
+    parts = [(start, texts, *_words(texts)) for start, texts in blocks(docs["text"].combine_chunks())]
+    _, places = np.unique(np.concatenate([h for part in parts for h in part[2:4]]), return_inverse=True)  # in the order of the answers
+    places = iter(np.split(places, np.cumsum([len(h) for part in parts for h in part[2:4]])[:-1]))
+    sizes, losses = [], []
+    for start, texts, _, _, before, first in parts:
+        row = np.repeat(np.arange(len(texts)), np.diff(first))
+        at_word, at_pair = next(places), next(places)
+        own_word, own_pair = _own(at_word, row, counts.shape[1]), _own(at_pair, row, counts.shape[1])
+        without = [np.ones(len(texts)), target[start : start + len(texts)].astype(float)]
+        total = [t - w * np.diff(first) for t, w in zip(totals, without, strict=True)]
+        scale = [(total[1] / np.maximum(total[0], 1))[row], 1.0]
+        sizes += map(len, texts)
+        both = []
+        for k in (0, 1):
+            word, pair = ((counts[k, at] - own * without[k][row]) * scale[k] for at, own in ((at_word, own_word), (at_pair, own_pair)))
+            both.append(np.bincount(row, _losses(word, word[before], pair, total[1][row], vocabulary), len(texts)))
+        losses.append(both)
+    background, of_target = np.concatenate(losses, axis=1) / np.maximum(sizes, 1)
+    none = np.array(sizes) == 0
+    return pa.table([docs["doc_id"], pa.array(sizes, pa.int64()), pa.array(of_target, mask=none), pa.array(background, mask=none)], schema=_SCORED)
+
+
+_SCORED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64())])
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """How much better a model of the target documents predicts each document than one of the whole corpus.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and the ``doc_id`` of ``target``;
-    other columns are ignored. Tokens are the UTF-8 bytes of a text. A null or
-    empty text has no tokens and null losses; repeated rows count as often as
-    they occur; a null id is never a target. Without target text both models
-    are nearly flat and all scores positive.
+    other columns are ignored. Tokens are the UTF-8 bytes of a text, and losses
+    are means over them, so that texts with short and long words compare. A
+    document's own words are left out of the counts that score it: being a
+    target document doesn't lower its score. A null or empty text has no tokens
+    and null losses; repeated rows count as often as they occur; a null id is
+    never a target. Without target text all scores are 0.
 
     Returns doc_id, n_tokens, target_loss, background_loss, score.
     """
     with_package(docs)
-    # The same join at every size: targets are a share of all documents and soon too many to broadcast.
-    wanted = target.select(F.col("doc_id").alias("target_id")).distinct().hint("merge")
-    flagged = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("target_id"), "left").select("text", F.col("target_id").isNotNull().cast("int").alias("target"))
-    by_byte = _counts(docs.select("text", F.lit(0).alias("target")), _LOWER, 256, 1)[0]
-    symbol_of = np.zeros(256, np.uint8)
-    frequent = np.argsort(-by_byte, kind="stable")[: SYMBOLS - 1]
-    symbol_of[frequent] = np.arange(1, SYMBOLS)
-    symbol_of = symbol_of[_LOWER]
-    counts = _counts(flagged, symbol_of, CELLS, ORDER)
-    counts[0] *= counts[1].sum() / max(counts[0].sum(), 1)
-    tables = docs.sparkSession.sparkContext.broadcast(np.stack([losses(counts[1]), losses(counts[0])]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in blocks(batch.column(1)):
-                codes, first = _codes(texts, symbol_of)
-                sizes = np.diff(first)
-                means = []
-                for table in tables.value:
-                    total = np.append(0, np.cumsum(table[codes], dtype=np.float64))
-                    means.append(pa.array((total[first[1:]] - total[first[:-1]]) / np.maximum(sizes, 1), mask=sizes == 0))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(sizes), *means], ["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(LEAST_BLOCKS, size // BLOCK_TEXT + 1)
+    block_of = lambda *key: F.pmod(F.xxhash64(*key), F.lit(count)).cast("int").alias("block")
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = docs.select(F.when(doc_id.isNull(), block_of("text")).otherwise(block_of(doc_id)).alias("block"), doc_id.alias("doc_id"), "text").groupBy("block")
+    wanted = target.where("doc_id IS NOT NULL").select(block_of(doc_id), doc_id.alias("target_id")).distinct()
+    counted = texts.cogroup(wanted.groupBy("block")).applyInArrow(_counted(count), "share int, block int, counts binary")
+    answers = counted.groupBy("share").applyInArrow(_answered, "share int, block int, counts binary, totals array<bigint>")
+    others = answers.unionByName(wanted, allowMissingColumns=True)
+    scored = texts.cogroup(others.groupBy("block")).applyInArrow(_scored, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

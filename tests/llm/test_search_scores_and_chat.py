@@ -50,6 +50,18 @@ def test_documents_like_the_target_score_lower(spark):
     assert cross_entropy_difference(docs, docs).count() == cross_entropy_difference(docs, docs.limit(0)).count() == len(rows)
 
 
+def test_scores_tell_digits_and_words_of_rare_scripts_apart(spark):
+    # Made-up texts: numbers, Georgian and Chinese among many more Latin ones; within each only the words differ.
+    kinds = [("1234 5678 ", "8765 4321 "), ("\u10d0\u10d1\u10d2 \u10d3\u10d4 ", "\u10d5\u10d6\u10d7 \u10d8\u10d9 "), ("\u5c71\u6c34\u706b", "\u98a8\u6708\u661f")]
+    rows = [(1000 * k + i, both[i % 2] * (i % 5 + 1)) for k, both in enumerate(kinds) for i in range(20)]
+    rows += [(9000 + i, "the quick brown fox jumps over a lazy dog and packs my box with five dozen jugs .,;:!?()-/*' " * 20) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in cross_entropy_difference(docs, docs.where("doc_id % 2 = 0 AND doc_id % 1000 < 10")).collect()}
+    for k in range(len(kinds)):
+        alike, others = ([scores[1000 * k + i] for i in range(10 + odd, 20, 2)] for odd in (0, 1))
+        assert max(alike) + 0.05 < min(others)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Chat turns made up for the test.
     rows = [(1, 1, "ann", "hi", 0), (1, 0, "system", "be kind", 0), (1, 2, "bob", "yo", 0), (1, 3, "ann", None, 0), (1, 2, "bob", "yo", 0),
