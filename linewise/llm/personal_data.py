@@ -2,8 +2,8 @@
 
 Addresses, network addresses, card and phone numbers have formats that decide
 by themselves; they are always reported. Account secrets and identifiers have
-none: any word with digits may be one. Several weak labelers vote on each such
-candidate by its shape (regex), by the word before it (gazetteer) and by the
+none: any long word with digits may be one, and whatever follows a word like
+"password". Several weak labelers vote on each such candidate by its shape (regex), by the word before it (gazetteer) and by the
 marks around it (context). Expectation-maximisation over the vote patterns of
 the whole corpus estimates how reliable each labeler is, and a classifier of
 the span's own features, trained on the resulting probabilities, decides.
@@ -35,8 +35,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+")
 _BEFORE = re.compile(r"([A-Za-z_]+)[\s\"'=:]*\Z")
+# The whole value after an announcing word: what is in quotes, or all up to the next space.
+_VALUE = re.compile(
+    rf"(?<![A-Za-z_])(?i:{'|'.join(sorted(ANNOUNCING))})(?=[\s\"'=:])[\"']?\s*+(?:[=:]++>?\s*+)?"
+    r"(?:\"([^\"\n]++)\"|'([^'\n]++)'|[\"']?([^\s\"']++))")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-CANDIDATE_CHARS = 8  # shorter words are too common to be told apart
+CANDIDATE_CHARS = 8  # shorter words that nothing announces are too common to be told apart
 
 LABELERS = 5
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -76,20 +80,47 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def candidate_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Announced values, and long words with digits outside them, by start; none overlaps a span of ``base``."""
+    values, at, taken = [], 0, iter([*base, (len(text) + 1, 0, len(text) + 1)])
+    block = next(taken)
+    while m := _VALUE.search(text, at):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;:)]}>"))
+        at = max(start, m.start() + 1)  # a value may itself announce the next
+        while block[2] <= start:
+            block = next(taken)
+        if values and m.start() == values[-1][0] and end <= values[-1][1]:
+            values.pop()  # it was only the next announcing word and its value
+        if start < end <= block[0] and (not values or values[-1][1] <= start):
+            values.append((start, end))
+    found, taken = list(values), iter(sorted([*((a, b) for a, _, b in base), *values, (len(text) + 1, len(text) + 1)]))
+    block = next(taken)
+    for m in _CANDIDATE.finditer(text):
+        while block[1] <= m.start():
+            block = next(taken)
+        if m.end() - m.start() >= CANDIDATE_CHARS and m.end() <= block[0]:
+            found.append(m.span())
+    return sorted(found)
+
+
 def candidate(text: str, start: int, end: int) -> tuple[int, int]:
     """Votes (two bits for each labeler: 0 abstains, 1 against, 2 for) and features (a number below 256) of a span."""
     word, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 1]
     digits = sum(c in "0123456789" for c in word)
     mixture = 0 < digits < len(word)
     announced = _BEFORE.search(before)
+    assigned = before.rstrip(" \"'")[-1:] in ("=", ":")
+    prose = word.isalpha() and not assigned  # as in "the key to": the word before says nothing
     votes = (
         2 if mixture and len(word) >= 16 else 1 if len(word) < 10 else 0,  # shape: long mixtures are rarely words
         2 if re.fullmatch(r"[0-9a-f]{12,}|[A-Z]{2}[0-9]{2}[0-9A-Z]{10,}", word) else 0,  # shape: hexadecimal or IBAN
-        2 if announced and announced[1].lower() in ANNOUNCING else 1,  # gazetteer
-        2 if before.rstrip(" \"'")[-1:] in ("=", ":") else 1,  # context: assignment
+        0 if prose else 2 if announced and announced[1].lower() in ANNOUNCING else 1,  # gazetteer
+        2 if assigned else 1,  # context: assignment
         2 if before[-1:] in ("\"", "'") and after in ("\"", "'") else 0,  # context: quoted
     )
-    features = min(len(word) // 6, 7) << 5 | min(4 * digits // len(word), 3) << 3 | (before[-1:] in ("=", ":", "\"", "'")) << 2 | bool(announced and announced[1].lower() in ANNOUNCING) << 1 | mixture
+    features = min(len(word) // 6, 7) << 5 | min(4 * digits // len(word), 3) << 3 | (assigned or before[-1:] in ("\"", "'")) << 2 | bool(announced and announced[1].lower() in ANNOUNCING) << 1 | mixture
     return sum(v << 2 * k for k, v in enumerate(votes)), int(features)
 
 
@@ -102,14 +133,10 @@ def _spotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column(1):
             text = value.as_py() or ""
             spans = base_spans(text)
-            own, taken = [], iter([*spans, (len(text) + 1, 0, len(text) + 1)])
-            block = next(taken)
-            for m in _CANDIDATE.finditer(text):
-                while block[2] <= m.start():
-                    block = next(taken)
-                if m.end() - m.start() >= CANDIDATE_CHARS and m.end() <= block[0]:
-                    votes, features = candidate(text, *m.span())
-                    own.append({"start": m.start(), "end": m.end(), "votes": votes, "features": features})
+            own = []
+            for start, end in candidate_spans(text, spans):
+                votes, features = candidate(text, start, end)
+                own.append({"start": start, "end": end, "votes": votes, "features": features})
             base.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
             weak.append(own)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, kinds.field(0).type), pa.array(weak, kinds.field(1).type)], ["doc_id", "base", "candidates"])

@@ -3,7 +3,7 @@
 import random
 import re
 
-from linewise.llm.personal_data import base_spans, document_personal_data, personal_spans
+from linewise.llm.personal_data import base_spans, candidate_spans, document_personal_data, personal_spans
 
 
 def plain_spans(text):
@@ -48,6 +48,28 @@ def test_announced_secrets_are_learned_and_plain_words_left_alone(spark):
     assert personal_spans(docs.limit(0)).count() == 0
 
 
+def test_announced_values_are_candidates_whatever_their_form():
+    # Credentials made up for the test.
+    for text, value in [("my pin: 4821.", "4821"), ("password=hunter2", "hunter2"), ("Password: correcthorse, then", "correcthorse"), ("key = ab/cD+9f/x== end", "ab/cD+9f/x=="),
+                        ('{"secret": "two words"}', "two words"), ("token 'x", "x"), ("password password=hunter2", "hunter2")]:
+        assert value in [text[a:b] for a, b in candidate_spans(text, base_spans(text))], text
+    for text in ("account: ann@mail.de", "a key.", "keyword: none", "token"):
+        assert candidate_spans(text, base_spans(text)) == [], text
+    assert len(candidate_spans("key " * 100_000, [])) == 99_999
+
+
+def test_short_and_plain_secrets_are_found(spark):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    # Credentials made up for the test.
+    secrets = [f"{rng.randrange(1000, 9999)}" if i % 3 == 0 else f"{letters(6)}{i % 10}" if i % 3 == 1 else letters(13) for i in range(150)]
+    rows = [(i, f"see chapter{i + 1000} then {'pin' if i % 3 == 0 else 'password'}: {s} and on") for i, s in enumerate(secrets)]
+    rows += [(1000 + i, f"the key to section-{i + 10000} or model{i + 1000}") for i in range(300)]
+    found = {r.doc_id: r.learned for r in personal_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all([text[s.start : s.end] for s in found[i]] == [secrets[i]] for i, text in rows[:150])
+    assert not any(found[i] for i in range(1000, 1300))
+
+
 def test_documents_report(spark, data_root):
     rows = document_personal_data(spark, f"{data_root}/sf0.01").collect()
     texts = dict(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect())
