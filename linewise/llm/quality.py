@@ -25,7 +25,6 @@ WIDTH = 4  # bytes that a filter sees
 FILTERS = 8
 STRIDE = 128  # chunks are two strides long and start one stride apart
 SAMPLE_DOCUMENTS = 1600  # of each label
-SAMPLE_CHARS = 4000  # of each sampled document, from a hashed start
 EPOCHS = 8
 
 
@@ -117,16 +116,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ByteNetwork | None:
-    """Fit on at most ``documents`` labelled texts of each quality (0 and 1), none of them held out.
+    """Fit on at most ``documents`` whole labelled texts of each quality (0 and 1), none of them held out.
 
     Without documents of both labels there is nothing to learn: None.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     sample = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select("doc_id", "quality") for q in (0, 1)]
     chosen = F.broadcast(sample[0].union(sample[1]))  # at most twice `documents` rows
-    text = F.coalesce(F.col("text"), F.lit(""))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), "quality").collect()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
     marks = np.array([r.quality for r in rows])
     return fit([r.text.encode() for r in rows], marks) if 0 < marks.sum() < len(marks) else None

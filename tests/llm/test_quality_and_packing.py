@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from linewise.llm import quality
 from linewise.llm.packing import SEQUENCE_TOKENS, hilbert_keys, pack_documents
 from linewise.llm.quality import of_good_quality, score_quality, train_quality
 from linewise.llm.tokens import encoder
@@ -36,6 +37,15 @@ def test_scores_of_odd_rows_depend_on_the_text_alone(spark):
     assert of_good_quality(docs, none).count() == 5 and of_good_quality(docs.limit(0), labels).count() == 0
 
 
+def test_training_reads_whole_texts(spark, monkeypatch):
+    texts = {i: f"start{i} " + "word " * 5000 + f"end{i}" for i in range(12)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda found, marks: seen.extend(found))
+    train_quality(docs, spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, quality int"))
+    assert seen and {t.decode() for t in seen} <= set(texts.values())
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(grid, 3)
