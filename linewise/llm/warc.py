@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.frames import staged, with_package
 from linewise.sources.tables import read_table
-from linewise.sources.workdirs import fresh_dir
+from linewise.sources.workdirs import fresh_dir, path_exists
 
 ARCHIVE_BYTES = 16 << 20  # a normalised archive ends with the record that reaches this size
 RECORD_END = "\r\n\r\n"
@@ -214,8 +214,9 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None
     Wanted records are cut out by the index, and nothing else is inflated. A
     revisit has the digest and length of its payload, but no payload.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary, index boolean, archive bigint"
-    archives = spark.read.format("binaryFile").schema(schema).load(path).where("NOT index").select("archive", "content")
+    if not path_exists(spark, f"{path}/index=false"):  # no record was ever written
+        return spark.createDataFrame([], _RECORD)
+    archives = spark.read.format("binaryFile").load(path).where("NOT index").select("archive", "content")
     with_package(archives)
     if wanted is None:
         return archives.select("content").mapInArrow(_read_all, _RECORD)
