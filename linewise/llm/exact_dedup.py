@@ -2,9 +2,12 @@
 
 Sampled splitters deal the normalised texts out by range, each range is
 sorted externally, equal texts come to lie next to each other, and whole
-neighbouring texts are compared. A text with very many copies is spread over
-``SPREAD`` runs, and only one row for each run takes part in choosing the
-copy that stays.
+neighbouring texts are compared. Ranges are cut by a text's beginning and,
+where many texts begin alike, by a hash of the whole text.
+
+Only a text with so many copies that one task should not hold them is spread
+over several runs. Its runs are compared by their first rows, again by whole
+text.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 from linewise.llm.frames import staged
 from linewise.sources.tables import read_table
 
-SPREAD = 64
 SPLITTER_CHARS = 48
+COPIES_TOGETHER = 1000  # copies of a text that always stay in one run
+MOST_SPREAD = 100_000  # texts that can be spread: a larger table keeps more copies together
 
 
 def ascii_lower(text: Column) -> Column:
@@ -27,6 +31,33 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
+def _spread_texts(texts: DataFrame) -> DataFrame:
+    """Hashes of the texts with very many copies, and over how many runs to spread each: ``hash``, ``runs``."""
+    counts = staged(texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COPIES_TOGETHER), "frequent-texts")
+    most = max(COPIES_TOGETHER, (counts.agg(F.sum("n")).first()[0] or 0) // MOST_SPREAD)
+    return counts.where(F.col("n") > most).select("hash", F.ceil(F.col("n") / most).cast("int").alias("runs"))
+
+
+def _neighbours(docs: DataFrame, keep: str, *columns: Column) -> DataFrame:
+    """Rows sorted by text, compared with their neighbours.
+
+    Adds to ``columns``: content (the normalised text), run (null unless the
+    text is spread), place (1 for the row that stays of its run), run_keep
+    (that row's ``doc_id``) and run_size.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    spread = _spread_texts(docs.select(F.xxhash64(ascii_lower(text)).alias("hash")))
+    rows = docs.select(F.col("doc_id").alias("id"), ascii_lower(text).alias("content"), *columns).withColumns(
+        {"hash": F.xxhash64("content"), "head": F.substring("content", 1, SPLITTER_CHARS)})
+    rows = rows.join(F.broadcast(spread), "hash", "left")  # at most MOST_SPREAD rows
+    dealt = rows.withColumn("run", F.pmod(F.xxhash64("id"), F.col("runs"))).repartitionByRange("head", "hash", "run")
+    # The range keys are among the window's keys, so equal neighbours are found without a further shuffle.
+    equal = Window.partitionBy("head", "hash", "run", "content")
+    best = F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id")
+    first = equal.orderBy(best)
+    return dealt.withColumns({"place": F.row_number().over(first), "run_keep": F.first("id").over(first), "run_size": F.count(F.lit(1)).over(equal)})
+
+
 def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """For each document, the copy that stays of all documents with the same text.
 
@@ -40,40 +71,31 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Returns doc_id, keep_id, group_size, kept, text_sha256 (of the normalised text).
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
-    text = F.coalesce(F.col("text"), F.lit(""))
-    dealt = docs.select(
-        "doc_id",
-        text.alias("text"),
-        ascii_lower(F.substring(text, 1, SPLITTER_CHARS)).alias("head"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("run"),
-    ).repartitionByRange("head", "run")
-    # The range keys are among the window's keys, so equal neighbours are found without a further shuffle.
-    equal = Window.partitionBy("head", "run", "content")
-    compared = dealt.select("doc_id", "head", "run", ascii_lower(F.col("text")).alias("content")).select(
-        "doc_id",
-        "run",
-        best("doc_id").over(equal).alias("run_keep"),
-        F.count(F.lit(1)).over(equal).alias("run_size"),
-        F.sha2(F.col("content"), 256).alias("text_sha256"),
-    )
-    rows = staged(compared, "exact-dedup")
-    runs = rows.groupBy("text_sha256", "run").agg(best("run_keep").alias("run_keep"), F.max("run_size").alias("run_size"))
-    same = Window.partitionBy("text_sha256")
-    groups = runs.select(
-        "text_sha256",
-        "run",
-        best("run_keep").over(same).alias("keep_id"),
-        F.sum("run_size").over(same).alias("group_size"),
-    )
-    return rows.select("doc_id", "run", "text_sha256").join(groups, ["text_sha256", "run"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    leader = F.when(F.col("run").isNotNull() & (F.col("place") == 1), F.col("content"))
+    rows = staged(
+        _neighbours(docs, keep).select("id", "run", "run_keep", "run_size", F.sha2("content", 256).alias("text_sha256"), leader.alias("leader")),
+        "exact-dedup")
+    alone = rows.where("run IS NULL").select("id", F.col("run_keep").alias("keep_id"), F.col("run_size").alias("group_size"), "text_sha256")
+    same = Window.partitionBy("leader")
+    groups = rows.where("leader IS NOT NULL").select(
+        "text_sha256", "run", best("run_keep").over(same).alias("keep_id"), F.sum("run_size").over(same).alias("group_size"))
+    spread = rows.where("run IS NOT NULL").select("id", "run", "text_sha256").join(groups, ["text_sha256", "run"])
+    return alone.unionByName(spread.drop("run")).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of each text, all columns unchanged; documents without an id stay."""
-    dropped = exact_duplicates(docs, keep).where(~F.col("kept") & F.col("doc_id").isNotNull())
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, all columns unchanged.
+
+    Rows are judged one by one: of rows that repeat an id and a text one
+    stays, and a text stays whatever other texts have its id.
+    """
+    leaders = staged(_neighbours(docs, keep, F.struct(*docs.columns).alias("row")).where("place = 1").select(
+        "id", "run", F.when(F.col("run").isNotNull(), F.col("content")).alias("content"), "row"), "distinct-texts")
+    best = F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id")
+    first = F.row_number().over(Window.partitionBy("content").orderBy(best, "run"))
+    spread = leaders.where("run IS NOT NULL").withColumn("place", first).where("place = 1")
+    return leaders.where("run IS NULL").select("row.*").unionByName(spread.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

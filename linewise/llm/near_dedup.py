@@ -36,7 +36,7 @@ REGISTERS = BAND_ROWS * BANDS
 BLOCK_ROWS = 2048  # members of a bucket compared with as many others in one go
 
 _FACTORS = (mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, registers binary"
+_SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, registers binary"
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -79,12 +79,13 @@ def _sketches(size: int):
                     keys = np.array([[s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)] for s in sets]).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, len(texts)),
+                    batch.column(2).slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys[:, 0].view(np.int64)),
                     pa.array(keys[:, 1].view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
                     pa.array([row.tobytes() for row in values], pa.binary()),
-                ], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "registers"])
+                ], ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "registers"])
 
     return run
 
@@ -244,22 +245,11 @@ def _leftover_links(members: DataFrame, sketches: DataFrame, sets: DataFrame, pa
         "leftover-links")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The component of near duplicates that each document belongs to.
-
-    Reads ``doc_id`` and ``text``; other columns are ignored. Words are
-    compared after lower-casing A-Z. Two documents are linked when at least
-    ``percent`` of their distinct shingles of ``shingle_words`` words are
-    common to both; a shorter text is one shingle, and a text without words
-    (or null) is linked with nothing. Repeated rows of one id count as one
-    document each in the result. A document without an id can't be named: its
-    component is null and it is kept.
-
-    Returns doc_id, n_shingles, component_id (smallest id reachable), kept.
-    """
+def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with ``text_hash``, which tells rows of one id apart."""
     with_package(docs)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketched = staged(texts.mapInArrow(_sketches(shingle_words), _SKETCH), "sketches")
+    sketched = staged(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketches(shingle_words), _SKETCH), "sketches")
     usable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["set_a", "set_b", "n_shingles"]
     classes = usable.groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -287,15 +277,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     found = classes.join(parts, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     return sketched.join(found, same, "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_hash", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The component of near duplicates that each document belongs to.
+
+    Reads ``doc_id`` and ``text``; other columns are ignored. Words are
+    compared after lower-casing A-Z. Two documents are linked when at least
+    ``percent`` of their distinct shingles of ``shingle_words`` words are
+    common to both; a shorter text is one shingle, and a text without words
+    (or null) is linked with nothing. Repeated rows of one id count as one
+    document each in the result. A document without an id can't be named: its
+    component is null and it is kept.
+
+    Returns doc_id, n_shingles, component_id (smallest id reachable), kept.
+    """
+    return _judged(docs, shingle_words, percent).drop("text_hash")
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, all columns unchanged; documents without an id stay."""
-    dropped = near_duplicates(docs, shingle_words, percent).where(~F.col("kept"))
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each component, all columns unchanged; documents without an id stay.
+
+    Rows are judged by id and text, so a text stays whatever else has its id. Rows that repeat both are judged alike.
+    """
+    dropped = _judged(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
+    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

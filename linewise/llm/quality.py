@@ -149,13 +149,21 @@ def score_quality(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a classifier fitted on ``labels`` rejects; columns unchanged.
+    """``docs`` without the rows whose text a classifier fitted on ``labels`` rejects; columns unchanged.
 
-    Documents without an id stay, as do all when nothing can be learned.
+    Rows are judged one by one, by their text alone; all stay when nothing can be learned.
     """
-    scored = score_quality(docs, train_quality(docs, labels))
-    rejected = scored.where("predicted = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    net = train_quality(docs, labels)
+    if net is None:
+        return docs
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [probabilities(net, texts) for _, texts in blocks(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate([np.empty(0), *scores]) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from linewise.llm import exact_dedup
 from linewise.llm.components import components
 from linewise.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from linewise.llm.near_dedup import near_duplicates, without_near_duplicates
@@ -92,3 +93,27 @@ def test_components_of_a_path_a_star_and_a_pair(spark):
     links = spark.createDataFrame([*path, *star, (300, 200), (200, 300), (7, 7), (None, 4)], "x bigint, y bigint")
     expected = {i: 0 for i in range(1, 21)} | {100 + i: 100 for i in range(1, 30)} | {300: 200}
     assert {r.id: r.component for r in components(links).collect()} == expected
+
+
+def test_only_texts_with_very_many_copies_are_compared_between_runs(spark, monkeypatch):
+    """Without that comparison the sort alone still finds every other group; with it, all of them."""
+    monkeypatch.setattr(exact_dedup, "COPIES_TOGETHER", 20)
+    same_start = "one beginning for all of these made-up texts, longer than the splitters " * 2
+    texts = [f"{same_start}{i % 40}" for i in range(120)] + ["Frequent"] * 50 + ["frequent"] * 45
+    docs = [(i, t, "x", 1) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(docs, SCHEMA).repartition(5)
+    rows = exact_dedup._neighbours(frame, "smallest").collect()
+    assert {r.content for r in rows if r.run is not None} == {"frequent"}
+    assert all((r.run_keep, r.run_size) == (r.id % 40, 3) for r in rows if r.run is None)
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(frame).collect()}
+    assert found == {i: (i % 40, 3, i < 40) if i < 120 else (120, 95, i == 120) for i in range(215)}
+    assert sorted(r.doc_id for r in without_exact_duplicates(frame).collect()) == [*range(40), 120]
+
+
+def test_rows_are_judged_one_by_one(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    near, other = words + " more", " ".join(f"v{i}" for i in range(60))
+    rows = lambda df: sorted((r.doc_id, r.text) for r in df.collect())
+    docs = lambda *pairs: spark.createDataFrame([(i, t, "x", 1) for i, t in pairs], SCHEMA)
+    assert rows(without_exact_duplicates(docs((1, words), (1, words), (2, words), (2, other)))) == [(1, words), (2, other)]
+    assert rows(without_near_duplicates(docs((1, words), (2, near), (2, other)))) == [(1, words), (2, other)]

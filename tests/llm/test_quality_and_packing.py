@@ -88,3 +88,11 @@ def test_sequences_give_back_every_document(spark, data_root, reference):
         assert [at for at, _ in parts] == np.cumsum([0, *(n for _, n in parts[:-1])]).tolist()
         assert size <= SEQUENCE_TOKENS and size & (size - 1) == 0
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_the_quality_filter_judges_rows_by_their_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "good", "a"), (2, "bad", None), (2, "good", "b"), (None, "bad", "c"), (None, None, "d")], SCHEMA)
+    monkeypatch.setattr(quality, "train_quality", lambda docs, labels: np.float64(1))
+    monkeypatch.setattr(quality, "probabilities", lambda net, texts: np.array([float(t != b"bad") for t in texts]))
+    kept = quality.of_good_quality(docs, docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "good", "a"), (2, "good", "b"), (None, None, "d")]
