@@ -245,11 +245,28 @@ def _leftover_links(members: DataFrame, sketches: DataFrame, sets: DataFrame, pa
         "leftover-links")
 
 
-def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The result of :func:`near_duplicates` with ``text_hash``, which tells rows of one id apart."""
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The component of near duplicates that each document belongs to.
+
+    Reads ``doc_id`` and ``text``; other columns are ignored. Words are
+    compared after lower-casing A-Z. Two documents are linked when at least
+    ``percent`` of their distinct shingles of ``shingle_words`` words are
+    common to both; a shorter text is one shingle, and a text without words
+    (or null) is linked with nothing. Repeated rows of one id count as one
+    document each in the result. A document without an id can't be named: its
+    component is null and it is kept. An id that different texts share names
+    none of them, and is null in the result.
+
+    Returns doc_id, n_shingles, component_id (smallest id reachable), kept.
+    """
     with_package(docs)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketched = staged(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketches(shingle_words), _SKETCH), "sketches")
+    shared = staged(sketched.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("several")).where("several AND doc_id IS NOT NULL").select("doc_id"), "shared-ids")
+    if not shared.isEmpty():
+        unnamed = sketched.join(shared.withColumn("several", F.lit(True)), "doc_id", "left")
+        sketched = unnamed.withColumn("doc_id", F.when(F.col("several").isNull(), F.col("doc_id"))).drop("several")
+        texts = texts.join(shared, "doc_id", "left_anti")
     usable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["set_a", "set_b", "n_shingles"]
     classes = usable.groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -277,35 +294,18 @@ def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     found = classes.join(parts, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     return sketched.join(found, same, "left").select(
-        "doc_id", "text_hash", "n_shingles",
+        "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The component of near duplicates that each document belongs to.
-
-    Reads ``doc_id`` and ``text``; other columns are ignored. Words are
-    compared after lower-casing A-Z. Two documents are linked when at least
-    ``percent`` of their distinct shingles of ``shingle_words`` words are
-    common to both; a shorter text is one shingle, and a text without words
-    (or null) is linked with nothing. Repeated rows of one id count as one
-    document each in the result. A document without an id can't be named: its
-    component is null and it is kept.
-
-    Returns doc_id, n_shingles, component_id (smallest id reachable), kept.
-    """
-    return _judged(docs, shingle_words, percent).drop("text_hash")
-
-
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, all columns unchanged; documents without an id stay.
+    """``docs`` with one document of each component, all columns unchanged.
 
-    Rows are judged by id and text, so a text stays whatever else has its id. Rows that repeat both are judged alike.
+    Documents without an id stay, as do those whose id names different texts. Rows that repeat an id and its text are judged alike.
     """
-    dropped = _judged(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
-    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
-    return docs.join(dropped, same, "left_anti")
+    dropped = near_duplicates(docs, shingle_words, percent).where(~F.col("kept"))
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

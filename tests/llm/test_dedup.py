@@ -116,4 +116,5 @@ def test_rows_are_judged_one_by_one(spark):
     rows = lambda df: sorted((r.doc_id, r.text) for r in df.collect())
     docs = lambda *pairs: spark.createDataFrame([(i, t, "x", 1) for i, t in pairs], SCHEMA)
     assert rows(without_exact_duplicates(docs((1, words), (1, words), (2, words), (2, other)))) == [(1, words), (2, other)]
-    assert rows(without_near_duplicates(docs((1, words), (2, near), (2, other)))) == [(1, words), (2, other)]
+    ids_of_several_texts = docs((1, words), (2, near), (2, other), (3, near), (3, near), (4, other))
+    assert rows(without_near_duplicates(ids_of_several_texts)) == [(1, words), (2, other), (2, near), (4, other)]
