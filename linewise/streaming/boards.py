@@ -35,8 +35,9 @@ from linewise.operators.chat import match_channels
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.plans.window_boards import titled_boards
-from linewise.streaming.ingest import not_landed
-from linewise.streaming.sources import distinct_items, ensure_state_store, timestamped_lines, windowed
+from linewise.sources.workdirs import path_exists
+from linewise.streaming.ingest import land
+from linewise.streaming.sources import CLOCK_CHANNEL, distinct_items, ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -146,7 +147,7 @@ def report_batch_rows(batch: DataFrame) -> DataFrame:
 
 def channel_activity_rows(batch: DataFrame) -> DataFrame:
     """Messages and distinct authors per window and channel from per-author window counts."""
-    return batch.groupBy("window_end", "channel").agg(
+    return batch.where(F.col("channel") != CLOCK_CHANNEL).groupBy("window_end", "channel").agg(
         F.sum("n").cast("long").alias("messages"), F.count(F.lit(1)).alias("authors")
     )
 
@@ -186,10 +187,8 @@ def start(df: DataFrame, table: str, checkpoint: str, finish: BatchFn | None = N
 
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Everything a streaming job has written so far (empty with ``schema`` before any batch)."""
-    try:
-        return spark.read.parquet(table).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    none = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*none.columns) if path_exists(spark, table) else none
 
 
 # ---- the jobs ------------------------------------------------------------------------------
@@ -236,10 +235,10 @@ def malformed_lines_query(stream: DataFrame, followed: DataFrame, table: str, ch
 
     Runs next to :func:`author_board_query` on the same stream, with its own checkpoint.
     """
-    put = idempotent_writer(table)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        put(not_landed(batch.distinct(), table, batch_id, ["line_id", "channel"]), batch_id)
+        kept = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        land(kept, table, batch_id, ["line_id", "channel"])
+        kept.unpersist()
 
     return start(malformed_followed_lines(stream, followed), table, checkpoint, write=write, **kw)
 

@@ -2,11 +2,13 @@
 
 Each micro-batch of distinct lines is split in two: well-formed messages
 (author, channel and body parsed out) and everything else, labelled with
-its protocol command. Both are written per batch id with overwrite, so a
-replayed batch replaces its own output. Copies are removed within the batch
-and against what other batches have landed for the same times of arrival (a
-re-delivered row repeats whole, so a copy carries the same ``received_at``).
-A line counts however late it lands, and the query keeps no state.
+its protocol command. Both tables are partitioned by the hour of arrival and
+the batch, and a batch replaces only its own partitions, so a replayed one
+changes nothing. Copies are removed within the batch and against what other
+batches have landed for the same hours (a re-delivered row repeats whole, so a
+copy carries the same ``received_at``). A batch therefore opens and lists only
+the hours that its own lines arrived in, however much has landed before. A
+line counts however late it lands, and the query keeps no state.
 """
 
 from __future__ import annotations
@@ -46,15 +48,17 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, quarantined
 
 
-def not_landed(rows: DataFrame, table: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """``rows`` without those that another batch has already written to ``table``."""
+def land(rows: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
+    """Add a batch's ``rows`` (with ``received_at``) to ``table``, but for those whose ``keys`` another batch has landed."""
     spark = rows.sparkSession
-    arrived = rows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
-    if arrived[0] is None or not path_exists(spark, table):
-        return rows
-    landed = spark.read.schema(StructType(rows.schema.fields).add("batch_id", "long")).parquet(table).where(
-        (F.col("batch_id") != batch_id) & F.col("received_at").between(arrived[0], arrived[1]))
-    return rows.join(landed.select(*keys), keys, "left_anti")
+    timed = rows.withColumn("arrival_hour", F.coalesce(F.floor(F.unix_seconds("received_at") / 3600), F.lit(-1)))
+    hours = [r.arrival_hour for r in timed.select("arrival_hour").distinct().collect()]  # those of one micro-batch
+    paths = [path for hour in hours if path_exists(spark, path := os.path.join(table, f"arrival_hour={hour}"))]
+    if paths:
+        landed = spark.read.schema(StructType(rows.schema.fields).add("batch_id", "long").add("arrival_hour", "long")).option("basePath", table)
+        timed = timed.join(landed.parquet(*paths).where(F.col("batch_id") != batch_id).select(*keys), keys, "left_anti")
+    timed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "arrival_hour", "batch_id").parquet(table)
 
 
 def ingest_query(stream: DataFrame, output_root: str, checkpoint: str, available_now: bool = True,
@@ -63,8 +67,7 @@ def ingest_query(stream: DataFrame, output_root: str, checkpoint: str, available
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         for name, rows in zip((MESSAGES, QUARANTINE), split_batch(kept), strict=True):
-            table = os.path.join(output_root, name)
-            not_landed(rows, table, batch_id, ["line_id"]).write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+            land(rows, os.path.join(output_root, name), batch_id, ["line_id"])
         kept.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -46,6 +46,26 @@ def read_chat_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
+# A message to a channel that can't be listed, so that it passes all filters on lines but counts on no board.
+CLOCK_CHANNEL = "\0"
+CLOCK_LINE = f":\0!\0 PRIVMSG #{CLOCK_CHANNEL} :\0"
+
+
+def with_clock(stream: DataFrame, allowance: str = "5 minutes") -> DataFrame:
+    """``stream`` with the time of day going on where no line arrives, for live queries.
+
+    Event time otherwise stands still when chat falls silent, and the last
+    windows are never emitted. A clock row each second moves it on. The clock
+    runs ``allowance`` late: a line may take that long from its arrival to
+    landing without missing a window. After a stop, the first micro-batch
+    takes all that has landed, so don't limit its files.
+    """
+    ticks = stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    at = F.col("timestamp") - F.expr(f"INTERVAL {allowance}")
+    return stream.unionByName(ticks.select(
+        F.lit(None).cast("bigint").alias("line_id"), at.alias("ts"), at.alias("received_at"), F.lit(CLOCK_LINE).alias("line")))
+
+
 def timestamped_lines(stream: DataFrame) -> DataFrame:
     """Timestamped lines under the event-time watermark (null-ts lines are in no window).
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 
@@ -42,6 +43,24 @@ def test_small_sets(spark, scratch, rows):
     assert {tuple(r) for r in record_tree.levels_of(records, os.path.join(scratch, "tree")).collect()} == walked(rows)
 
 
+def test_random_sets(spark, scratch):
+    """Made-up sets with chains, records that several others list, and loops."""
+    rng = random.Random(4)
+    rows = [(s, c, [rng.randrange(40) for _ in range(rng.choice([0, 1, 1, 2, 3]))]) for s in range(12) for c in range(40)]
+    rows += [(99, c, [c + 1] if c % 7 else [c + 1, c + 5]) for c in range(60)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    assert {tuple(r) for r in record_tree.levels_of(records, os.path.join(scratch, "tree")).collect()} == walked(rows)
+
+
+def test_a_deep_chain_takes_few_rounds(spark, scratch):
+    n = 10_000
+    folder = os.path.join(scratch, "tree")
+    records = spark.range(n).selectExpr("1L AS set_id", "int(id) AS code", "array(int(id) + 1) AS children")
+    found = record_tree.levels_of(records, folder)
+    assert found.where(f"level = code AND root = 0 AND parent <=> nullif(code - 1, -1)").count() == found.count() == n
+    assert all(len(os.listdir(os.path.join(folder, part))) <= 16 for part in ("chains", "roots", "joints"))
+
+
 def test_children_without_a_record_are_written(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "out")

@@ -7,13 +7,14 @@ checkpoint. A final row far in the future closes every real window.
 
 import datetime as dt
 import os
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from linewise.sources.tables import CHAT_LINES_SCHEMA
 from linewise.streaming import boards, ingest
-from linewise.streaming.sources import read_chat_stream
+from linewise.streaming.sources import read_chat_stream, with_clock
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -142,3 +143,58 @@ def test_generic_fold_stream_equals_alternating(spark, scratch):
     rows_a = {tuple(r) for r in boards.read_table(spark, a, boards.BOARD_SCHEMA).collect()}
     rows_b = {tuple(r) for r in boards.read_table(spark, b, boards.BOARD_SCHEMA).collect()}
     assert rows_a == rows_b and rows_a
+
+
+def test_landing_opens_only_the_hours_of_its_own_lines(spark, scratch):
+    at = lambda hours: BASE + dt.timedelta(hours=hours)
+    rows = [(i, at(i), at(i), ":x!x@h PRIVMSG #c :hi") for i in range(3)]
+    landing, root, checkpoint = (os.path.join(scratch, p) for p in ("landing", "root", "checkpoint"))
+
+    def run(part, name):
+        spark.createDataFrame(part, CHAT_LINES_SCHEMA).write.parquet(os.path.join(landing, name))
+        ingest.ingest_query(read_chat_stream(spark, os.path.join(landing, "*")), root, checkpoint).awaitTermination()
+
+    run(rows[:2], "first")
+    # A file that can't be read, made up for the test, in the hour that no later batch has lines of.
+    hour = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+    messages = os.path.join(root, ingest.MESSAGES)
+    damaged = os.path.join(messages, f"arrival_hour={hour}", "batch_id=77")
+    os.makedirs(damaged)
+    with open(os.path.join(damaged, "part-0.parquet"), "w") as f:
+        f.write("not parquet")
+    run([rows[1], rows[2], rows[2]], "re-delivered")
+    later = [os.path.join(messages, f"arrival_hour={hour + k}") for k in (1, 2)]
+    assert sorted(r.line_id for r in spark.read.option("basePath", messages).parquet(*later).collect()) == [1, 2]
+
+
+def test_a_quiet_stream_still_emits_its_last_windows(spark, scratch):
+    """No closing row: the clock alone closes the windows, and a restart changes nothing."""
+    rows = _rows()
+    vocab = spark.createDataFrame([("a",), ("b",)], "token string")
+    followed = spark.createDataFrame([("c",)], "channel string")
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows, CHAT_LINES_SCHEMA).write.parquet(os.path.join(landing, "all"))
+    expected = dict(_expected_counts(rows))
+    authors = {end for _, ts, recv, line in rows if "PRIVMSG" in line and ts <= recv
+               for k in range(1, 6) if recv < (end := ts.replace(second=0) + dt.timedelta(minutes=k)) + dt.timedelta(minutes=10)}
+
+    def found():
+        emoticons = boards.read_table(spark, os.path.join(scratch, "emoticons"), boards.EMOTICON_COUNT_SCHEMA).collect()
+        talk = boards.read_table(spark, os.path.join(scratch, "authors"), boards.AUTHOR_BOARD_SCHEMA).collect()
+        return {(r.window_end, r.token): r.n for r in emoticons}, {r.window_end for r in talk}, len(emoticons), len(talk)
+
+    for _ in range(2):
+        stream = with_clock(read_chat_stream(spark, os.path.join(landing, "*")))
+        queries = [
+            boards.emoticon_window_counts_query(stream, vocab, os.path.join(scratch, "emoticons"), os.path.join(scratch, "c1"), available_now=False),
+            boards.author_board_query(stream, followed, os.path.join(scratch, "authors"), os.path.join(scratch, "c2"), available_now=False)]
+        try:
+            deadline = time.monotonic() + 120
+            while found() != (expected, authors, len(expected), len(authors)):
+                assert time.monotonic() < deadline and all(q.exception() is None for q in queries)
+                time.sleep(2)
+            time.sleep(6)
+        finally:
+            for query in queries:
+                query.stop()
+    assert found() == (expected, authors, len(expected), len(authors))
