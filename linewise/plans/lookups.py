@@ -12,6 +12,8 @@ it is never compiled.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,23 @@ def vocabulary_of(emote_docs: DataFrame) -> DataFrame:
     return _earliest(emoticon_vocabulary_of(emote_docs)).select(F.col("value").alias("token")).distinct()
 
 
+def _latest(rows: DataFrame, before: datetime) -> DataFrame:
+    """Rows of the document fetched last before ``before`` among ``rows``."""
+    last = rows.where(F.col("fetched_at") < F.lit(before)).agg(F.max(F.struct("fetched_at", "doc_id")).alias("_last")).select(
+        F.col("_last.doc_id").alias("doc_id"))
+    return rows.join(F.broadcast(last), "doc_id", "left_semi")  # one row
+
+
+def latest_vocabulary_of(emote_docs: DataFrame, before: datetime) -> DataFrame:
+    """Distinct codes of the last usable emoticon-set document fetched before a time; empty if there is none."""
+    return _latest(emoticon_vocabulary_of(emote_docs), before).select(F.col("value").alias("token")).distinct()
+
+
+def latest_channels_of(listing_docs: DataFrame, before: datetime, k: int = TOP_COUNT) -> DataFrame:
+    """The top k channels of the last usable listing fetched before a time; empty if there is none."""
+    return _latest(top_channels_of(listing_docs, k), before).select("rnk", "channel", "viewers")
+
+
 def vocabulary_changes_of(emote_docs: DataFrame) -> DataFrame:
     """Codes added or removed between consecutive usable emoticon-set documents.
 

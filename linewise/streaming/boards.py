@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -128,21 +129,23 @@ def board_rows(metric: str, groups: Sequence[str], key: str, columns: Sequence[s
     return finish
 
 
-def report_batch_rows(batch: DataFrame) -> DataFrame:
-    """Titled report rows from a micro-batch of scored emoticon and author rows."""
+def titled_scores(batch: DataFrame) -> DataFrame:
+    """(title, window_end, rnk, token, score) of all boards from a micro-batch of scored emoticon and author rows."""
     emo = batch.where(F.col("board") == "emoticons")
     authors = batch.where(F.col("board") == "authors")
-    top = rank_within(emo.withColumn("score", F.col("cumulative")), ["window_end"], "score", ["key"])
-    rising = rank_within(emo.withColumn("score", F.col("alternating")), ["window_end"], "score", ["key"])
-    auth = rank_within(authors.withColumn("score", F.col("cumulative")), ["window_end", "channel"], "score", ["key"])
-    return (
-        top.select(F.lit(TOP_TITLE).alias("title"), "window_end", "rnk", report_text("key").alias("text"))
-        .unionByName(rising.select(F.lit(RISING_TITLE).alias("title"), "window_end", "rnk", report_text("key").alias("text")))
-        .unionByName(
-            auth.select(F.concat(F.lit(AUTHORS_TITLE), F.col("channel")).alias("title"), "window_end", "rnk",
-                        report_text("key").alias("text"))
-        )
-    )
+    boards = [
+        (emo, F.lit(TOP_TITLE), "cumulative", ["window_end"]),
+        (emo, F.lit(RISING_TITLE), "alternating", ["window_end"]),
+        (authors, F.concat(F.lit(AUTHORS_TITLE), F.col("channel")), "cumulative", ["window_end", "channel"]),
+    ]
+    rows = [rank_within(scored.withColumn("score", F.col(metric)), groups, "score", ["key"]).select(
+        title.alias("title"), "window_end", "rnk", F.col("key").alias("token"), "score") for scored, title, metric, groups in boards]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def report_batch_rows(batch: DataFrame) -> DataFrame:
+    """Titled report rows from a micro-batch of scored emoticon and author rows."""
+    return titled_scores(batch).select("title", "window_end", "rnk", report_text("token").alias("text"))
 
 
 def channel_activity_rows(batch: DataFrame) -> DataFrame:
@@ -251,10 +254,21 @@ def channel_activity_query(stream: DataFrame, table: str, checkpoint: str, **kw)
 def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame, table: str, checkpoint: str,
                  **kw) -> StreamingQuery:
     """The whole chat report (all boards, all followed channels) from one streaming query."""
+    return cumulative_boards_query(stream, vocabulary, followed, table, checkpoint, finish=report_batch_rows, **kw)
+
+
+def cumulative_boards_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame, table: str, checkpoint: str,
+                            finish: BatchFn = titled_scores, **kw) -> StreamingQuery:
+    """All cumulative and rising boards with their scores, from one streaming query.
+
+    To follow new emoticons or channels, stop the query and start it again on
+    the same checkpoint with new lookups: open windows and all scores carry
+    on, and each line counts by the lookups of the query that reads it.
+    """
     ensure_state_store(stream.sparkSession)
     counts = window_counts(board_items(timestamped_lines(stream), vocabulary, followed), ["board", "channel", "key"], ["part"])
     scored = running_scores(counts, ["board", "channel", "key"])
-    return start(scored, table, checkpoint, report_batch_rows, **kw)
+    return start(scored, table, checkpoint, finish, **kw)
 
 
 def window_boards_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame, table: str, checkpoint: str,
