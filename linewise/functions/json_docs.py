@@ -7,7 +7,10 @@ document is accepted or skipped by a per-row expression, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Document states, in the order the first applicable one is reported.
@@ -22,13 +25,27 @@ OK = "ok"
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Documents parsed by frames made within this may repeat a key; its last value counts.
+
+    Spark fixes the rule when a frame is made, and the session's own setting stays as it was.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def parsed(json_col: str | Column) -> Column:
     """The document as a VARIANT; null unless the whole text is one JSON value.
 
     The parser stops at the end of the first value. Text after it is caught by
     parsing the document inside an object and inside an array: no such text
-    can be ignored in both. A document that repeats a key counts as malformed
-    unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    can be ignored in both. Select it under :func:`repeated_keys_allowed`.
     """
     c = F.col(json_col) if isinstance(json_col, str) else json_col
     inside = lambda start, end: F.try_parse_json(F.concat(F.lit(start), c, F.lit(end)))

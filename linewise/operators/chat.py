@@ -100,3 +100,13 @@ def loose_authors(lines: DataFrame, channels: DataFrame) -> tuple[DataFrame, Dat
     authored = match_channels(lines.where(ok).withColumn("author", irc.loose_author("line")), channels, ("line_id", "ts", "author"))
     malformed = match_channels(lines.where(~ok), channels, ("line_id", "line"))
     return authored, malformed.select("line_id", "channel", "line")
+
+
+def judged_authors(lines: DataFrame, channels: DataFrame) -> DataFrame:
+    """As :func:`loose_authors`, in one frame that can be stored: (line_id, ts, channel, author, line).
+
+    ``author`` is null where it cannot be taken, and only there the row has the line.
+    """
+    author = irc.loose_author("line")
+    named = lines.select("line_id", "ts", "line", author.alias("author"), F.when(author.isNull(), F.col("line")).alias("odd"))
+    return match_channels(named, channels, ("line_id", "ts", "author", "odd")).select("line_id", "ts", "channel", "author", F.col("odd").alias("line"))

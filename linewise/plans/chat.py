@@ -137,11 +137,23 @@ def followed_authors(spark: SparkSession, tables_dir: str, match: str = "contain
     return C.loose_authors(lines, followed)
 
 
+def stored_followed_authors(spark: SparkSession, tables_dir: str, rejects: str) -> DataFrame:
+    """Lines of followed channels with their author, from one scan of the log; those without one are written to ``rejects``."""
+    path = workdirs.fresh_dir(spark, "followed-authors")
+    C.judged_authors(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), _followed(spark, tables_dir)).write.parquet(path)
+    found = spark.read.parquet(path)
+    found.where("author IS NULL").select("line_id", "channel", "line").write.parquet(rejects)
+    return found.where("author IS NOT NULL").select("line_id", "ts", "channel", "author")
+
+
+def _author_counts(authored: DataFrame) -> DataFrame:
+    return authored.groupBy("channel", "author").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def author_counts_with_rejects(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Messages per (followed channel, author), and the matched lines without an author."""
     authored, malformed = followed_authors(spark, tables_dir)
-    counts = authored.groupBy("channel", "author").agg(F.count(F.lit(1)).alias("messages"))
-    return counts, malformed
+    return _author_counts(authored), malformed
 
 
 def author_counts(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
@@ -150,9 +162,7 @@ def author_counts(spark: SparkSession, tables_dir: str, rejects: str | None = No
     Matched lines without an author are written to ``rejects`` (by default a
     new table in the checkpoint folder).
     """
-    counts, malformed = author_counts_with_rejects(spark, tables_dir)
-    malformed.write.parquet(rejects or workdirs.fresh_dir(spark, "author_counts-rejects"))
-    return counts
+    return _author_counts(stored_followed_authors(spark, tables_dir, rejects or workdirs.fresh_dir(spark, "author_counts-rejects")))
 
 
 def top_authors_overall(spark: SparkSession, tables_dir: str, k: int = TOP_COUNT) -> DataFrame:

@@ -32,7 +32,7 @@ DONE_FOLDER = "done"
 # Fields of a rebuilt record, separated by ';'.
 RECORD_FIELDS = ("code", "name", "children", "attr_1", "attr_2", "date_1", "date_2")
 # Pattern of the two date fields: d.M.yyyy H:mm:ss (no zone).
-DATE_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+DATE_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
 
 
 @dataclass
@@ -120,14 +120,15 @@ def parse_records(rebuilt: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = split.where(F.size("_f") == len(RECORD_FIELDS))
     bad = split.where(F.size("_f") != len(RECORD_FIELDS)).select("set_id", "pos", "line")
 
-    def integer(c):
-        return F.expr(f"try_cast(trim({c}) AS INT)") if isinstance(c, str) else c
+    def integer(text):
+        digits = F.trim(text)  # a cast alone would also ignore tabs and line breaks
+        return F.when(digits.rlike(r"^[+-]?[0-9]+\z"), digits.try_cast("int"))
 
     def field(i):
         return F.col("_f").getItem(i)
 
     pieces = F.filter(F.split(F.trim(field(2)), r"\+", -1), lambda p: F.trim(p) != "")
-    as_ints = F.transform(pieces, lambda p: F.trim(p).try_cast("int"))
+    as_ints = F.transform(pieces, integer)
     children = F.when(F.exists(as_ints, lambda x: x.isNull()), F.lit(None)).otherwise(as_ints)
 
     def date(i):
@@ -140,11 +141,11 @@ def parse_records(rebuilt: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     records = good.select(
         "set_id", "pos",
-        F.trim(field(0)).try_cast("int").alias("code"),
+        integer(field(0)).alias("code"),
         field(1).alias("name"),
         children.cast("array<int>").alias("children"),
-        F.trim(field(3)).try_cast("int").alias("attr_1"),
-        F.trim(field(4)).try_cast("int").alias("attr_2"),
+        integer(field(3)).alias("attr_1"),
+        integer(field(4)).alias("attr_2"),
         date(5).alias("date_1"),
         date(6).alias("date_2"),
     )

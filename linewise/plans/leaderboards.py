@@ -181,9 +181,7 @@ def top_authors(spark: SparkSession, tables_dir: str, rejects: str | None = None
     Matched lines without an author are written to ``rejects`` (by default a
     new table in the checkpoint folder).
     """
-    board, malformed = top_authors_with_rejects(spark, tables_dir)
-    malformed.write.parquet(rejects or workdirs.fresh_dir(spark, "top_authors-rejects"))
-    return board
+    return _author_board(chat.stored_followed_authors(spark, tables_dir, rejects or workdirs.fresh_dir(spark, "top_authors-rejects")), CUMULATIVE)
 
 
 def top_authors_window(spark: SparkSession, tables_dir: str) -> DataFrame:

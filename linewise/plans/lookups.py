@@ -30,8 +30,9 @@ SEED_BOARDS = ("top_emoticons", "rising_emoticons", "top_authors")
 
 
 def _judged(docs: DataFrame, field: str, requires: tuple[str, ...]) -> DataFrame:
-    parsed = docs.select(
-        "doc_id", "fetched_at", J.parsed("json").alias("_doc"), J.written_values("json", field, requires).alias("_written"))
+    with J.repeated_keys_allowed(docs.sparkSession):
+        parsed = docs.select(
+            "doc_id", "fetched_at", J.parsed("json").alias("_doc"), J.written_values("json", field, requires).alias("_written"))
     return parsed.select(
         "doc_id", "fetched_at", "_doc", "_written",
         J.document_status(F.col("_doc"), field, requires).alias("status"),

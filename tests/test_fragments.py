@@ -70,6 +70,12 @@ def test_parse_records(spark):
     assert [r.pos for r in bad.collect()] == [2]
 
 
+def test_only_spaces_around_numbers_and_dates_are_ignored(spark):
+    rebuilt = spark.createDataFrame([(1, 0, "1\t;n;2+3\t; 4 ;\r5; 1.2.2020 3:04:05 ;1.2.2020 3:04:05\r")], "set_id long, pos long, line string")
+    (row,) = fragments.parse_records(rebuilt)[0].collect()
+    assert (row.code, row.children, row.attr_1, row.attr_2, row.date_2) == (None, None, 4, None, None) and row.date_1.second == 5
+
+
 def test_rebalance_two_ordered_ranges(spark):
     rows = fragments.rebalance_sets(_frags(spark, SETS)).collect()
     by_set = {}

@@ -42,6 +42,13 @@ def test_values(spark):
     ]
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    docs = _docs(spark, [(1, '{"emoticons":null,"emoticons":[{"regex":1,"id":2,"regex":20.0},{"regex":"a"}]}'), (2, '{"emoticons":[{"regex":"a"}],"emoticons":[]}')])
+    assert [(r.doc_id, r.idx, r.value) for r in lookups.emoticon_vocabulary_of(docs).orderBy("idx").collect()] == [(1, 0, "20.0"), (1, 1, "a")]
+    found = lookups.document_errors(docs, "emote_sets", lookups.EMOTICON_FIELD, lookups.EMOTICON_REQUIRES).collect()
+    assert {r.doc_id: r.status for r in found} == {1: "ok", 2: "empty"}
+
+
 def test_vocabulary_is_earliest_usable_document(spark):
     docs = [(1, "broken"), (2, '{"emoticons":[{"regex":"b"},{"regex":"b"}]}'), (3, '{"emoticons":[{"regex":"c"}]}')]
     assert [r.token for r in lookups.vocabulary_of(_docs(spark, docs)).collect()] == ["b"]

@@ -45,7 +45,7 @@ def test_vocabulary_is_broadcast(spark, folder):
 
 
 def test_followed_channels_are_broadcast(spark, folder):
-    plan = _plan(leaderboards.top_authors(spark, folder))
+    plan = _plan(leaderboards.top_authors_window(spark, folder))
     assert "BroadcastNestedLoopJoin" in plan
     assert "CartesianProduct" not in plan
 
