@@ -17,9 +17,11 @@ PART_TURNS = 256
 
 def _rendered(turn: Column, speaker: Column) -> Column:
     """Header, words and end of one turn as seen by ``speaker``."""
+    # A mark within the words must not read as the end of the turn or the start of another.
+    escaped = lambda words: F.replace(words, F.lit("<|"), F.lit("<\\|"))
     header = (F.when(turn["role"] == "system", F.lit("<|system|>\n")).when(turn["role"] == speaker, F.lit("<|assistant|>\n"))
-              .otherwise(F.concat(F.lit("<|user name="), turn["role"], F.lit("|>\n"))))
-    return F.struct(header.alias("header"), turn["text"].alias("text"), (turn["role"] == speaker).alias("learn"))
+              .otherwise(F.concat(F.lit("<|user name="), escaped(turn["role"]), F.lit("|>\n"))))
+    return F.struct(header.alias("header"), escaped(turn["text"]).alias("text"), (turn["role"] == speaker).alias("learn"))
 
 
 def _spans(pieces: Column) -> Column:
@@ -45,7 +47,8 @@ def participant_views(turns: DataFrame) -> DataFrame:
     role and text; a turn without a number comes first. A null text is empty and
     a null role is the speaker ``unknown``. A turn without conv_id is a dialogue
     of its own. Long dialogues come in parts of ``PART_TURNS`` turn numbers, so
-    no task holds more than a part.
+    no task holds more than a part; later parts begin with the dialogue's first
+    instruction. ``<|`` within names and texts is written as ``<\\|``.
 
     Returns conv_id, speaker, part, n_turns, rendered, learn (spans to learn).
     """
@@ -58,8 +61,16 @@ def participant_views(turns: DataFrame) -> DataFrame:
     key = ["conv_id", "alone"]
     speakers = clean.where("role <> 'system'").select(*[F.col(c).alias(f"of_{c}") for c in key], F.col("role").alias("speaker")).distinct()
     parts = clean.groupBy(*key, "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of_conv_id")) & (F.col("alone") == F.col("of_alone")))
-    pieces = seen.select("conv_id", "speaker", "part", F.transform("turns", lambda t: _rendered(t, F.col("speaker"))).alias("pieces"))
+    same = lambda of: F.col("conv_id").eqNullSafe(F.col(f"{of}_conv_id")) & (F.col("alone") == F.col(f"{of}_alone"))
+    seen = parts.join(speakers, same("of"))
+    if clean.where(F.col("part") != 0).isEmpty():
+        whole = seen
+    else:
+        first = clean.where("role = 'system'").groupBy(*[F.col(c).alias(f"told_{c}") for c in key]).agg(
+            F.min(F.struct("turn", "role", "text")).alias("told"), F.min("part").alias("told_part"))
+        again = F.when(F.col("part") > F.col("told_part"), F.concat(F.array("told"), F.col("turns"))).otherwise(F.col("turns"))
+        whole = seen.join(first, same("told"), "left").withColumn("turns", again)
+    pieces = whole.select("conv_id", "speaker", "part", F.transform("turns", lambda t: _rendered(t, F.col("speaker"))).alias("pieces"))
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["text"], F.lit("<|end|>\n"))), "")
     return pieces.select("conv_id", "speaker", "part", F.size("pieces").alias("n_turns"), text.alias("rendered"), _spans(F.col("pieces")).alias("learn"))
 

@@ -74,12 +74,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, volume: float
 
     row = F.struct(*[F.col(c) for c in docs.columns if c.lower() != "copy"])
     chosen = docs.select(row.alias("row")).join(upto, F.col("row.source").eqNullSafe(F.col("mixed_source")))
-    draw = _uniform(F.lit(seed), F.col("row.doc_id"))
+    # The text is part of a row's number, as many rows may lack an id.
+    numbered = chosen.withColumn("number", F.xxhash64("row.doc_id", "row.text"))
+    draw = _uniform(F.lit(seed), F.col("number"))
     copies = F.size(F.filter("upto", lambda p: p <= draw))
-    repeated = chosen.select("row", copies.alias("copies")).where("copies > 0").select(
-        "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    repeated = numbered.select("row", "number", copies.alias("copies")).where("copies > 0").select(
+        "row", "number", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     # A hash of each copy decides both its partition and its place there: a random order of all rows.
-    shuffled = repeated.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
+    shuffled = repeated.withColumn("place", F.xxhash64(F.lit(seed + 1), "number", "copy"))
     return shuffled.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
 
 

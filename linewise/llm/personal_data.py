@@ -35,12 +35,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+")
 _BEFORE = re.compile(r"([A-Za-z_]+)[\s\"'=:]*\Z")
-# The whole value after an announcing word: what is in quotes, or all up to the next space.
+# The value after an announcing word: what is in quotes, or all up to the next space or quote. Where
+# that is, is looked up once for all words before it: each could announce a value that ends there.
 _VALUE = re.compile(
     rf"(?<![A-Za-z_])(?i:{'|'.join(sorted(ANNOUNCING))})(?=[\s\"'=:])[\"']?\s*+(?:[=:]++>?\s*+)?"
-    r"(?:\"([^\"\n]++)\"|'([^'\n]++)'|[\"']?([^\s\"']++))")
+    r"(?:\"([^\"\n]++)\"|'([^'\n]++)'|[\"']?(?=[^\s\"'])())")
+_UNQUOTED = re.compile(r"[^\s\"']++")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-CANDIDATE_CHARS = 8  # shorter words that nothing announces are too common to be told apart
 
 LABELERS = 5
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -81,13 +82,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidate_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Announced values, and long words with digits outside them, by start; none overlaps a span of ``base``."""
-    values, at, taken = [], 0, iter([*base, (len(text) + 1, 0, len(text) + 1)])
+    """Announced values, and words with digits outside them, by start; none overlaps a span of ``base``."""
+    values, at, run_end, value_end, taken = [], 0, 0, 0, iter([*base, (len(text) + 1, 0, len(text) + 1)])
     block = next(taken)
     while m := _VALUE.search(text, at):
         start, end = m.span(m.lastindex)
         if m.lastindex == 3:
-            end = start + len(m[3].rstrip(".,;:)]}>"))
+            if start >= run_end:
+                run_end = value_end = _UNQUOTED.match(text, start).end()
+                while value_end > start and text[value_end - 1] in ".,;:)]}>":
+                    value_end -= 1
+            end = max(start, value_end)
         at = max(start, m.start() + 1)  # a value may itself announce the next
         while block[2] <= start:
             block = next(taken)
@@ -100,7 +105,7 @@ def candidate_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[i
     for m in _CANDIDATE.finditer(text):
         while block[1] <= m.start():
             block = next(taken)
-        if m.end() - m.start() >= CANDIDATE_CHARS and m.end() <= block[0]:
+        if m.end() <= block[0]:
             found.append(m.span())
     return sorted(found)
 

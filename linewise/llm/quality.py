@@ -24,6 +24,7 @@ from linewise.sources.tables import read_table
 WIDTH = 4  # bytes that a filter sees
 FILTERS = 8
 STRIDE = 128  # chunks are two strides long and start one stride apart
+SLICE_STRIDES = 8192
 SAMPLE_DOCUMENTS = 1600  # of each label
 EPOCHS = 8
 
@@ -45,15 +46,26 @@ def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data + bytes(WIDTH), np.uint8), np.cumsum([0, *strides])
 
 
-def _responses(net: ByteNetwork, data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Filter responses by (stride, place, filter); places that would see the next text are silent."""
-    size = len(data) - WIDTH
-    out = net.filters[0].take(data[:size], axis=0)
-    for k in range(1, WIDTH):
-        out += net.filters[k].take(data[k : k + size], axis=0)
-    out = out.reshape(-1, STRIDE, FILTERS)
-    out[first[1:] - 1, STRIDE - WIDTH + 1 :] = -1e9
-    return out
+def _peaks(net: ByteNetwork, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest response of each filter in each stride, and its place there.
+
+    Long texts are gone through in slices, so that no more than a slice's
+    responses are held. Places that would see the next text are silent.
+    """
+    count, ends = first[-1], first[1:] - 1
+    peaks, places = np.empty((count, FILTERS), np.float32), np.empty((count, FILTERS), np.uint8)
+    for at in range(0, count, SLICE_STRIDES):
+        until = min(at + SLICE_STRIDES, count)
+        size = (until - at) * STRIDE
+        seen = data[at * STRIDE : at * STRIDE + size + WIDTH]
+        out = net.filters[0].take(seen[:size], axis=0)
+        for k in range(1, WIDTH):
+            out += net.filters[k].take(seen[k : k + size], axis=0)
+        out = out.reshape(-1, STRIDE, FILTERS)
+        out[ends[(ends >= at) & (ends < until)] - at, STRIDE - WIDTH + 1 :] = -1e9
+        places[at:until] = place = out.argmax(axis=1)
+        peaks[at:until] = np.take_along_axis(out, place[:, None], axis=1)[:, 0]
+    return peaks, places
 
 
 def _pooled(peaks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +80,7 @@ def _pooled(peaks: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def probabilities(net: ByteNetwork, texts: list[bytes]) -> np.ndarray:
     data, first = _laid_out(texts)
-    peaks = np.maximum(_responses(net, data, first).max(axis=1) + net.bias, 0)
+    peaks = np.maximum(_peaks(net, data, first)[0] + net.bias, 0)
     pooled, _ = _pooled(peaks, first)
     return 1 / (1 + np.exp(-np.clip(pooled @ net.output + net.offset, -30, 30).astype(np.float64)))
 
@@ -87,9 +99,8 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0, epochs: int = EPO
         for at in range(0, len(order), 32):
             rows = order[at : at + 32]
             data, first = _laid_out([texts[i] for i in rows])
-            responses = _responses(net, data, first)
-            place = responses.argmax(axis=1)
-            peaks = np.maximum(np.take_along_axis(responses, place[:, None], axis=1)[:, 0] + net.bias, 0)
+            peaks, place = _peaks(net, data, first)
+            peaks = np.maximum(peaks + net.bias, 0)
             pooled, chosen = _pooled(peaks, first)
             guess = 1 / (1 + np.exp(-np.clip(pooled @ net.output + net.offset, -30, 30)))
             error = (guess - labels[rows]) * share[rows] / len(rows)

@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from linewise.llm.mixing import mix_sources
 
 SCHEMA = "doc_id bigint, text string, source string, copy string"  # `copy` clashes with the added column
@@ -31,3 +33,11 @@ def test_odd_rows(spark):
     per_row = Counter((r.doc_id, r.copy) for r in rows)
     assert {n for (i, _), n in per_row.items() if i == 1} == {2}
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(4000).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "concat('text number ', id + 10000) AS text", "'s' AS source")
+    found = mix_sources(docs, volume=3.0)
+    counts = [r["count"] for r in found.groupBy("text").count().collect()]
+    assert 11_300 < sum(counts) < 12_700 and set(range(1, 8)) <= set(counts)
+    assert found.groupBy(F.spark_partition_id()).count().count() > 1

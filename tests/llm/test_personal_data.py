@@ -2,8 +2,9 @@
 
 import random
 import re
+import time
 
-from linewise.llm.personal_data import base_spans, candidate_spans, document_personal_data, personal_spans
+from linewise.llm.personal_data import base_spans, candidate, candidate_spans, document_personal_data, personal_spans
 
 
 def plain_spans(text):
@@ -76,3 +77,12 @@ def test_documents_report(spark, data_root):
     secrets = [texts[r.doc_id][int(a) : int(b)] for r in rows for k, a, b in (s.split(":") for s in r.spans.split(",") if s) if k == "secret"]
     assert len(rows) == len(texts) and sum(r.n_email for r in rows) > 0
     assert secrets and all(re.fullmatch(r"[A-Za-z0-9_-]{8,}", s) for s in secrets)
+
+
+def test_announcing_words_within_values_take_linear_time():
+    for unit in ("key=", "token:", "key=.", "key='a "):
+        text = unit * (1_000_000 // len(unit))
+        begin = time.perf_counter()
+        for start, end in candidate_spans(text, base_spans(text)):
+            candidate(text, start, end)
+        assert time.perf_counter() - begin < 5, unit

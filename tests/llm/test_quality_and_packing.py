@@ -96,3 +96,20 @@ def test_the_quality_filter_judges_rows_by_their_text(spark, monkeypatch):
     monkeypatch.setattr(quality, "probabilities", lambda net, texts: np.array([float(t != b"bad") for t in texts]))
     kept = quality.of_good_quality(docs, docs)
     assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "good", "a"), (2, "good", "b"), (None, None, "d")]
+
+
+def test_long_texts_are_gone_through_in_slices(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 256, n, np.uint8).tobytes() for n in (0, 1, 124, 125, 3000, 50_000)]
+    net = quality.fit(texts, np.array([0, 1, 0, 1, 0, 1]), epochs=1)
+    whole = quality.probabilities(net, texts)
+    monkeypatch.setattr(quality, "SLICE_STRIDES", 3)
+    assert np.allclose(quality.probabilities(net, texts), whole, atol=1e-6)
+    # A plain forward pass: every filter at every place, the strongest of each two strides, their mean.
+    for text, found in zip(texts, whole, strict=True):
+        strides = (len(text) + quality.WIDTH + quality.STRIDE - 1) // quality.STRIDE
+        data = text.ljust(strides * quality.STRIDE, b"\0")
+        at = [net.filters[np.arange(4), list(data[i : i + 4])].sum(axis=0) for i in range(len(data) - 3)]
+        peaks = [np.maximum(np.max(at[i * 128 : (i + 1) * 128], axis=0) + net.bias, 0) for i in range(strides)]
+        pooled = np.mean([np.maximum(p, peaks[min(i + 1, strides - 1)]) for i, p in enumerate(peaks)], axis=0)
+        assert abs(1 / (1 + np.exp(-(pooled @ net.output + net.offset[0]))) - found) < 1e-4
