@@ -40,4 +40,8 @@ def test_rows_without_an_id_are_drawn_one_by_one(spark):
     found = mix_sources(docs, volume=3.0)
     counts = [r["count"] for r in found.groupBy("text").count().collect()]
     assert 11_300 < sum(counts) < 12_700 and set(range(1, 8)) <= set(counts)
-    assert found.groupBy(F.spark_partition_id()).count().count() > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else Spark joins such small partitions again
+    try:
+        assert found.groupBy(F.spark_partition_id()).count().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
