@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHAT_LINES = "chat_lines"
 RELAY_LINES = "relay_lines"  # the same layout, landed by a second receiver with ids of its own
 FRAG_LINES = "frag_lines"
+GROUP_TURNS = "group_turns"
 EMOTE_SETS = "emote_sets"
 STREAM_LISTINGS = "stream_listings"
 SCORE_SEEDS = "score_seeds"
