@@ -1,12 +1,13 @@
 """Neighbour search against brute force; language scores and dialogue views on rows made up for the tests."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from linewise.llm.chat_format import participant_views
-from linewise.llm.language_models import cross_entropy_difference
+from linewise.llm.language_models import PAIR_PRIOR, WORD_PRIOR, cross_entropy_difference
 from linewise.llm.vector_search import embedding_neighbours, nearest_neighbours
 
 
@@ -62,6 +63,32 @@ def test_scores_tell_digits_and_words_of_rare_scripts_apart(spark):
         assert max(alike) + 0.05 < min(others)
 
 
+@pytest.mark.parametrize("fan_out", [256, 8, 3])
+def test_losses_equal_plain_counting(spark, fan_out):
+    """Every loss recomputed from dictionaries of words and pairs, whatever the number of hops that the counts take."""
+    draw = np.random.default_rng(5)
+    texts = {i: " ".join(draw.choice(["red", "green", "blue", "Sky", "sea", "7"], draw.integers(1, 30), p=[0.4, 0.2, 0.1, 0.1, 0.1, 0.1])) for i in range(150)}
+    target = {i for i in texts if i % 4 == 0}
+    words = {i: [*t.lower().split(), "end"] for i, t in texts.items()}
+    pairs = {i: list(zip([w[-1], *w], w)) for i, w in words.items()}
+    count = lambda items, ids: Counter(x for i in ids for x in items[i])
+    single, double = ({k: count(items, ids) for k, ids in (("all", texts), ("target", target))} for items in (words, pairs))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = cross_entropy_difference(docs, docs.where("doc_id % 4 = 0"), fan_out).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own_words, own_pairs = Counter(words[r.doc_id]), Counter(pairs[r.doc_id])
+        total = {k: sum(single[k].values()) - (len(words[r.doc_id]) if k == "all" or r.doc_id in target else 0) for k in single}
+        for kind, loss in (("all", r.background_loss), ("target", r.target_loss)):
+            left_out = kind == "all" or r.doc_id in target
+            scale = total["target"] / total[kind]
+            one = lambda w: (single[kind][w] - left_out * own_words[w]) * scale
+            two = lambda p: (double[kind][p] - left_out * own_pairs[p]) * scale
+            chance = lambda w: (one(w) + WORD_PRIOR) / (total["target"] + WORD_PRIOR * len(single["all"]))
+            wanted = -sum(math.log((two((a, b)) + PAIR_PRIOR * chance(b)) / (one(a) + PAIR_PRIOR)) for a, b in pairs[r.doc_id])
+            assert math.isclose(loss, wanted / len(texts[r.doc_id]), rel_tol=1e-9)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Chat turns made up for the test.
     rows = [(1, 1, "ann", "hi", 0), (1, 0, "system", "be kind", 0), (1, 2, "bob", "yo", 0), (1, 3, "ann", None, 0), (1, 2, "bob", "yo", 0),
