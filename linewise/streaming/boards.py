@@ -37,6 +37,7 @@ from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.plans.window_boards import titled_boards
 from linewise.sources.workdirs import path_exists
+from linewise.streaming.handover import Handover
 from linewise.streaming.ingest import land
 from linewise.streaming.sources import CLOCK_CHANNEL, distinct_items, ensure_state_store, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
@@ -258,16 +259,21 @@ def report_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame,
 
 
 def cumulative_boards_query(stream: DataFrame, vocabulary: DataFrame, followed: DataFrame, table: str, checkpoint: str,
-                            finish: BatchFn = titled_scores, **kw) -> StreamingQuery:
+                            finish: BatchFn = titled_scores, earlier: Handover | None = None, **kw) -> StreamingQuery:
     """All cumulative and rising boards with their scores, from one streaming query.
 
     To follow new emoticons or channels, stop the query and start it again on
     the same checkpoint with new lookups: open windows and all scores carry
     on, and each line counts by the lookups of the query that reads it.
+
+    Where the old checkpoint no longer fits, ``earlier`` says what the stopped
+    query has reached (:func:`linewise.streaming.handover.handed_over`), and this
+    one goes on from there with a table and a checkpoint of its own.
     """
     ensure_state_store(stream.sparkSession)
-    counts = window_counts(board_items(timestamped_lines(stream), vocabulary, followed), ["board", "channel", "key"], ["part"])
-    scored = running_scores(counts, ["board", "channel", "key"])
+    lines = timestamped_lines(earlier.unfinished(stream) if earlier else stream)
+    counts = window_counts(board_items(lines, vocabulary, followed), ["board", "channel", "key"], ["part"])
+    scored = running_scores(earlier.later(counts) if earlier else counts, ["board", "channel", "key"], earlier.scores if earlier else None)
     return start(scored, table, checkpoint, finish, **kw)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -48,15 +49,17 @@ class RunningScores(StatefulProcessor):
         yield pdf.assign(cumulative=cums, alternating=alts)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        seed = int(initialState["seed"].sum())
-        self.scores.update((seed, seed))
+        self.scores.update((int(initialState["cumulative"].sum()), int(initialState["alternating"].sum())))
 
     def close(self) -> None:
         pass
 
 
 def running_scores(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | None = None) -> DataFrame:
-    """Streaming (window_end, *keys, n) -> adds cumulative and alternating scores per key."""
+    """Streaming (window_end, *keys, n) -> adds cumulative and alternating scores per key.
+
+    ``seeds`` has the keys and either ``seed``, where both scores start, or ``cumulative`` and ``alternating``.
+    """
     keys = list(keys)
     ship_package(counts.sparkSession)
     fields = [StructField("window_end", TimestampType())]
@@ -64,6 +67,8 @@ def running_scores(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | No
     fields += [StructField("n", LongType()), StructField("cumulative", LongType()), StructField("alternating", LongType())]
     ordered = counts.select("window_end", *keys, "n")
     grouped = ordered.groupBy(*keys)
+    if seeds is not None and "seed" in seeds.columns:
+        seeds = seeds.select(*keys, F.col("seed").alias("cumulative"), F.col("seed").alias("alternating"))
     initial = seeds.groupBy(*keys) if seeds is not None else None
     return grouped.transformWithStateInPandas(
         statefulProcessor=RunningScores(),

@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from linewise.sources.tables import CHAT_LINES_SCHEMA
-from linewise.streaming import boards, ingest
+from linewise.streaming import boards, handover, ingest
 from linewise.streaming.sources import read_chat_stream, with_clock
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -198,3 +198,20 @@ def test_a_quiet_stream_still_emits_its_last_windows(spark, scratch):
             for query in queries:
                 query.stop()
     assert found() == (expected, authors, len(expected), len(authors))
+
+
+def test_new_query_goes_on_from_the_scores_of_a_stopped_one(spark, scratch):
+    vocabulary = spark.createDataFrame([("a",), ("b",)], "token string")
+    followed = spark.createDataFrame([("c",)], "channel string")
+    rows = [r for r in _rows() if r[1] is None or r[1] <= r[2]]
+    start = lambda stream, table, checkpoint, **kw: boards.cumulative_boards_query(stream, vocabulary, followed, table, checkpoint, **kw)
+    whole = _land_and_run(spark, os.path.join(scratch, "whole"), rows, start)
+
+    middle = BASE + dt.timedelta(minutes=24)
+    stopped = os.path.join(scratch, "stopped")
+    table = _land_and_run(spark, stopped, [r for r in rows if r[2] < middle], start, pieces=2, close=False)
+    earlier = handover.handed_over(spark, table, os.path.join(stopped, "checkpoint"))
+    assert earlier.until is not None and earlier.scores.count() > 2
+    resumed = _land_and_run(spark, os.path.join(scratch, "resumed"), rows, lambda *a: start(*a, earlier=earlier), pieces=2)
+    read = lambda path: spark.read.parquet(path).select("title", "window_end", "rnk", "token", "score")
+    assert sorted(map(tuple, read(table).unionByName(read(resumed)).collect())) == sorted(map(tuple, read(whole).collect()))
