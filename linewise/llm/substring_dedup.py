@@ -7,14 +7,16 @@ which picked it. Equal seeds are matched whole. Where occurrences of one
 anchor differ around it, the match is extended to both sides window by
 window, and matches that touch form the maximal repeats.
 
-An anchor may occur in very many documents. Its occurrences are first
-compared within ``SPREAD`` groups; each group then sends one row on, so no
-task receives a whole large group.
+An anchor may occur in very many documents. Its occurrences are first compared
+within groups of documents; each group then sends one row on, so no task
+receives all of them. There are as many groups as the square root of the number
+of documents: then neither a group nor the rows sent on exceed that root by much.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 from itertools import compress
@@ -31,7 +33,7 @@ from linewise.sources.tables import read_table
 PASSAGE_WORDS = 20
 ANCHOR_WORDS = 8
 REACH = PASSAGE_WORDS - ANCHOR_WORDS + 1  # windows that can hold one anchor; at most 16, see _place
-SPREAD = 16
+LEAST_GROUPS = 16
 
 _SPAN_BASE = 0xD6E8FEB86659FD93
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, repeats array<struct<start:bigint,end:bigint>>"
@@ -119,16 +121,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_words", "n_removed", "kept_sha256", "repeats"])
 
 
-def _group() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))
-
-
-def _matched_seeds(found: DataFrame) -> DataFrame:
+def _matched_seeds(found: DataFrame, group: Column) -> DataFrame:
     """Seeds that occur whole earlier (``repeated``), and those whose anchor also has other surroundings."""
     order = ["doc_id", "place"]
     near = Window.partitionBy("anchor", "part")
     same = Window.partitionBy("anchor", "part", "seed").orderBy(*order)
-    once = found.withColumn("part", _group()).select(
+    once = found.withColumn("part", group).select(
         "*", F.rank().over(same).alias("nth"), F.row_number().over(near.orderBy("seed", *order)).alias("row"),
         (F.min("seed").over(near) < F.max("seed").over(near)).alias("varied"))
     # The first row of each group meets those of the anchor's other groups; all others stay dealt out.
@@ -142,10 +140,10 @@ def _matched_seeds(found: DataFrame) -> DataFrame:
     ).where("repeated OR varied")
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
+def _later_windows(windows: DataFrame, group: Column) -> DataFrame:
     """Windows whose words also start earlier."""
     same = Window.partitionBy("hash_a", "hash_b", "part").orderBy("doc_id", "place")
-    once = windows.withColumn("part", _group()).withColumn("nth", F.rank().over(same))
+    once = windows.withColumn("part", group).withColumn("nth", F.rank().over(same))
     sent = once.withColumn("part", F.when(F.col("nth") == 1, -1).otherwise(F.col("part")))
     return sent.withColumn("nth_sent", F.rank().over(same)).where("nth > 1 OR nth_sent > 1 AND part = -1").select("doc_id", "place")
 
@@ -166,7 +164,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     with_package(docs)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     found = texts.mapInArrow(_seed_rows, "doc_id bigint, anchor bigint, seed bigint, place bigint")
-    matched = staged(_matched_seeds(found), "matched-seeds")
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(max(LEAST_GROUPS, math.isqrt(docs.count()))))
+    matched = staged(_matched_seeds(found, group), "matched-seeds")
 
     def with_places(rows: DataFrame, how: str) -> DataFrame:
         """Texts with the list of places that ``rows`` has for them."""
@@ -176,7 +175,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     windows = with_places(matched.where("NOT repeated"), "inner").mapInArrow(
         _window_rows, "doc_id bigint, hash_a bigint, hash_b bigint, place bigint")
-    removed = matched.where("repeated").select("doc_id", "place").unionByName(staged(_later_windows(windows), "later-windows"))
+    removed = matched.where("repeated").select("doc_id", "place").unionByName(staged(_later_windows(windows, group), "later-windows"))
     return with_places(removed, "left").mapInArrow(_without, _RESULT)
 
 
