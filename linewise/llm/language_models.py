@@ -196,7 +196,7 @@ def _corpus_counts(counted: DataFrame, hops: int, fan_out: int) -> DataFrame:
     joining, sending = (F.expr(f"CAST({c} DIV {fan_out} AS INT)") for c in ("block", "share"))
     passed = []
     for hop in range(1, hops):
-        passed.append(staged(counted, "counts"))
+        passed.append(staged(counted, "counts", rows_at_once=fan_out))  # about a block's counts
         counted = passed[-1].groupBy("share", joining).applyInArrow(_forwarded(fan_out**hop, fan_out), "share int, block int, counts binary")
     answer = "share int, block int, counts binary, totals array<bigint>"
     answers = counted.groupBy("share").applyInArrow(_answered, answer)

@@ -4,8 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from linewise.llm import frames
 from linewise.llm.chat_format import participant_views
 from linewise.llm.language_models import PAIR_PRIOR, WORD_PRIOR, cross_entropy_difference
 from linewise.llm.vector_search import embedding_neighbours, nearest_neighbours
@@ -89,6 +91,15 @@ def test_losses_equal_plain_counting(spark, fan_out):
             assert math.isclose(loss, wanted / len(texts[r.doc_id]), rel_tol=1e-9)
 
 
+def test_stored_counts_are_read_about_a_block_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "fresh_dir", lambda _, name: str(tmp_path / name))
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    assert cross_entropy_difference(docs, docs.where("doc_id < 9"), fan_out=8).count() == 300
+    stored = [pq.ParquetFile(file).metadata for file in (tmp_path / "counts").glob("*.parquet")]
+    groups = [meta.row_group(i).num_rows for meta in stored for i in range(meta.num_row_groups)]
+    assert sum(groups) == 64 * 8 and max(groups) == 8
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Chat turns made up for the test.
     rows = [(1, 1, "ann", "hi", 0), (1, 0, "system", "be kind", 0), (1, 2, "bob", "yo", 0), (1, 3, "ann", None, 0), (1, 2, "bob", "yo", 0),
