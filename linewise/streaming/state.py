@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -31,25 +31,20 @@ class RunningScores(StatefulProcessor):
         self.scores = handle.getValueState("scores", STATE_SCHEMA)
 
     def _current(self) -> tuple[int, int]:
-        if self.scores.exists():
-            cum, alt = self.scores.get()
-            return int(cum), int(alt)
-        return 0, 0
+        return self.scores.get() or (0, 0)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         cum, alt = self._current()
-        cums, alts = [], []
-        for n in pdf["n"].tolist():
-            cum = cum + int(n)
-            alt = int(n) - alt
-            cums.append(cum)
-            alts.append(alt)
+        scored = []
+        for row in sorted(rows, key=lambda r: r.window_end):
+            cum, alt = cum + row.n, row.n - alt
+            scored.append(Row(**row.asDict(), cumulative=cum, alternating=alt))
         self.scores.update((cum, alt))
-        yield pdf.assign(cumulative=cums, alternating=alts)
+        return iter(scored)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.scores.update((int(initialState["cumulative"].sum()), int(initialState["alternating"].sum())))
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        cum, alt = self._current()
+        self.scores.update((cum + (initialState.cumulative or 0), alt + (initialState.alternating or 0)))
 
     def close(self) -> None:
         pass
@@ -70,7 +65,7 @@ def running_scores(counts: DataFrame, keys: Sequence[str], seeds: DataFrame | No
     if seeds is not None and "seed" in seeds.columns:
         seeds = seeds.select(*keys, F.col("seed").alias("cumulative"), F.col("seed").alias("alternating"))
     initial = seeds.groupBy(*keys) if seeds is not None else None
-    return grouped.transformWithStateInPandas(
+    return grouped.transformWithState(
         statefulProcessor=RunningScores(),
         outputStructType=StructType(fields),
         outputMode="Append",
