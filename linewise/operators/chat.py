@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import irc
@@ -62,6 +62,12 @@ def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts"),
     return lines.where(irc.is_message("line")).select(*keep, *(rule[p]("line").alias(p) for p in parts)).distinct()
 
 
+def marked_names(line: str, lengths: str) -> Column:
+    """The different texts after each channel marker of a line, cut to every one of ``lengths``."""
+    after = F.slice(F.split(line, irc.CHANNEL_MARKER, -1), 2, 1 << 30)
+    return F.array_distinct(F.flatten(F.transform(after, lambda t: F.transform(lengths, lambda n: F.substring(t, F.lit(1), n)))))
+
+
 def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] = ("line_id", "ts", "line"),
                    match: str = "contains", distinct: bool = True) -> DataFrame:
     """Lines tagged with every listed channel they match, once per (line_id, channel).
@@ -76,9 +82,7 @@ def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] =
     if match == "contains":
         base = lines.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)))
         lengths = F.broadcast(chans.agg(F.collect_set(F.length("_channel")).alias("_lengths")))  # one row
-        after = F.slice(F.split("line", irc.CHANNEL_MARKER, -1), 2, 1 << 30)
-        names = F.flatten(F.transform(after, lambda t: F.transform("_lengths", lambda n: F.substring(t, F.lit(1), n))))
-        joined = base.crossJoin(lengths).withColumn("_channel", F.explode(F.array_distinct(names))).join(chans, "_channel")
+        joined = base.crossJoin(lengths).withColumn("_channel", F.explode(marked_names("line", "_lengths"))).join(chans, "_channel")
     elif match == "exact":
         joined = lines.where(irc.is_message("line")).withColumn("_channel", irc.message_channel("line")).join(chans, "_channel")
     else:

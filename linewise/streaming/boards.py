@@ -3,8 +3,9 @@
 Each job is one streaming query over the landed chat stream:
 
     stream -> timestamped lines (watermark on ts)
+           -> each line once
            -> counted items (vocabulary tokens, followed-channel authors, ...)
-           -> distinct items of each minute
+           -> count per minute and key
            -> count per sliding window and key, emitted once final
            -> [keyed running scores] -> foreachBatch: rank and write
 
@@ -32,14 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.functions import irc
-from linewise.operators.chat import match_channels
+from linewise.operators.chat import marked_names, match_channels
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.plans.report import AUTHORS_TITLE, RISING_TITLE, TOP_TITLE, report_text
 from linewise.plans.window_boards import titled_boards
 from linewise.sources.workdirs import path_exists
 from linewise.streaming.handover import Handover
 from linewise.streaming.ingest import land
-from linewise.streaming.sources import CLOCK_CHANNEL, distinct_items, ensure_state_store, timestamped_lines, windowed
+from linewise.streaming.sources import CLOCK_CHANNEL, ensure_state_store, lines_once, minute_counts, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -52,33 +53,31 @@ BatchFn = Callable[[DataFrame], DataFrame]
 
 
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(line_id, ts, received_at, idx, token) for each vocabulary token (stream-static semi join)."""
-    toks = lines.select("line_id", "ts", "received_at", F.posexplode(irc.tokens("line")).alias("idx", "token"))
+    """(ts, received_at, token) for each vocabulary token (stream-static semi join)."""
+    toks = lines_once(lines).select("ts", "received_at", F.explode(irc.tokens("line")).alias("token"))
     return toks.join(vocabulary.select("token"), "token", "left_semi")
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
-    """(line_id, ts, received_at, channel, author) for each followed channel a line counts for."""
-    tagged = match_channels(lines, followed, ("line_id", "ts", "received_at", "line"), match, distinct=False)
-    if match == "contains":
-        ok = tagged.where(irc.loose_author_ok("line"))
-        items = ok.select("line_id", "ts", "received_at", "channel", irc.loose_author("line").alias("author"))
-    else:
-        items = tagged.select("line_id", "ts", "received_at", "channel", irc.message_author("line").alias("author"))
-    return items
+    """(ts, received_at, channel, author) for each followed channel a line counts for."""
+    authored, author = (irc.loose_author_ok, irc.loose_author) if match == "contains" else (irc.is_message, irc.message_author)
+    tagged = match_channels(lines_once(lines.where(authored("line"))), followed, ("ts", "received_at", "line"), match, distinct=False)
+    return tagged.select("ts", "received_at", "channel", author("line").alias("author"))
 
 
 def board_items(lines: DataFrame, vocabulary: DataFrame, followed: DataFrame) -> DataFrame:
-    """Emoticons and followed authors in one frame: (line_id, ts, received_at, board, part, channel, key).
+    """Emoticons and followed authors in one frame: (ts, received_at, board, channel, key).
 
-    ``part`` tells the items of a line apart: the token's position, or -1 for its author.
+    Both are taken from a line at once, so that the stream is read and its copies are dropped only once.
     """
-    times = ["line_id", "ts", "received_at"]
-    emoticons = emoticon_items(lines, vocabulary).select(
-        *times, F.lit("emoticons").alias("board"), F.col("idx").alias("part"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("key"))
-    authors = followed_author_items(lines, followed).select(
-        *times, F.lit("authors").alias("board"), F.lit(-1).alias("part"), "channel", F.col("author").alias("key"))
-    return emoticons.unionByName(authors)
+    apart = lambda channel: F.concat(F.lit(" "), channel)  # no token has a space
+    lengths = F.broadcast(followed.agg(F.collect_set(F.length("channel")).alias("_lengths")))  # one row
+    names = F.concat(irc.tokens("line"), F.when(irc.loose_author_ok("line"), F.transform(marked_names("line", "_lengths"), apart)).otherwise(F.array()))
+    found = lines_once(lines).crossJoin(lengths).select("ts", "received_at", irc.loose_author("line").alias("author"), F.explode(names).alias("name"))
+    listed = vocabulary.select(F.lit("emoticons").alias("board"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("name")).unionByName(
+        followed.select(F.lit("authors").alias("board"), "channel", apart(F.col("channel")).alias("name"))).distinct()
+    key = F.when(F.col("board") == "emoticons", F.col("name")).otherwise(F.col("author"))
+    return found.join(listed, "name").select("ts", "received_at", "board", "channel", key.alias("key"))
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
@@ -89,30 +88,25 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
 
 
 def message_items(lines: DataFrame) -> DataFrame:
-    """(line_id, ts, received_at, channel, author) of every well-formed message."""
-    msgs = lines.where(irc.is_message("line"))
-    return msgs.select("line_id", "ts", "received_at", irc.message_channel("line").alias("channel"),
-                       irc.message_author("line").alias("author"))
+    """(ts, received_at, channel, author) of every well-formed message."""
+    msgs = lines_once(lines.where(irc.is_message("line")))
+    return msgs.select("ts", "received_at", irc.message_channel("line").alias("channel"), irc.message_author("line").alias("author"))
 
 
-def window_counts(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
-    """Streaming (window_end, *keys, n): distinct items per window, emitted once final.
-
-    Two chained aggregations: copies of an item collapse within its minute,
-    then the sliding windows count the items of closed minutes.
-    """
-    counted = windowed(distinct_items(items, keys, item_keys)).where("now")
-    return counted.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("n")).select(
+def window_counts(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Streaming (window_end, *keys, n): items per window, emitted once final."""
+    return windowed(minute_counts(items, keys)).where("now").groupBy("window", *keys).agg(F.sum("items").alias("n")).select(
         F.col("window.end").alias("window_end"), *keys, "n")
 
 
-def window_changes(items: DataFrame, keys: Sequence[str], item_keys: Sequence[str] = ()) -> DataFrame:
+def window_changes(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Streaming (window_end, *keys, n, change): as :func:`window_counts`, with the growth of ``n`` since a minute earlier.
 
     Both counts come from one aggregation, so no state outlives its window.
     """
-    counted = windowed(distinct_items(items, keys, item_keys)).where("now OR before")
-    sums = counted.groupBy("window", *keys).agg(F.count_if("now").alias("n"), F.count_if("before").alias("earlier"))
+    total = lambda which: F.sum(F.when(F.col(which), F.col("items")).otherwise(0))
+    counted = windowed(minute_counts(items, keys)).where("now OR before")
+    sums = counted.groupBy("window", *keys).agg(total("now").alias("n"), total("before").alias("earlier"))
     return sums.where("n > 0").select(F.col("window.end").alias("window_end"), *keys, "n", (F.col("n") - F.col("earlier")).alias("change"))
 
 
@@ -207,7 +201,7 @@ REPORT_SCHEMA = "title string, window_end timestamp, rnk bigint, text string"
 
 def emoticon_window_counts_query(stream: DataFrame, vocabulary: DataFrame, table: str, checkpoint: str,
                                  **kw) -> StreamingQuery:
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
     return start(counts, table, checkpoint, **kw)
 
 
@@ -215,7 +209,7 @@ def emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table: str, c
                          metric: str = "cumulative", seeds: DataFrame | None = None, **kw) -> StreamingQuery:
     """Top ten emoticons per window by ``metric`` ('cumulative' or 'alternating')."""
     ensure_state_store(stream.sparkSession)
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
     scored = running_scores(counts, ["token"], seeds)
     finish = board_rows(metric, [], "token", ["window_end", "rnk", "token", "n", "score"])
     return start(scored, table, checkpoint, finish, **kw)
@@ -272,7 +266,7 @@ def cumulative_boards_query(stream: DataFrame, vocabulary: DataFrame, followed:
     """
     ensure_state_store(stream.sparkSession)
     lines = timestamped_lines(earlier.unfinished(stream) if earlier else stream)
-    counts = window_counts(board_items(lines, vocabulary, followed), ["board", "channel", "key"], ["part"])
+    counts = window_counts(board_items(lines, vocabulary, followed), ["board", "channel", "key"])
     scored = running_scores(earlier.later(counts) if earlier else counts, ["board", "channel", "key"], earlier.scores if earlier else None)
     return start(scored, table, checkpoint, finish, **kw)
 
@@ -284,14 +278,14 @@ def window_boards_query(stream: DataFrame, vocabulary: DataFrame, followed: Data
     Read the table with :func:`linewise.plans.window_boards.published_boards`, which knows of corrections.
     """
     items = board_items(timestamped_lines(stream), vocabulary, followed)
-    return start(window_changes(items, ["channel", "key"], ["part"]), table, checkpoint, titled_boards, **kw)
+    return start(window_changes(items, ["channel", "key"]), table, checkpoint, titled_boards, **kw)
 
 
 def folded_emoticon_board_query(stream: DataFrame, vocabulary: DataFrame, table: str, checkpoint: str, fn,
                                 seeds: DataFrame | None = None, **kw) -> StreamingQuery:
     """Top ten emoticons per window by any per-key step ``fn(key, n, state) -> (score, state)``."""
     ensure_state_store(stream.sparkSession)
-    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"], ["idx"])
+    counts = window_counts(emoticon_items(timestamped_lines(stream), vocabulary), ["token"])
     scored = keyed_fold_stream(counts, ["token"], fn, seeds)
     finish = board_rows("score", [], "token", ["window_end", "rnk", "token", "n", "score"])
     return start(scored, table, checkpoint, finish, **kw)

@@ -85,6 +85,17 @@ def test_window_counts_stream_equals_rule(spark, scratch):
     assert got == dict(_expected_counts(rows))
 
 
+def test_streams_remember_a_line_once_however_much_it_counts(spark, scratch):
+    rows = [(i, BASE, BASE, " ".join(["a", "b"] * 50)) for i in range(20)]
+    vocab = spark.createDataFrame([("a",), ("b",)], "token string")
+    spark.createDataFrame(rows + rows[:5], CHAT_LINES_SCHEMA).write.parquet(os.path.join(scratch, "landing"))
+    query = boards.emoticon_window_counts_query(
+        read_chat_stream(spark, os.path.join(scratch, "landing")), vocab, os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    first = query.recentProgress[0].stateOperators
+    assert sum(state.numRowsUpdated for state in first) == 20 + 2  # the lines, and one count for each emoticon
+
+
 def test_cumulative_and_alternating_boards_after_restarts(spark, scratch):
     rows = _rows()
     vocab = spark.createDataFrame([("a",), ("b",)], "token string")
