@@ -154,8 +154,8 @@ def parse_records(rebuilt: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_fragment_files(frags: DataFrame, output: str) -> None:
     """Write each (set_id, fragment) as one text file, lines in pos order, '\\n' after each."""
-    ordered = frags.repartition("set_id", "fragment").sortWithinPartitions("set_id", "fragment", "pos")
-    text_files.write_text(ordered, output, ["set_id", "fragment"])
+    by = ["set_id", "fragment"]
+    text_files.write_text_files(frags, output, by, ["pos"], text_files.partition_folders(*by))
 
 
 # File names of a fragment set laid out flat: <set number>_<fragment>.log

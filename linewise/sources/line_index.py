@@ -9,22 +9,21 @@ file systems (local or mounted folders, HDFS, object stores).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.sources.shipping import ship_package
+from linewise.sources.text_files import stored
 from linewise.sources.workdirs import path_exists
 
 PIECE_BYTES = 256 * 1024
 
 
 def _bytes_of(file: str, start: int, length: int) -> bytes:
-    store, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+    store, path = stored(file)
     with store.open_input_file(path) as f:
         return f.read_at(length, start)
 

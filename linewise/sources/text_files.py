@@ -21,10 +21,17 @@ lines plus separators) and it is put back on line 0.
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.sources.workdirs import fresh_dir
+from linewise.sources.shipping import ship_package
+from linewise.sources.workdirs import fresh_dir, full_path, path_exists
 
 BOM = "﻿"
 _BOM_BYTES = 3
@@ -35,7 +42,7 @@ COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str] | None = None,
-               strip_cr: bool = False, **options: str) -> DataFrame:
+               strip_cr: bool = False, of_file: dict[str, Column] | None = None, **options: str) -> DataFrame:
     """Lines of every file under ``paths``: (file, pos, line, *partition columns).
 
     ``pos`` is the 0-based line number within the file, exact at any split
@@ -45,7 +52,8 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
     partition column that no file has is null. The files are read once, when
     this is called: the tagged lines are stored in the checkpoint folder, so
     numbers stay right when the cluster changes size. ``strip_cr`` drops one
-    carriage return ending a line, for files with CRLF endings.
+    carriage return ending a line, for files with CRLF endings. ``of_file``
+    adds columns made from ``file``, worked out once for each split.
     """
     reader = spark.read.option("lineSep", "\n")
     for key, value in options.items():
@@ -80,6 +88,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         # mark, minus 1 when the last line has no newline.
         (F.col("_size") - F.sum("_bytes").over(whole_file)).alias("_spare"),
         F.min("_split").over(whole_file).alias("_file_start"),
+        *(column.alias(name) for name, column in (of_file or {}).items()),
     )
     numbered = tagged.join(offsets, ["file", "_split"], "inner")
     within_file = F.col("_id") - F.col("_first_id")
@@ -90,7 +99,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
     )
     if strip_cr:
         line = F.regexp_replace(line, "\r$", "")
-    return numbered.select("file", pos.alias("pos"), line.alias("line"), *part_cols)
+    return numbered.select("file", pos.alias("pos"), line.alias("line"), *part_cols, *(of_file or ()))
 
 
 def checked_lines(line: str | Column = "line") -> Column:
@@ -114,3 +123,60 @@ def write_text(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.option("lineSep", "\n").text(path)
+
+
+def stored(file: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``file``, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+
+
+def partition_folders(*columns: str) -> Callable[..., str]:
+    """Names files as Spark does for partition columns: ``set_id=7/fragment=a/part-00000.txt``."""
+    def name(*values: str) -> str:
+        escaped = [re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", v) or "__HIVE_DEFAULT_PARTITION__" for v in values]
+        return "/".join([*(f"{c}={v}" for c, v in zip(columns, escaped, strict=True)), "part-00000.txt"])
+
+    return name
+
+
+def write_text_files(df: DataFrame, path: str, by: Sequence[str], order: Sequence[str], name: Callable[..., str]) -> None:
+    """Write one text file for each value of the ``by`` columns, its lines (checked) sorted by ``order``.
+
+    ``name`` gives a file's path under the new folder ``path`` from the values
+    as text (null: empty). Tasks write the files in place through Arrow's file
+    systems, so very many small files cost little more than their lines; a file
+    gets its name once it is whole.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    ship_package(spark)
+    root, by = full_path(spark, path), list(by)
+    store, folder = stored(root)
+    store.create_dir(folder)
+    ordered = df.repartition(*by).sortWithinPartitions(*by, *order).select(
+        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in by), checked_lines("line").alias("line"))
+
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, folder = stored(root)
+        values, out, unnamed, files = None, None, None, 0
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                store.move(unnamed, f"{folder}/{name(*values)}")
+
+        for frame in frames:
+            for key, lines in frame.groupby(by, sort=False)["line"]:
+                if key != values:
+                    finish()
+                    values, files = key, files + 1
+                    parent = f"{folder}/{name(*values)}".rpartition("/")[0]
+                    store.create_dir(parent)
+                    unnamed = f"{parent}/.{uuid.uuid4().hex}"
+                    out = store.open_output_stream(unnamed)
+                out.write(("\n".join(lines) + "\n").encode())
+        finish()
+        yield pd.DataFrame({"files": [files]})
+
+    ordered.mapInPandas(write, "files bigint").agg(F.sum("files")).collect()

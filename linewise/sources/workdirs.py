@@ -42,6 +42,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as tasks need it to find the same place."""
+    sc = _context(spark)
+    if sc is None:
+        return path
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     sc = _context(spark)

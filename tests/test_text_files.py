@@ -5,6 +5,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.sources import text_files
 
@@ -83,3 +84,29 @@ def test_write_refuses_null_and_line_breaks(spark, scratch):
     with pytest.raises(Exception):
         text_files.write_text(good, os.path.join(scratch, "out3"))
     assert [r.line for r in text_files.read_lines(spark, os.path.join(scratch, "out3")).collect()] == ["ok\r"]
+
+
+def test_a_file_for_each_key_is_written_in_place(spark, scratch):
+    lines = spark.createDataFrame([(k, p, f"{k}-{p}") for k in range(40) for p in (2, 0, 1)], "key long, pos long, line string")
+    folder = os.path.join(scratch, "files")
+    text_files.write_text_files(lines, folder, ["key"], ["pos"], lambda key: f"{key}_a.log")
+    assert sorted(os.listdir(folder)) == sorted(f"{k}_a.log" for k in range(40))
+    with open(os.path.join(folder, "7_a.log"), encoding="utf-8") as f:
+        assert f.read() == "7-0\n7-1\n7-2\n"
+    with pytest.raises(FileExistsError):
+        text_files.write_text_files(lines, folder, ["key"], ["pos"], str)
+
+
+def test_file_names_are_read_once_for_each_split(spark, scratch):
+    lines = spark.createDataFrame([(1, p, "x") for p in range(500)], "key long, pos long, line string")
+    text_files.write_text_files(lines, os.path.join(scratch, "files"), ["key"], ["pos"], lambda key: f"{key}_a.log")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def base_name(file):
+        seen.add(1)
+        return file.rpartition("/")[2]
+
+    read = text_files.read_lines(spark, os.path.join(scratch, "files"), of_file={"name": base_name("file")})
+    assert {tuple(r) for r in read.select("name", "pos").collect()} == {("1_a.log", p) for p in range(500)}
+    assert seen.value < 10
