@@ -174,11 +174,9 @@ def read_named_fragments(spark: SparkSession, paths: str | list[str], pattern: s
     fragment file is missing simply has no lines for it, which the inventory
     reports as ``missing_fragment``.
     """
-    lines = text_files.read_lines(spark, paths, strip_cr=strip_cr, **options)
-    name = F.regexp_extract("file", pattern, 1)
-    return lines.where(name != "").select(
-        name.cast("long").alias("set_id"), F.regexp_extract("file", pattern, 2).alias("fragment"), "pos", "line"
-    )
+    name = {"_set": F.regexp_extract("file", pattern, 1), "fragment": F.regexp_extract("file", pattern, 2)}
+    lines = text_files.read_lines(spark, paths, strip_cr=strip_cr, of_file=name, **options)
+    return lines.where(F.col("_set") != "").select(F.col("_set").cast("long").alias("set_id"), "fragment", "pos", "line")
 
 
 def read_fragment_files(spark: SparkSession, root: str, **options: str) -> DataFrame:
