@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import irc
+from linewise.operators.windows import spread
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -40,26 +41,28 @@ def explode_tokens(df: DataFrame, text: str = "line", keep: Sequence[str] = ("li
 
 
 def vocabulary_tokens(lines: DataFrame, vocabulary: DataFrame, text: str = "line",
-                      keep: Sequence[str] = ("line_id", "ts")) -> DataFrame:
+                      keep: Sequence[str] = ("line_id", "ts"), size: int | None = None) -> DataFrame:
     """Tokens equal to a vocabulary entry, once per (line_id, idx).
 
     Exact, case-sensitive equality; entries are literal text. The semi join
-    keeps one row per token whatever the number of equal entries.
+    keeps one row per token whatever the number of equal entries. ``size`` is
+    the number of lines, if known (see :func:`linewise.operators.windows.spread`).
     """
     tokens = explode_tokens(lines, text, keep)
     matched = tokens.join(vocabulary.select("token"), "token", "left_semi")
-    return matched.distinct()
+    return spread(matched, size, "line_id", "idx").distinct()
 
 
 def parse_messages(lines: DataFrame, keep: Sequence[str] = ("line_id", "ts"),
-                   parts: Sequence[str] = ("author", "channel", "body")) -> DataFrame:
+                   parts: Sequence[str] = ("author", "channel", "body"), size: int | None = None) -> DataFrame:
     """Well-formed message lines with the wanted ``parts``, once per line_id.
 
     Copies are removed by a shuffle of all selected columns, so ask for the
-    body only where it is needed.
+    body only where it is needed. ``size`` is as in :func:`vocabulary_tokens`.
     """
     rule = {"author": irc.message_author, "channel": irc.message_channel, "body": irc.message_body}
-    return lines.where(irc.is_message("line")).select(*keep, *(rule[p]("line").alias(p) for p in parts)).distinct()
+    messages = lines.where(irc.is_message("line")).select(*keep, *(rule[p]("line").alias(p) for p in parts))
+    return spread(messages, size, "line_id").distinct()
 
 
 def marked_names(line: str, lengths: str) -> Column:

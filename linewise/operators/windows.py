@@ -25,6 +25,19 @@ LATENESS_SECONDS = 10 * 60
 
 _MICROS = 1_000_000
 
+# Chat lines whose rows one task holds at once, in each step that deals them out anew.
+LINES_PER_TASK = 200_000
+
+
+def spread(df: DataFrame, lines: int | None, *keys: str) -> DataFrame:
+    """``df``, dealt out by ``keys`` to more tasks than usual where it stems from very many chat ``lines``.
+
+    The session's number of shuffle partitions is fixed, so that the memory of
+    each task would otherwise grow with the log.
+    """
+    tasks = 0 if lines is None else lines // LINES_PER_TASK + 1
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,23 +82,21 @@ def assign_windows(df: DataFrame, ts: str = "ts", size: int = WINDOW_SECONDS,
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts: str = "ts", weight: str | None = None,
                    size: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
-                   out: str = "n") -> DataFrame:
+                   out: str = "n", lines: int | None = None) -> DataFrame:
     """Per window and key, the number of rows (or the sum of ``weight``).
 
     Output: ``window_end, *keys, out`` with one row per window and key that
-    has at least one row. Rows with a null ``ts`` belong to no window.
+    has at least one row. Rows with a null ``ts`` belong to no window. ``lines``
+    is the size of the log, if known (see :func:`spread`).
     """
     k = panes_per_window(size, slide)
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    panes = (
-        df.where(F.col(ts).isNotNull())
-        .groupBy(pane_start(ts, slide).alias("_pane"), *keys)
-        .agg(measure.alias("_pn"))
-    )
-    spread = panes.select(
+    in_panes = df.where(F.col(ts).isNotNull()).withColumn("_pane", pane_start(ts, slide))
+    panes = spread(in_panes, lines, "_pane", *keys).groupBy("_pane", *keys).agg(measure.alias("_pn"))
+    in_windows = panes.select(
         F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_k"), "_pane", *keys, "_pn"
     ).select(shift("_pane", F.col("_k") * slide).alias("window_end"), *keys, "_pn")
-    return spread.groupBy("window_end", *keys).agg(F.sum("_pn").cast("long").alias(out))
+    return spread(in_windows, lines, "window_end", *keys).groupBy("window_end", *keys).agg(F.sum("_pn").cast("long").alias(out))
 
 
 def missed_windows(ts: str | Column, received_at: str | Column,

@@ -32,10 +32,10 @@ def emoticon_uses(lines: DataFrame, spans: DataFrame) -> DataFrame:
     Tokens and spans meet by token and day, so that an occurrence is held
     only against the few spans of its own day.
     """
-    last = lines.agg(F.max("ts")).first()[0]
+    last, size = lines.agg(F.max("ts"), F.count(F.lit(1))).first()
     spans_by_day = spans.where(F.col("valid_from") <= F.lit(last)).withColumn(
         "day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date(F.least("valid_to", F.lit(last))))))
-    tokens = C.vocabulary_tokens(lines.where(F.col("ts").isNotNull()), spans).withColumn("day", F.to_date("ts"))
+    tokens = C.vocabulary_tokens(lines.where(F.col("ts").isNotNull()), spans, size=size).withColumn("day", F.to_date("ts"))
     within = (F.col("ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
     uses = tokens.join(spans_by_day, ["token", "day"]).where(within).groupBy("token", "valid_from").agg(F.count(F.lit(1)).alias("uses"))
     return spans.join(uses, ["token", "valid_from"], "left").select("token", "valid_from", "valid_to", F.coalesce("uses", F.lit(0)).cast("bigint").alias("uses"))

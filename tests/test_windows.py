@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from linewise.operators.windows import assign_windows, missed_windows, sliding_counts
+from linewise.operators.windows import LINES_PER_TASK, assign_windows, missed_windows, sliding_counts, spread
 
 BASE = dt.datetime(1970, 1, 1)
 
@@ -47,3 +47,12 @@ def test_missed_windows(spark):
     df = spark.createDataFrame(rows, "line_id long, ts timestamp, received_at timestamp")
     got = {r.line_id: r.m for r in df.select("line_id", missed_windows("ts", "received_at").alias("m")).collect()}
     assert got == {1: 0, 2: 1, 3: 5, 4: 3}
+
+
+def test_a_long_log_is_dealt_to_more_tasks(spark):
+    rows = spark.range(10).withColumn("ts", F.timestamp_seconds("id"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(rows, 40 * LINES_PER_TASK, "id").rdd.getNumPartitions() == 41 > usual
+    assert spread(rows, 100, "id") is rows and spread(rows, None, "id") is rows
+    counted = [{tuple(r) for r in sliding_counts(rows, ["id"], lines=n).collect()} for n in (None, 40 * LINES_PER_TASK)]
+    assert counted[0] == counted[1] and len(counted[0]) == 50
