@@ -29,7 +29,7 @@ from linewise.operators import chat as C
 from linewise.operators.ranking import TOP_COUNT, rank_within
 from linewise.operators.state import FoldFn, alternating_step, keyed_fold as fold_windows
 from linewise.operators.state import running_delta, running_total, window_change
-from linewise.operators.windows import SLIDE_SECONDS, panes_per_window, pane_start, shift, sliding_counts
+from linewise.operators.windows import SLIDE_SECONDS, panes_per_window, pane_start, shift, sliding_counts, spread
 from linewise.plans import chat, lookups
 from linewise.sources import tables, workdirs
 
@@ -163,7 +163,7 @@ def _author_board(authored: DataFrame, metric: str, seeds: DataFrame | None = No
                   k: int = TOP_COUNT) -> DataFrame:
     counts = sliding_counts(authored, ["channel", "author"])
     scored = score_windows(counts, ["channel", "author"], metric, seeds)
-    return rank_within(scored, ["window_end", "channel"], "score", ["author"], k).select(
+    return rank_within(spread(scored, lines, "window_end", "channel"), ["window_end", "channel"], "score", ["author"], k).select(
         "window_end", "channel", "rnk", "author", "n", "score"
     )
 
@@ -209,12 +209,12 @@ def top_authors_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- channel activity --------------------------------------------------------------------
 
 
-def _channel_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"))
+def _channel_panes(spark: SparkSession, tables_dir: str, size: int | None = None) -> DataFrame:
+    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"), size=size)
     return msgs.where(F.col("ts").isNotNull()).select("channel", "author", pane_start("ts").alias("_pane"))
 
 
-def _spread(panes: DataFrame) -> DataFrame:
+def _in_windows(panes: DataFrame) -> DataFrame:
     """Each pane row once per window containing the pane (``window_end`` added)."""
     k = panes_per_window()
     return panes.select(
@@ -232,10 +232,11 @@ def channel_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     count). Every step aggregates partially on the map side first, so a busy
     channel or a prolific author does not concentrate raw rows in one task.
     """
-    per_author = _channel_panes(spark, tables_dir).groupBy("_pane", "channel", "author").agg(
+    size = tables.chat_lines(spark, tables_dir).count()
+    per_author = spread(_channel_panes(spark, tables_dir, size), size, "_pane", "channel", "author").groupBy("_pane", "channel", "author").agg(
         F.count(F.lit(1)).alias("_m")
     )
-    windows = _spread(per_author).groupBy("window_end", "channel", "author").agg(F.sum("_m").alias("_m"))
+    windows = spread(_in_windows(per_author), size, "window_end", "channel", "author").groupBy("window_end", "channel", "author").agg(F.sum("_m").alias("_m"))
     return windows.groupBy("window_end", "channel").agg(
         F.sum("_m").cast("long").alias("messages"), F.count(F.lit(1)).alias("authors")
     )
@@ -250,7 +251,7 @@ def approx_distinct_authors_per_window(spark: SparkSession, tables_dir: str) ->
     panes = _channel_panes(spark, tables_dir).groupBy("_pane", "channel").agg(
         F.count(F.lit(1)).alias("_m"), F.hll_sketch_agg("author", SKETCH_LG_K).alias("_sk")
     )
-    return _spread(panes).groupBy("window_end", "channel").agg(
+    return _in_windows(panes).groupBy("window_end", "channel").agg(
         F.sum("_m").cast("long").alias("messages"),
         F.hll_sketch_estimate(F.hll_union_agg("_sk")).cast("double").alias("authors_est"),
     )
@@ -259,7 +260,7 @@ def approx_distinct_authors_per_window(spark: SparkSession, tables_dir: str) ->
 def top_channels_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every minute, the ten channels with most messages in the last five minutes."""
     panes = _channel_panes(spark, tables_dir)
-    counts = _spread(panes.groupBy("_pane", "channel").agg(F.count(F.lit(1)).alias("_m"))).groupBy(
+    counts = _in_windows(panes.groupBy("_pane", "channel").agg(F.count(F.lit(1)).alias("_m"))).groupBy(
         "window_end", "channel"
     ).agg(F.sum("_m").cast("long").alias("messages"))
     return rank_within(counts, ["window_end"], "messages", ["channel"]).select("window_end", "rnk", "channel", "messages")
