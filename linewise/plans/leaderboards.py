@@ -160,8 +160,8 @@ def keyed_fold(spark: SparkSession, tables_dir: str, fn: FoldFn = alternating_st
 
 
 def _author_board(authored: DataFrame, metric: str, seeds: DataFrame | None = None,
-                  k: int = TOP_COUNT) -> DataFrame:
-    counts = sliding_counts(authored, ["channel", "author"])
+                  k: int = TOP_COUNT, lines: int | None = None) -> DataFrame:
+    counts = spread(sliding_counts(authored, ["channel", "author"], lines=lines), lines, "channel", "author")
     scored = score_windows(counts, ["channel", "author"], metric, seeds)
     return rank_within(spread(scored, lines, "window_end", "channel"), ["window_end", "channel"], "score", ["author"], k).select(
         "window_end", "channel", "rnk", "author", "n", "score"
@@ -202,8 +202,10 @@ def top_authors_exact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_authors_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every minute, the ten authors with the highest cumulative count in every channel."""
-    msgs = C.parse_messages(tables.chat_lines(spark, tables_dir, "line_id", "ts", "line"), parts=("author", "channel"))
-    return _author_board(msgs.select("line_id", "ts", "channel", "author"), CUMULATIVE)
+    lines = tables.chat_lines(spark, tables_dir, "line_id", "ts", "line")
+    size = lines.count()
+    msgs = C.parse_messages(lines, parts=("author", "channel"), size=size)
+    return _author_board(msgs.select("line_id", "ts", "channel", "author"), CUMULATIVE, lines=size)
 
 
 # ---- channel activity --------------------------------------------------------------------
