@@ -73,7 +73,9 @@ def board_items(lines: DataFrame, vocabulary: DataFrame, followed: DataFrame) ->
     apart = lambda channel: F.concat(F.lit(" "), channel)  # no token has a space
     lengths = F.broadcast(followed.agg(F.collect_set(F.length("channel")).alias("_lengths")))  # one row
     names = F.concat(irc.tokens("line"), F.when(irc.loose_author_ok("line"), F.transform(marked_names("line", "_lengths"), apart)).otherwise(F.array()))
-    found = lines_once(lines).crossJoin(lengths).select("ts", "received_at", irc.loose_author("line").alias("author"), F.explode(names).alias("name"))
+    named = lines_once(lines).crossJoin(lengths).select("ts", "received_at", irc.loose_author("line").alias("author"), names.alias("names"))
+    # A plain explode would have the names worked out once more, to leave out lines without any; the join does that.
+    found = named.select("ts", "received_at", "author", F.explode_outer("names").alias("name"))
     listed = vocabulary.select(F.lit("emoticons").alias("board"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("name")).unionByName(
         followed.select(F.lit("authors").alias("board"), "channel", apart(F.col("channel")).alias("name"))).distinct()
     key = F.when(F.col("board") == "emoticons", F.col("name")).otherwise(F.col("author"))

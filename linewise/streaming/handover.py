@@ -45,7 +45,9 @@ def stopped_scores(spark: SparkSession, checkpoint: str) -> DataFrame:
     if operator is None:
         raise ValueError(f"no running scores in {checkpoint}")
     state = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "scores").load(checkpoint)
-    return state.select("key.*", "value.*")
+    if "_bucket" not in state.schema["key"].dataType.names:  # from before the keys were stored in buckets
+        return state.select("key.*", "value.*")
+    return state.select(F.inline(F.arrays_zip(*(F.col(f"value.{name}") for name in state.schema["value"].dataType.names))))
 
 
 def handed_over(spark: SparkSession, table: str, checkpoint: str) -> Handover:

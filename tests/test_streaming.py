@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linewise.sources.tables import CHAT_LINES_SCHEMA
 from linewise.streaming import boards, handover, ingest
 from linewise.streaming.sources import read_chat_stream, with_clock
+from linewise.streaming.state import BUCKETS
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -129,6 +130,20 @@ def test_cumulative_and_alternating_boards_after_restarts(spark, scratch):
         assert {(r.window_end, r.rnk, r.token, r.n, r.score) for r in board} == expect_rows
 
 
+def test_scores_of_many_keys_are_stored_together(spark, scratch):
+    tokens = [f"t{i}" for i in range(3000)]
+    vocab = spark.createDataFrame([(t,) for t in tokens], "token string")
+    seeds = spark.createDataFrame([("t1", 5), ("t1", 2), ("absent", 4)], "token string, seed long")
+    rows = [(1, BASE, BASE, " ".join(tokens))]
+    _land_and_run(spark, scratch, rows, lambda s, t, c: boards.emoticon_board_query(s, vocab, t, c, seeds=seeds), pieces=1)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    operator = spark.read.format("state-metadata").load(checkpoint).where("operatorName LIKE 'transformWithState%'").agg(F.max("operatorId")).first()[0]
+    stored = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "scores").load(checkpoint)
+    assert stored.count() <= BUCKETS
+    found = {r.token: (r.cumulative, r.alternating) for r in handover.stopped_scores(spark, checkpoint).collect()}
+    assert found == {t: (5, 1) for t in tokens} | {"t1": (12, -6), "absent": (4, 4)}  # one in each of five windows
+
+
 def test_ingest_splits_and_deduplicates(spark, scratch):
     rows = _rows()
     root = _land_and_run(spark, scratch, rows, lambda s, t, c: ingest.ingest_query(s, t, c), close=False)
