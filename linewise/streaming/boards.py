@@ -3,9 +3,8 @@
 Each job is one streaming query over the landed chat stream:
 
     stream -> timestamped lines (watermark on ts)
-           -> each line once
            -> counted items (vocabulary tokens, followed-channel authors, ...)
-           -> count per minute and key
+           -> count per minute and key, copies of a line once
            -> count per sliding window and key, emitted once final
            -> [keyed running scores] -> foreachBatch: rank and write
 
@@ -40,7 +39,7 @@ from linewise.plans.window_boards import titled_boards
 from linewise.sources.workdirs import path_exists
 from linewise.streaming.handover import Handover
 from linewise.streaming.ingest import land
-from linewise.streaming.sources import CLOCK_CHANNEL, ensure_state_store, lines_once, minute_counts, timestamped_lines, windowed
+from linewise.streaming.sources import CLOCK_CHANNEL, ensure_state_store, minute_counts, timestamped_lines, windowed
 from linewise.streaming.state import keyed_fold_stream, running_scores
 
 # Micro-batch trigger of the live job.
@@ -50,36 +49,36 @@ BatchFn = Callable[[DataFrame], DataFrame]
 
 
 # ---- counted items ------------------------------------------------------------------
+# A plain explode would have its array worked out twice, first to leave out lines without any; the joins do that here.
 
 
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(ts, received_at, token) for each vocabulary token (stream-static semi join)."""
-    toks = lines_once(lines).select("ts", "received_at", F.explode(irc.tokens("line")).alias("token"))
-    return toks.join(vocabulary.select("token"), "token", "left_semi")
+    """(ts, received_at, token, item) for each vocabulary token (stream-static semi join)."""
+    toks = lines.select("ts", "received_at", "line_id", F.posexplode_outer(irc.tokens("line")).alias("idx", "token"))
+    return toks.join(vocabulary.select("token"), "token", "left_semi").select("ts", "received_at", "token", F.struct("line_id", "idx").alias("item"))
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
-    """(ts, received_at, channel, author) for each followed channel a line counts for."""
+    """(ts, received_at, channel, author, item) for each followed channel a line counts for."""
     authored, author = (irc.loose_author_ok, irc.loose_author) if match == "contains" else (irc.is_message, irc.message_author)
-    tagged = match_channels(lines_once(lines.where(authored("line"))), followed, ("ts", "received_at", "line"), match, distinct=False)
-    return tagged.select("ts", "received_at", "channel", author("line").alias("author"))
+    tagged = match_channels(lines.where(authored("line")), followed, ("line_id", "ts", "received_at", "line"), match, distinct=False)
+    return tagged.select("ts", "received_at", "channel", author("line").alias("author"), F.struct("line_id").alias("item"))
 
 
 def board_items(lines: DataFrame, vocabulary: DataFrame, followed: DataFrame) -> DataFrame:
-    """Emoticons and followed authors in one frame: (ts, received_at, board, channel, key).
+    """Emoticons and followed authors in one frame: (ts, received_at, board, channel, key, item).
 
-    Both are taken from a line at once, so that the stream is read and its copies are dropped only once.
+    Both are taken from a line at once, so that the stream is read only once.
     """
     apart = lambda channel: F.concat(F.lit(" "), channel)  # no token has a space
     lengths = F.broadcast(followed.agg(F.collect_set(F.length("channel")).alias("_lengths")))  # one row
     names = F.concat(irc.tokens("line"), F.when(irc.loose_author_ok("line"), F.transform(marked_names("line", "_lengths"), apart)).otherwise(F.array()))
-    named = lines_once(lines).crossJoin(lengths).select("ts", "received_at", irc.loose_author("line").alias("author"), names.alias("names"))
-    # A plain explode would have the names worked out once more, to leave out lines without any; the join does that.
-    found = named.select("ts", "received_at", "author", F.explode_outer("names").alias("name"))
+    named = lines.crossJoin(lengths).select("line_id", "ts", "received_at", irc.loose_author("line").alias("author"), names.alias("names"))
+    found = named.select("line_id", "ts", "received_at", "author", F.posexplode_outer("names").alias("idx", "name"))
     listed = vocabulary.select(F.lit("emoticons").alias("board"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("name")).unionByName(
         followed.select(F.lit("authors").alias("board"), "channel", apart(F.col("channel")).alias("name"))).distinct()
     key = F.when(F.col("board") == "emoticons", F.col("name")).otherwise(F.col("author"))
-    return found.join(listed, "name").select("ts", "received_at", "board", "channel", key.alias("key"))
+    return found.join(listed, "name").select("ts", "received_at", "board", "channel", key.alias("key"), F.struct("line_id", "idx").alias("item"))
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
@@ -90,9 +89,9 @@ def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFram
 
 
 def message_items(lines: DataFrame) -> DataFrame:
-    """(ts, received_at, channel, author) of every well-formed message."""
-    msgs = lines_once(lines.where(irc.is_message("line")))
-    return msgs.select("ts", "received_at", irc.message_channel("line").alias("channel"), irc.message_author("line").alias("author"))
+    """(ts, received_at, channel, author, item) of every well-formed message."""
+    msgs = lines.where(irc.is_message("line"))
+    return msgs.select("ts", "received_at", irc.message_channel("line").alias("channel"), irc.message_author("line").alias("author"), F.struct("line_id").alias("item"))
 
 
 def window_counts(items: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,7 +94,21 @@ def test_streams_remember_a_line_once_however_much_it_counts(spark, scratch):
         read_chat_stream(spark, os.path.join(scratch, "landing")), vocab, os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint"))
     query.awaitTermination()
     first = query.recentProgress[0].stateOperators
-    assert sum(state.numRowsUpdated for state in first) == 20 + 2  # the lines, and one count for each emoticon
+    assert sum(state.numRowsUpdated for state in first) == 2  # one set of items for each emoticon
+
+
+def _first_state_rows(spark, scratch, lines, start):
+    """How many rows of state the first micro-batch of a query over ``lines`` writes."""
+    spark.createDataFrame([(i, BASE, BASE, line) for i, line in enumerate(lines)], CHAT_LINES_SCHEMA).write.parquet(os.path.join(scratch, "landing"))
+    query = start(read_chat_stream(spark, os.path.join(scratch, "landing")), os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    return sum(state.numRowsUpdated for state in query.recentProgress[0].stateOperators)
+
+
+def test_author_boards_remember_nothing_of_other_channels(spark, scratch):
+    followed = spark.createDataFrame([("c",)], "channel string")
+    lines = [f":x{i}!x@h PRIVMSG #other :hi" for i in range(20)] + [":y!y@h PRIVMSG #c :hi"]  # made up for the test
+    assert _first_state_rows(spark, scratch, lines, lambda s, t, c: boards.author_board_query(s, followed, t, c)) == 1
 
 
 def test_cumulative_and_alternating_boards_after_restarts(spark, scratch):
