@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.sources.shipping import ship_package
-from linewise.sources.text_files import stored
+from linewise.sources.text_files import many_files_a_task, stored
 from linewise.sources.workdirs import path_exists
 
 PIECE_BYTES = 256 * 1024
@@ -42,7 +42,8 @@ def write_line_index(spark: SparkSession, folder: str, path: str, pattern: str =
         "file", "start", F.least(F.lit(piece_bytes), F.col("length") - F.col("start")).cast("bigint").alias("length"))
     counted = pieces.repartition("file", "start").mapInPandas(_counted, "file string, start bigint, length bigint, feeds bigint")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    counted.withColumn("before", F.coalesce(F.sum("feeds").over(earlier), F.lit(0))).write.parquet(path)
+    with many_files_a_task(spark):
+        counted.withColumn("before", F.coalesce(F.sum("feeds").over(earlier), F.lit(0))).write.parquet(path)
 
 
 def has_index(spark: SparkSession, path: str) -> bool:

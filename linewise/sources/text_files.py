@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 from pyarrow import fs
@@ -39,6 +40,21 @@ _BOM_BYTES = 3
 PART_NUMBER = r"part-(\d+)[^/]*$"
 # Endings of compressed files, whose size says nothing about a byte-order mark.
 COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+# What opening a file counts for when files are dealt to tasks. Spark's default of 4 MB allows
+# a task a few dozen small files, so that a folder of very many would mostly start tasks.
+OPEN_COST = "spark.sql.files.openCostInBytes"
+OPEN_COST_BYTES = 64 * 1024
+
+
+@contextmanager
+def many_files_a_task(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within this read many small files in each task; the session's own setting stays as it was."""
+    before = spark.conf.get(OPEN_COST)
+    spark.conf.set(OPEN_COST, str(OPEN_COST_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_COST, before)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str] | None = None,
@@ -70,7 +86,8 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         F.monotonically_increasing_id().alias("_id"),
     )
     path = fresh_dir(spark, "tagged-lines")
-    scanned.write.parquet(path)
+    with many_files_a_task(spark):
+        scanned.write.parquet(path)
     tagged = spark.read.schema(scanned.schema).parquet(path)
     group = list(number_by) if number_by else ["file"]
     splits = tagged.groupBy(*dict.fromkeys(group + ["file", "_split"])).agg(
@@ -90,7 +107,10 @@ def read_lines(spark: SparkSession, paths: str | list[str], number_by: list[str]
         F.min("_split").over(whole_file).alias("_file_start"),
         *(column.alias(name) for name, column in (of_file or {}).items()),
     )
-    numbered = tagged.join(offsets, ["file", "_split"], "inner")
+    # Stored, as users of the lines often read them several times.
+    offsets_path = fresh_dir(spark, "line-offsets")
+    offsets.write.parquet(offsets_path)
+    numbered = tagged.join(spark.read.schema(offsets.schema).parquet(offsets_path), ["file", "_split"], "inner")
     within_file = F.col("_id") - F.col("_first_id")
     pos = (F.col("_offset") + within_file).cast("long")
     first_of_file = (F.col("_split") == F.col("_file_start")) & (within_file == 0)

@@ -110,3 +110,11 @@ def test_file_names_are_read_once_for_each_split(spark, scratch):
     read = text_files.read_lines(spark, os.path.join(scratch, "files"), of_file={"name": base_name("file")})
     assert {tuple(r) for r in read.select("name", "pos").collect()} == {("1_a.log", p) for p in range(500)}
     assert seen.value < 10
+
+
+def test_many_small_files_need_few_tasks(spark, scratch):
+    for i in range(300):
+        _write(os.path.join(scratch, "in", f"{i}.txt"), b"one\ntwo\n")
+    lines = text_files.read_lines(spark, os.path.join(scratch, "in"))
+    assert lines.count() == 600
+    assert sum("/tagged-lines-" in file for file in lines.inputFiles()) <= 5  # each task writes one
