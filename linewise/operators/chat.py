@@ -48,7 +48,8 @@ def vocabulary_tokens(lines: DataFrame, vocabulary: DataFrame, text: str = "line
     keeps one row per token whatever the number of equal entries. ``size`` is
     the number of lines, if known (see :func:`linewise.operators.windows.spread`).
     """
-    tokens = explode_tokens(lines, text, keep)
+    # A plain explode would have each line split twice, first to leave out lines without tokens; the join does that.
+    tokens = lines.select(*keep, F.posexplode_outer(irc.tokens(text)).alias("idx", "token"))
     matched = tokens.join(vocabulary.select("token"), "token", "left_semi")
     return spread(matched, size, "line_id", "idx").distinct()
 
@@ -85,7 +86,8 @@ def match_channels(lines: DataFrame, channels: DataFrame, keep: Sequence[str] =
     if match == "contains":
         base = lines.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)))
         lengths = F.broadcast(chans.agg(F.collect_set(F.length("_channel")).alias("_lengths")))  # one row
-        joined = base.crossJoin(lengths).withColumn("_channel", F.explode(marked_names("line", "_lengths"))).join(chans, "_channel")
+        # A plain explode would have the names worked out twice, first to leave out lines without any; the join does that.
+        joined = base.crossJoin(lengths).withColumn("_channel", F.explode_outer(marked_names("line", "_lengths"))).join(chans, "_channel")
     elif match == "exact":
         joined = lines.where(irc.is_message("line")).withColumn("_channel", irc.message_channel("line")).join(chans, "_channel")
     else:

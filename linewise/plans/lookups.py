@@ -12,6 +12,7 @@ it is never compiled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -115,18 +116,19 @@ def top_channels_of(listing_docs: DataFrame, k: int = TOP_COUNT) -> DataFrame:
     )
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    """Rows of the document with the earliest (fetched_at, doc_id) among ``rows``."""
-    first = rows.agg(F.min(F.struct("fetched_at", "doc_id")).alias("_first")).select(
-        F.col("_first.doc_id").alias("doc_id")
-    )
-    # One row: the chosen document id.
-    return rows.join(F.broadcast(first), "doc_id", "left_semi")
+def _of_one(docs: DataFrame, rows_of: Callable[[DataFrame], DataFrame], choose: Callable[[Column], Column]) -> DataFrame:
+    """``rows_of`` the document whose (fetched_at, doc_id) ``choose`` takes among those that yield rows.
+
+    The document is chosen when this is called, by parsing all of them once in
+    many tasks. However often the rows are used afterwards, only that one is parsed again.
+    """
+    found = rows_of(docs.repartition("doc_id")).agg(choose(F.struct("fetched_at", "doc_id")).alias("_chosen")).first()["_chosen"]
+    return rows_of(docs.where(F.col("doc_id") == F.lit(found and found["doc_id"])))
 
 
 def followed_channels_of(listing_docs: DataFrame, k: int = TOP_COUNT) -> DataFrame:
     """The channels followed for a whole run: the top k of the earliest usable listing."""
-    return _earliest(top_channels_of(listing_docs, k)).select("rnk", "channel", "viewers")
+    return _of_one(listing_docs, lambda docs: top_channels_of(docs, k), F.min).select("rnk", "channel", "viewers")
 
 
 def vocabulary_of(emote_docs: DataFrame) -> DataFrame:
@@ -135,24 +137,17 @@ def vocabulary_of(emote_docs: DataFrame) -> DataFrame:
     The result comes from a single document, so its size is bounded by one
     document; joins still check the size before broadcasting it.
     """
-    return _earliest(emoticon_vocabulary_of(emote_docs)).select(F.col("value").alias("token")).distinct()
-
-
-def _latest(rows: DataFrame, before: datetime) -> DataFrame:
-    """Rows of the document fetched last before ``before`` among ``rows``."""
-    last = rows.where(F.col("fetched_at") < F.lit(before)).agg(F.max(F.struct("fetched_at", "doc_id")).alias("_last")).select(
-        F.col("_last.doc_id").alias("doc_id"))
-    return rows.join(F.broadcast(last), "doc_id", "left_semi")  # one row
+    return _of_one(emote_docs, emoticon_vocabulary_of, F.min).select(F.col("value").alias("token")).distinct()
 
 
 def latest_vocabulary_of(emote_docs: DataFrame, before: datetime) -> DataFrame:
     """Distinct codes of the last usable emoticon-set document fetched before a time; empty if there is none."""
-    return _latest(emoticon_vocabulary_of(emote_docs), before).select(F.col("value").alias("token")).distinct()
+    return _of_one(emote_docs.where(F.col("fetched_at") < F.lit(before)), emoticon_vocabulary_of, F.max).select(F.col("value").alias("token")).distinct()
 
 
 def latest_channels_of(listing_docs: DataFrame, before: datetime, k: int = TOP_COUNT) -> DataFrame:
     """The top k channels of the last usable listing fetched before a time; empty if there is none."""
-    return _latest(top_channels_of(listing_docs, k), before).select("rnk", "channel", "viewers")
+    return _of_one(listing_docs.where(F.col("fetched_at") < F.lit(before)), lambda docs: top_channels_of(docs, k), F.max).select("rnk", "channel", "viewers")
 
 
 def vocabulary_changes_of(emote_docs: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """JSON lookup documents: every edge case of the extraction rules."""
 
 import datetime as dt
+from contextlib import redirect_stdout
+from io import StringIO
 
 from linewise.plans import lookups
 
@@ -54,6 +56,14 @@ def test_vocabulary_is_earliest_usable_document(spark):
     assert [r.token for r in lookups.vocabulary_of(_docs(spark, docs)).collect()] == ["b"]
 
 
+def test_a_chosen_document_is_parsed_without_the_others(spark, scratch):
+    _docs(spark, [(1, "broken"), (2, '{"emoticons":[{"regex":"b"}]}'), (3, '{"emoticons":[{"regex":"c"}]}')]).write.parquet(f"{scratch}/docs")
+    vocabulary = lookups.vocabulary_of(spark.read.parquet(f"{scratch}/docs"))
+    with redirect_stdout(StringIO()) as plan:
+        vocabulary.explain("formatted")
+    assert "EqualTo(doc_id,2)" in plan.getvalue() and "Join" not in plan.getvalue()
+
+
 def test_vocabulary_changes(spark):
     docs = [(1, '{"emoticons":[{"regex":"a"},{"regex":"b"}]}'), (2, "bad"),
             (3, '{"emoticons":[{"regex":"b"},{"regex":"c"},{"regex":"c"}]}')]
