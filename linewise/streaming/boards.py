@@ -9,7 +9,9 @@ Each job is one streaming query over the landed chat stream:
            -> [keyed running scores] -> foreachBatch: rank and write
 
 The vocabulary and the followed channels are static lookups, fixed when a
-query starts (Spark chooses the stream-static joins by their size), just as the batch jobs fix them from the earliest usable document.
+query starts, just as the batch jobs fix them from the earliest usable
+document. Each comes from a single document, so it is sent to every task;
+otherwise all tokens of the stream would be shuffled to meet it.
 
 Ranking happens inside ``foreachBatch``: in append mode all rows of a window
 are emitted in the micro-batch that closes it, so a batch ranks complete
@@ -55,13 +57,13 @@ BatchFn = Callable[[DataFrame], DataFrame]
 def emoticon_items(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(ts, received_at, token, item) for each vocabulary token (stream-static semi join)."""
     toks = lines.select("ts", "received_at", "line_id", F.posexplode_outer(irc.tokens("line")).alias("idx", "token"))
-    return toks.join(vocabulary.select("token"), "token", "left_semi").select("ts", "received_at", "token", F.struct("line_id", "idx").alias("item"))
+    return toks.join(F.broadcast(vocabulary.select("token")), "token", "left_semi").select("ts", "received_at", "token", F.struct("line_id", "idx").alias("item"))
 
 
 def followed_author_items(lines: DataFrame, followed: DataFrame, match: str = "contains") -> DataFrame:
     """(ts, received_at, channel, author, item) for each followed channel a line counts for."""
     authored, author = (irc.loose_author_ok, irc.loose_author) if match == "contains" else (irc.is_message, irc.message_author)
-    tagged = match_channels(lines.where(authored("line")), followed, ("line_id", "ts", "received_at", "line"), match, distinct=False)
+    tagged = match_channels(lines.where(authored("line")), F.broadcast(followed), ("line_id", "ts", "received_at", "line"), match, distinct=False)
     return tagged.select("ts", "received_at", "channel", author("line").alias("author"), F.struct("line_id").alias("item"))
 
 
@@ -78,13 +80,13 @@ def board_items(lines: DataFrame, vocabulary: DataFrame, followed: DataFrame) ->
     listed = vocabulary.select(F.lit("emoticons").alias("board"), F.lit(None).cast("string").alias("channel"), F.col("token").alias("name")).unionByName(
         followed.select(F.lit("authors").alias("board"), "channel", apart(F.col("channel")).alias("name"))).distinct()
     key = F.when(F.col("board") == "emoticons", F.col("name")).otherwise(F.col("author"))
-    return found.join(listed, "name").select("ts", "received_at", "board", "channel", key.alias("key"), F.struct("line_id", "idx").alias("item"))
+    return found.join(F.broadcast(listed), "name").select("ts", "received_at", "board", "channel", key.alias("key"), F.struct("line_id", "idx").alias("item"))
 
 
 def malformed_followed_lines(stream: DataFrame, followed: DataFrame) -> DataFrame:
     """Lines of followed channels (substring rule) whose author cannot be taken, with line_id."""
     lines = stream.where(F.contains(F.col("line"), F.lit(irc.CHANNEL_MARKER)) & ~irc.loose_author_ok("line"))
-    tagged = match_channels(lines, followed, ("line_id", "received_at", "line"), "contains", distinct=False)
+    tagged = match_channels(lines, F.broadcast(followed), ("line_id", "received_at", "line"), "contains", distinct=False)
     return tagged.select("line_id", "received_at", "channel", "line")
 
 

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import time
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import functions as F
 
@@ -111,6 +113,26 @@ def test_author_boards_remember_nothing_of_other_channels(spark, scratch):
     assert _first_state_rows(spark, scratch, lines, lambda s, t, c: boards.author_board_query(s, followed, t, c)) == 1
 
 
+def _join_plan(spark, items_of):
+    """The plan of counted items where Spark knows no list to be small."""
+    lines = spark.createDataFrame([(1, BASE, BASE, "a b")], CHAT_LINES_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with redirect_stdout(StringIO()) as plan:
+            items_of(lines, spark.createDataFrame([("a",)], "token string"), spark.createDataFrame([("c",)], "channel string")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return plan.getvalue()
+
+
+def test_names_of_all_boards_are_looked_up_without_a_shuffle_of_tokens(spark):
+    assert "SortMergeJoin" not in _join_plan(spark, boards.board_items)
+
+
+def test_emoticons_are_looked_up_without_a_shuffle_of_tokens(spark):
+    assert "SortMergeJoin" not in _join_plan(spark, lambda lines, vocabulary, _: boards.emoticon_items(lines, vocabulary))
+
+
 def test_cumulative_and_alternating_boards_after_restarts(spark, scratch):
     rows = _rows()
     vocab = spark.createDataFrame([("a",), ("b",)], "token string")
